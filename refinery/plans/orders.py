@@ -128,17 +128,14 @@ def daily_sales_from_raw(raw: DataFrame, run_id: str = DEFAULT_RUN_ID, at: datet
     return gold_daily_sales(silver_orders(bronze_orders(raw, run_id, at)), at)
 
 
-# Report order: revenue high to low (NULL last), then country (NULL first), then day.
-REPORT_ORDER = [
-    F.col("revenue").desc_nulls_last(),
-    F.col("country").asc_nulls_first(),
-    F.col("order_date").asc(),
-]
+def report_order() -> list[Column]:
+    """Report order: revenue high to low (NULL last), then country (NULL first), then day."""
+    return [F.col("revenue").desc_nulls_last(), F.col("country").asc_nulls_first(), F.col("order_date").asc()]
 
 
 def sales_report(gold: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` gold rows with the highest revenue, all columns, with ``position``."""
-    return top_n(gold, REPORT_ORDER, n)
+    return top_n(gold, report_order(), n)
 
 
 def rejected_orders(raw: DataFrame) -> DataFrame:

@@ -191,7 +191,7 @@ SELECT * FROM (
            CASE WHEN customer_id IS NULL THEN 'customer' END,
            CASE WHEN NOT coalesce({_valid_amount()}, false) THEN 'amount' END,
            CASE WHEN NOT coalesce({_norm('status')} IN ('COMPLETED', 'PENDING'), false) THEN 'status' END
-         ], x -> x IS NOT NULL) AS reasons
+         ], lambda x: x IS NOT NULL) AS reasons
   FROM raw_orders)
 WHERE len(reasons) > 0"""
 

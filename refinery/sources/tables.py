@@ -88,13 +88,26 @@ def scan_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     return spark.table(quote_name(namespace, name))
 
 
-def ensure_namespace(spark: SparkSession, namespace: str) -> None:
-    """Create the namespace when it does not exist."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_part(namespace)}")
+def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    """Create the namespace when it does not exist.
+
+    A new namespace gets its own directory under the session's warehouse,
+    named uniquely, unless ``location`` is given. Managed tables created in
+    it therefore never collide with directories left behind by a catalog
+    that has since been discarded, such as a previous session's in-memory
+    catalog. An existing namespace keeps its location.
+    """
+    if spark.catalog.databaseExists(namespace.strip()):
+        return
+    if location is None:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        location = f"{warehouse}/{namespace.strip()}-{uuid.uuid4().hex[:12]}.db"
+    text = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_part(namespace)} LOCATION '{text}'")
 
 
 def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
-    return spark.catalog.tableExists(name.strip(), namespace.strip())
+    return spark.catalog.tableExists(f"{quote_part(namespace)}.{quote_part(name)}")
 
 
 @dataclass(frozen=True)
@@ -228,6 +241,19 @@ def materialize_dataset(df: DataFrame, namespace: str, name: str, comment: str,
     return overwrite_table(df, namespace, name, comment=comment, **kwargs)
 
 
+def publish_described(df: DataFrame, namespace: str, name: str, description: str) -> DataFrame:
+    """Store ``df`` as a described table; one row with its name, description and row count."""
+    spark = df.sparkSession
+    ensure_namespace(spark, namespace)
+    materialize_dataset(df, namespace, name, description)
+    text = table_description(spark, namespace, name)
+    return scan_table(spark, namespace, name).agg(
+        F.lit(f"{namespace.strip()}.{name.strip()}").alias("table_name"),
+        F.lit(text).cast("string").alias("description"),
+        F.count(F.lit(1)).alias("row_count"),
+    )
+
+
 AUDIT_SCHEMA = "source STRING, target STRING, run_id STRING, rows_written BIGINT"
 
 
