@@ -219,7 +219,13 @@ def overwrite_partitions(df: DataFrame, namespace: str, name: str) -> WriteResul
     token = uuid.uuid4().hex[:12]
     observation = Observation(f"rows_{token}")
     observed = df.select(*table_cols).observe(observation, F.count(F.lit(1)).alias("rows"))
-    observed.write.option("partitionOverwriteMode", "dynamic").insertInto(target, overwrite=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        observed.write.insertInto(target, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
     return WriteResult(f"{namespace.strip()}.{name.strip()}", int(observation.get["rows"]))
 
 
