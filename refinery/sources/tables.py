@@ -196,17 +196,38 @@ def _overwrite_once(
         _drop_quietly(spark, stage)
         raise
     rows = int(observation.get["rows"])
+    partitioned = bool(_partition_columns(spark, target))
     spark.sql(f"ALTER TABLE {target} RENAME TO {aside}")
+    if partitioned:
+        _resync_partitions(spark, aside)
     try:
         spark.sql(f"ALTER TABLE {stage} RENAME TO {target}")
     except Exception:
         spark.sql(f"ALTER TABLE {aside} RENAME TO {target}")
+        if partitioned:
+            _resync_partitions(spark, target)
         _drop_quietly(spark, stage)
         raise
+    if partition_by:
+        _resync_partitions(spark, target)
     spark.sql(f"DROP TABLE {aside}")
     return rows
 
 
+def _partition_columns(spark: SparkSession, ident: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(ident) if c.isPartition]
+
+
+def _resync_partitions(spark: SparkSession, ident: str) -> None:
+    """Point a renamed table's partition entries at its own directory.
+
+    Some catalogs keep partition locations unchanged when a table is
+    renamed; dropping the old table would then remove the files of the
+    partitions that moved in. Resynchronizing from the directory avoids it.
+    """
+    spark.sql(f"MSCK REPAIR TABLE {ident} SYNC PARTITIONS")
+
+
 def overwrite_partitions(df: DataFrame, namespace: str, name: str) -> WriteResult:
     """Replace only the partitions of a partitioned table that ``df`` holds rows for.
 

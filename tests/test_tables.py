@@ -70,3 +70,12 @@ def test_overwrite_partitions_replaces_only_touched_days(spark):
     overwrite_partitions(spark.createDataFrame([("c", "2020-01-02")], "v string, d string"), "t_part", "target")
     got = sorted(map(tuple, scan_table(spark, "t_part", "target").select("v", "d").collect()))
     assert got == [("a", "2020-01-01"), ("c", "2020-01-02")]
+
+
+def test_replacing_a_partitioned_table_keeps_its_files(spark):
+    df = spark.range(100).withColumn("b", F.col("id") % 4)
+    overwrite_table(df, "t_part2", "target", partition_by=["b"])
+    overwrite_table(df, "t_part2", "target", partition_by=["b"])
+    overwrite_table(df.filter("b < 2"), "t_part2", "target", partition_by=["b"])
+    assert scan_table(spark, "t_part2", "target").count() == 50
+    assert scan_table(spark, "t_part2", "target").filter("b = 1").count() == 25
