@@ -59,8 +59,15 @@ def silver_order() -> list[Column]:
 
 @dataclass
 class MergeResult:
-    """Silver rows a merge replaced and rows it added (both checkpointed)."""
+    """A planned silver merge: the rows to store and what they change.
 
+    ``merged`` holds the new contents of the touched buckets; ``replaced``
+    and ``added`` are the stored rows that disappear and the rows that
+    appear. All three are checkpointed, so they stay valid after silver is
+    rewritten.
+    """
+
+    merged: DataFrame | None
     replaced: DataFrame
     added: DataFrame
     buckets: list[int]
@@ -72,14 +79,14 @@ def store_silver(silver: DataFrame, namespace: str, table: str, buckets: int = D
     overwrite_table(bucketed.hint("rebalance", BUCKET), namespace, table, partition_by=[BUCKET], retries=1)
 
 
-def merge_into_silver(
+def plan_silver_merge(
     candidates: DataFrame, namespace: str, table: str, buckets: int = DEFAULT_BUCKETS
 ) -> MergeResult:
-    """Merge silver-shaped candidate rows into stored, bucketed silver by order id.
+    """Work out a merge of silver-shaped candidates into stored silver, writing nothing.
 
-    Only the buckets holding candidate ids are read and rewritten. The list
-    of touched buckets (at most ``buckets`` integers) is the only data
-    brought to the driver.
+    Only the buckets holding candidate ids are read. The list of touched
+    buckets (at most ``buckets`` integers) is the only data brought to the
+    driver.
     """
     spark = candidates.sparkSession
     fresh = (
@@ -89,16 +96,36 @@ def merge_into_silver(
     )
     touched = sorted(r[0] for r in fresh.select(BUCKET).distinct().collect())
     if not table_exists(spark, namespace, table):
-        store_silver(fresh.drop(BUCKET), namespace, table, buckets)
-        empty = fresh.limit(0).drop(BUCKET)
-        return MergeResult(empty, fresh.drop(BUCKET), touched)
+        return MergeResult(fresh, fresh.limit(0).drop(BUCKET), fresh.drop(BUCKET), touched)
     current = scan_table(spark, namespace, table).filter(F.col(BUCKET).isin(touched))
     merged = dedup_by_key(current.unionByName(fresh), ["order_id"], silver_order()).checkpoint()
     replaced = current.exceptAll(merged).drop(BUCKET).checkpoint()
     added = merged.exceptAll(current).drop(BUCKET).checkpoint()
-    if touched:
-        overwrite_partitions(merged.select(*SILVER_COLUMNS, BUCKET), namespace, table)
-    return MergeResult(replaced, added, touched)
+    return MergeResult(merged, replaced, added, touched)
+
+
+def commit_silver_merge(plan: MergeResult, namespace: str, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Store a planned merge: rewrite only the touched buckets (create the table if new)."""
+    if plan.merged is None or not plan.buckets:
+        return
+    spark = plan.merged.sparkSession
+    if not table_exists(spark, namespace, table):
+        store_silver(plan.merged.drop(BUCKET), namespace, table, buckets)
+    else:
+        overwrite_partitions(plan.merged.select(*SILVER_COLUMNS, BUCKET), namespace, table)
+
+
+def merge_into_silver(
+    candidates: DataFrame, namespace: str, table: str, buckets: int = DEFAULT_BUCKETS
+) -> MergeResult:
+    """Merge silver-shaped candidate rows into stored, bucketed silver by order id.
+
+    Only touched buckets are read and rewritten; merging the same rows
+    again changes nothing.
+    """
+    plan = plan_silver_merge(candidates, namespace, table, buckets)
+    commit_silver_merge(plan, namespace, table, buckets)
+    return plan
 
 
 def gold_state(silver: DataFrame, change_set: int = 0) -> DataFrame:
@@ -115,6 +142,19 @@ def gold_state(silver: DataFrame, change_set: int = 0) -> DataFrame:
     )
 
 
+GOLD_STATE_SCHEMA = (
+    "country STRING, order_count BIGINT, revenue_exact DECIMAL(38,6), row_count BIGINT, "
+    "change_set BIGINT, order_date DATE"
+)
+
+
+def ensure_gold_state(spark: SparkSession, namespace: str, table: str) -> None:
+    """Create an empty, date-partitioned gold state table when none exists."""
+    ensure_namespace(spark, namespace)
+    if not table_exists(spark, namespace, table):
+        store_gold_state(spark.createDataFrame([], GOLD_STATE_SCHEMA), namespace, table)
+
+
 def store_gold_state(state: DataFrame, namespace: str, table: str) -> None:
     """Store gold state partitioned by order date, replacing the table."""
     overwrite_table(state.select(*GOLD_STATE_COLUMNS), namespace, table, partition_by=["order_date"], retries=1)
@@ -139,6 +179,7 @@ def apply_gold_delta(delta: DataFrame, namespace: str, table: str, change_set: i
     no rows disappear. Returns the touched dates (one per calendar day).
     """
     spark = delta.sparkSession
+    ensure_gold_state(spark, namespace, table)
     delta = delta.checkpoint()
     dates = sorted(r[0] for r in delta.select("order_date").distinct().collect())
     if not dates:
