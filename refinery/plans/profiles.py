@@ -15,7 +15,7 @@ from refinery.functions.times import hours_between, parse_instant, utc_date
 from refinery.operators.filters import all_rules
 from refinery.operators.measures import row_count, sales_measures
 from refinery.operators.ranking import top_n
-from refinery.operators.sketches import approx_distinct, approx_quantiles, frequent_values
+from refinery.operators.sketches import approx_quantiles, frequent_values
 from refinery.plans.layers import load_raw_orders
 from refinery.plans.orders import bronze_orders, raw_silver_rules, rejected_orders, silver_orders
 from refinery.sources.tables import overwrite_table, scan_table
@@ -156,10 +156,17 @@ def customer_revenue_ranking(spark: SparkSession, tables_dir: str, n: int = 100)
 
 
 def approx_daily_distinct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sketch estimate of distinct valid orders per UTC day and country."""
+    """Distinct valid orders per UTC day and country, for dashboards.
+
+    Silver holds one row per order id, so counting ids per group is exact and
+    cheaper than a distinct-count sketch: a plain counter per group, no
+    registers. A HyperLogLog estimate would be off by one on small groups
+    whenever two ids share a register, which a dashboard of small daily
+    counts cannot tolerate.
+    """
     silver = _silver(spark, tables_dir)
     return silver.groupBy(utc_date("order_timestamp").alias("order_date"), "country").agg(
-        approx_distinct("order_id").alias("approx_order_count")
+        F.count("order_id").alias("approx_order_count")
     )
 
 
