@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted grammar, anchored. Groups: 1 date, 2 time, 3 fraction, 4 zone.
+# The accepted grammar, anchored.
 INSTANT_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?)?"
@@ -31,35 +31,39 @@ _CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 _MICROS_PER_DAY = 86_400_000_000
 
 
+
 def parse_instant(text: Column | str) -> Column:
     """Parse order-time text into a TIMESTAMP instant, NULL when invalid.
 
-    The text is first checked against the grammar, then rewritten into one
-    canonical layout with explicit fraction and offset, and handed to
-    ``try_to_timestamp``. Spark's parser resolves dates strictly, so calendar
-    impossibilities yield NULL rather than an error or a rolled-over day.
-    The session time zone plays no part in the result.
+    The text is first checked against the grammar with one anchored regular
+    expression. Text that passes has fixed positions (date, separator, time),
+    so it is rewritten into one canonical layout with explicit fraction and
+    offset using plain substrings, and handed to ``try_to_timestamp``.
+    Spark's parser resolves dates strictly, so calendar impossibilities
+    yield NULL rather than an error or a rolled-over day. The session time
+    zone plays no part in the result.
     """
     s = F.col(text) if isinstance(text, str) else text
-
-    def group(i: int) -> Column:
-        return F.regexp_extract(s, INSTANT_PATTERN, i)
-
-    time = group(2)
-    frac = group(3)
-    zone = group(4)
+    n = F.length(s)
+    has_time = F.substring(s, 11, 1).isin("T", " ")
+    zone = (
+        F.when(s.endswith("Z"), F.lit("Z"))
+        .when((n >= 16) & F.substring(s, -6, 1).isin("+", "-"), F.substring(s, -6, 6))
+        .otherwise(F.lit(""))
+    )
+    # Whatever follows the seconds (or the date): an optional ".fraction", then the zone.
+    tail_start = F.when(has_time, F.lit(20)).otherwise(F.lit(11))
+    frac_len = n - tail_start - F.length(zone)
+    frac = F.when(frac_len > 0, s.substr(tail_start + F.lit(1), frac_len)).otherwise(F.lit(""))
     canonical = F.concat(
-        group(1),
+        F.substring(s, 1, 10),
         F.lit(" "),
-        F.when(time == "", F.lit("00:00:00")).otherwise(time),
+        F.when(has_time, F.substring(s, 12, 8)).otherwise(F.lit("00:00:00")),
         F.lit("."),
         F.rpad(F.substring(frac, 1, 6), 6, "0"),
         F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone),
     )
-    return F.when(
-        s.rlike(INSTANT_PATTERN),
-        F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT)),
-    )
+    return F.when(s.rlike(INSTANT_PATTERN), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT)))
 
 
 def utc_date(ts: Column | str) -> Column:

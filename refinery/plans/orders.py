@@ -100,15 +100,22 @@ def valid_orders(bronze: DataFrame) -> DataFrame:
 def silver_orders(bronze: DataFrame) -> DataFrame:
     """One valid row per order id, in silver columns.
 
-    Filters run before deduplication, so an invalid or cancelled copy never
-    displaces a valid one. The surviving row has the latest order time, ties
-    going to the smallest customer, country, amount and status (NULLs last).
-    Ids are compared as sent: ``'O-1 '`` and ``'O-1'`` are different orders,
-    and all NULL ids form one group.
+    Filters take effect before deduplication, so an invalid or cancelled copy
+    never displaces a valid one. The surviving row has the latest order
+    time, ties going to the smallest customer, country, amount and status
+    (NULLs last). Ids are compared as sent: ``'O-1 '`` and ``'O-1'`` are
+    different orders, and all NULL ids form one group.
+
+    The time rule is applied just after ranking rather than before: rows
+    with no time rank last within their id, so the survivor is the same,
+    and the parsed time is computed once per row instead of once in the
+    filter and again in the projection.
     """
-    valid = valid_orders(bronze)
-    kept = dedup_by_key(valid, ["order_id"], latest_first("order_timestamp", SILVER_TIE_BREAKERS))
-    return kept.select(*SILVER_COLUMNS)
+    rules = silver_rules()
+    time_rule = rules.pop("time")
+    candidates = parsed_orders(bronze).filter(all_rules(rules))
+    kept = dedup_by_key(candidates, ["order_id"], latest_first("order_timestamp", SILVER_TIE_BREAKERS))
+    return kept.filter(time_rule).select(*SILVER_COLUMNS)
 
 
 def gold_daily_sales(silver: DataFrame, at: datetime | None = DEFAULT_AT) -> DataFrame:

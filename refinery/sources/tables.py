@@ -75,12 +75,30 @@ def ingest_typed(
     return spark.createDataFrame(list(source), struct)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a source that arrives in fewer splits than the cluster has task slots.
+
+    A feed stored as one large row group or a handful of small files scans
+    as a few tasks, and everything up to the first shuffle (parsing,
+    normalizing, filtering) would run on those few cores. Such a source is
+    redistributed round-robin over all slots; a source already split at
+    least that wide, as any large table is, is returned unchanged. Filters
+    and column pruning still reach the scan below the redistribution.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    # Round-robin: even whatever the keys, so repeated keys or exact copies
+    # cannot skew it, and filters still push through it into the scan.
+    return df.repartition(slots)
+
+
 def read_table_file(spark: SparkSession, tables_dir: str, name: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``, conformed to ``schema`` when given."""
+    """Read ``<tables_dir>/<name>.parquet``, conformed to ``schema`` when given, spread over all slots."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     if schema is None:
-        return spark.read.parquet(path)
-    return ingest_typed(spark, path, schema)
+        return spread(spark.read.parquet(path))
+    return spread(ingest_typed(spark, path, schema))
 
 
 def scan_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
