@@ -357,3 +357,23 @@ DAILY_SALES_TOP_10_BY_ORDERS_SQL = (
 DAILY_SALES_STORED_SQL = f"SELECT {_DS_COLS} FROM daily_sales"
 
 WEB_ORDERS_STORED_SQL = "SELECT order_id, order_ts, country, amount FROM web_orders"
+
+GOLD_DRIFT_SQL = f"""
+WITH {_GOLD},
+stored AS (SELECT DISTINCT ON (order_date, country) order_date, country, order_count, revenue, average_order_value
+           FROM daily_sales ORDER BY order_date, country),
+j AS (
+  SELECT coalesce(s.order_date, b.order_date) AS order_date, coalesce(s.country, b.country) AS country,
+         s.order_count AS stored_order_count, s.revenue AS stored_revenue, s.average_order_value AS stored_average_order_value,
+         b.order_count AS built_order_count, b.revenue AS built_revenue, b.average_order_value AS built_average_order_value,
+         CASE WHEN b.order_date IS NULL THEN ['missing_in_build']
+              WHEN s.order_date IS NULL THEN ['missing_in_stored']
+              ELSE list_filter([
+                CASE WHEN s.order_count IS DISTINCT FROM b.order_count THEN 'order_count' END,
+                CASE WHEN s.revenue IS DISTINCT FROM b.revenue THEN 'revenue' END,
+                CASE WHEN s.average_order_value IS DISTINCT FROM b.average_order_value THEN 'average_order_value' END
+              ], lambda x: x IS NOT NULL) END AS drift
+  FROM stored s FULL JOIN gold b ON s.order_date = b.order_date AND s.country IS NOT DISTINCT FROM b.country)
+SELECT order_date, country, stored_order_count, stored_revenue, stored_average_order_value,
+       built_order_count, built_revenue, built_average_order_value, drift
+FROM j WHERE len(drift) > 0"""

@@ -24,7 +24,8 @@ from refinery.operators.checks import (
 from refinery.operators.cleaning import stamp_calculation
 from refinery.operators.measures import count_violations, count_where, row_count, table_metrics
 from refinery.operators.ranking import top_n, with_position
-from refinery.plans.orders import DEFAULT_AT, GOLD_COLUMNS, report_order, sales_report
+from refinery.plans.layers import load_raw_orders
+from refinery.plans.orders import DEFAULT_AT, GOLD_COLUMNS, daily_sales_from_raw, report_order, sales_report
 from refinery.plans.web import load_web_orders
 from refinery.sources.tables import overwrite_table, read_table_file, scan_table
 
@@ -156,3 +157,41 @@ def overwrite_named_table(spark: SparkSession, tables_dir: str, namespace: str =
     overwrite_table(web, namespace, "target")
     overwrite_table(web, namespace, "target")
     return scan_table(spark, namespace, "target")
+
+
+def gold_drift(stored: DataFrame, built: DataFrame) -> DataFrame:
+    """Days and countries where stored daily sales differ from a fresh build.
+
+    Stored copies of one day and country are collapsed first. The two sides
+    are joined on day and country (NULL country matches NULL); a row is
+    reported when either side is missing or any measure differs, with
+    ``drift`` naming what differs. Both sides hold one row per day and
+    country, so the join never multiplies rows, and adaptive execution picks
+    a broadcast only when a side proves small at run time.
+    """
+    measures = ["order_count", "revenue", "average_order_value"]
+    s = stored.dropDuplicates(["order_date", "country"]).select("order_date", "country", *measures).alias("s")
+    b = built.select("order_date", "country", *measures).alias("b")
+    on = (F.col("s.order_date") == F.col("b.order_date")) & F.col("s.country").eqNullSafe(F.col("b.country"))
+    joined = s.join(b, on, "full")
+    in_stored = F.col("s.order_date").isNotNull()
+    in_built = F.col("b.order_date").isNotNull()
+    differs = [F.when(~F.col(f"s.{m}").eqNullSafe(F.col(f"b.{m}")), F.lit(m)) for m in measures]
+    drift = (
+        F.when(~in_built, F.array(F.lit("missing_in_build")))
+        .when(~in_stored, F.array(F.lit("missing_in_stored")))
+        .otherwise(F.array_compact(F.array(*differs)))
+    )
+    return joined.select(
+        F.coalesce(F.col("s.order_date"), F.col("b.order_date")).alias("order_date"),
+        F.coalesce(F.col("s.country"), F.col("b.country")).alias("country"),
+        *(F.col(f"s.{m}").alias(f"stored_{m}") for m in measures),
+        *(F.col(f"b.{m}").alias(f"built_{m}") for m in measures),
+        drift.alias("drift"),
+    ).filter(F.size("drift") > 0)
+
+
+def stored_gold_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the stored daily sales disagree with daily sales rebuilt from the raw feed."""
+    built = daily_sales_from_raw(load_raw_orders(spark, tables_dir))
+    return gold_drift(load_daily_sales(spark, tables_dir), built)

@@ -59,6 +59,7 @@ JOBS = {
     "monthly_sales_by_country": (profiles.monthly_sales_by_country, sql.MONTHLY_SALES_PER_COUNTRY_SQL),
     "country_revenue_by_status": (profiles.country_revenue_by_status, sql.COUNTRY_STATUS_REVENUE_SQL),
     "customer_revenue_ranking": (profiles.customer_revenue_ranking, sql.CUSTOMER_REVENUE_TOP_100_SQL),
+    "stored_gold_drift": (stored_sales.stored_gold_drift, sql.GOLD_DRIFT_SQL),
 }
 
 
