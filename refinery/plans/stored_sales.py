@@ -40,8 +40,11 @@ EXPECTED_REVENUE = 175.0
 
 
 def load_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored daily sales table; fails when it does not exist."""
-    return read_table_file(spark, tables_dir, "daily_sales", DAILY_SALES_SCHEMA)
+    """The stored daily sales table; fails when it does not exist.
+
+    One row per day and country, so it stays small and is read as stored.
+    """
+    return read_table_file(spark, tables_dir, "daily_sales", DAILY_SALES_SCHEMA, spread_thin=False)
 
 
 def daily_sales_rules() -> dict[str, str]:

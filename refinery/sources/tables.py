@@ -93,12 +93,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots)
 
 
-def read_table_file(spark: SparkSession, tables_dir: str, name: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``, conformed to ``schema`` when given, spread over all slots."""
+def read_table_file(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    schema: StructType | str | None = None,
+    spread_thin: bool = True,
+) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet``, conformed to ``schema`` when given.
+
+    With ``spread_thin`` a source stored in fewer splits than there are task
+    slots is spread over all of them (see :func:`spread`); pass False for
+    tables that stay small whatever the data volume.
+    """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    if schema is None:
-        return spread(spark.read.parquet(path))
-    return spread(ingest_typed(spark, path, schema))
+    df = spark.read.parquet(path) if schema is None else ingest_typed(spark, path, schema)
+    return spread(df) if spread_thin else df
 
 
 def scan_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
