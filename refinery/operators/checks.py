@@ -129,15 +129,13 @@ def enforce(results: DataFrame) -> DataFrame:
 def quality_gate(df: DataFrame, checks: Sequence[Check], raise_on_failure: bool = True) -> DataFrame:
     """Evaluate all checks in one scan and report them.
 
-    With ``raise_on_failure`` the gate raises :class:`QualityGateError` once
-    every check has been reported; the checked table is never modified.
-    Returns the check rows as a small local DataFrame.
+    With ``raise_on_failure`` the checks are evaluated at once, every result
+    is logged, and :class:`QualityGateError` is raised once if any failed;
+    the checked table is never modified, and the result rows come back as a
+    small local DataFrame. Without it the lazy result rows are returned for
+    the caller to act on.
     """
     results = evaluate_checks(df, checks)
     if raise_on_failure:
         return enforce(results)
-    rows = results.collect()
-    for r in rows:
-        if not r["passed"]:
-            log.warning("check %s failed: observed=%s expected=%s", r["check"], r["observed"], r["expected"])
-    return df.sparkSession.createDataFrame(rows, CHECK_SCHEMA)
+    return results
