@@ -40,6 +40,7 @@ from refinery.plans.orders import (
 from refinery.functions.times import utc_date
 from refinery.sources.tables import (
     audit_rows,
+    audit_write,
     ensure_namespace,
     overwrite_table,
     read_table_file,
@@ -116,20 +117,22 @@ def daily_sales_flagship(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_orders_load(spark: SparkSession, tables_dir: str, namespace: str = "refinery_bronze") -> DataFrame:
     """Land every raw record unchanged, with lineage, as table ``bronze_orders``; read it back."""
-    overwrite_table(bronze_orders(load_raw_orders(spark, tables_dir)), namespace, "bronze_orders", retries=1)
+    bronze = bronze_orders(load_raw_orders(spark, tables_dir))
+    audit_write(bronze, "raw_orders", namespace, "bronze_orders", DEFAULT_RUN_ID, retries=1)
     return scan_table(spark, namespace, "bronze_orders")
 
 
 def silver_orders_refine(spark: SparkSession, tables_dir: str, namespace: str = "refinery_silver") -> DataFrame:
     """Refine bronze into one valid row per order id, stored as ``silver_orders``; read it back."""
     silver = silver_orders(bronze_orders(load_raw_orders(spark, tables_dir)))
-    overwrite_table(silver, namespace, "silver_orders", retries=1)
+    audit_write(silver, "raw_orders", namespace, "silver_orders", DEFAULT_RUN_ID, retries=1)
     return scan_table(spark, namespace, "silver_orders")
 
 
 def gold_daily_sales_build(spark: SparkSession, tables_dir: str, namespace: str = "refinery_gold") -> DataFrame:
     """Daily sales per country from valid deduplicated orders, stored as ``gold_daily_sales``."""
-    overwrite_table(daily_sales_from_raw(load_raw_orders(spark, tables_dir)), namespace, "gold_daily_sales", retries=1)
+    gold = daily_sales_from_raw(load_raw_orders(spark, tables_dir))
+    audit_write(gold, "raw_orders", namespace, "gold_daily_sales", DEFAULT_RUN_ID, retries=1)
     return scan_table(spark, namespace, "gold_daily_sales")
 
 

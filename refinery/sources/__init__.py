@@ -4,6 +4,7 @@ from refinery.sources.names import quote_name, quote_part
 from refinery.sources.tables import (
     WriteResult,
     audit_rows,
+    audit_write,
     ensure_namespace,
     ingest_typed,
     materialize_dataset,
@@ -17,6 +18,7 @@ from refinery.sources.tables import (
 __all__ = [
     "WriteResult",
     "audit_rows",
+    "audit_write",
     "ensure_namespace",
     "ingest_typed",
     "materialize_dataset",

@@ -315,3 +315,14 @@ AUDIT_SCHEMA = "source STRING, target STRING, run_id STRING, rows_written BIGINT
 def audit_rows(spark: SparkSession, entries: Sequence[tuple[str, str, str, int]]) -> DataFrame:
     """Audit rows ``(source, target, run_id, rows_written)``, one per write."""
     return spark.createDataFrame([tuple(e) for e in entries], AUDIT_SCHEMA)
+
+
+def audit_write(df: DataFrame, source: str, namespace: str, name: str, run_id: str, **kwargs) -> DataFrame:
+    """Replace a table with ``df`` and return its audit row.
+
+    The row count is observed on the write itself, so the plan runs once.
+    Keyword arguments go to :func:`overwrite_table`.
+    """
+    result = overwrite_table(df, namespace, name, **kwargs)
+    log.info("audit source=%s target=%s run_id=%s rows_written=%d", source, result.table, run_id, result.rows_written)
+    return audit_rows(df.sparkSession, [(source, result.table, run_id, result.rows_written)])

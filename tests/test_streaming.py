@@ -123,3 +123,23 @@ def test_rejects_stream_appends_each_reject_once(spark, tmp_path):
     assert got.count() == 2
     assert {tuple(r.reasons) for r in got.collect()} == {("time",)}
     assert got.filter(F.col("order_ts") == "junk").count() == 2
+
+
+def test_watermark_closes_days_and_drops_late_records(spark, tmp_path):
+    from refinery.streaming.orders import start_watermarked_daily_sales
+
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    landed = dt.datetime(2024, 2, 1, tzinfo=UTC)
+
+    def rec(oid, day, amount):
+        return (oid, f"2024-01-{day:02d}T12:00:00Z", "C-1", "HU", amount, "COMPLETED", landed, "f")
+
+    _land(spark, [rec("A", 1, 10.0), rec("B", 2, 20.0), rec("C", 10, 5.0)], landing)
+    start_watermarked_daily_sales(spark, landing, out, ckpt, lateness="2 days")
+    # Day 1 is closed by now: its late record is dropped; day 20 moves the watermark on.
+    _land(spark, [rec("D", 1, 99.0), rec("E", 20, 7.0)], landing)
+    start_watermarked_daily_sales(spark, landing, out, ckpt, lateness="2 days")
+    _land(spark, [rec("F", 30, 1.0)], landing)
+    start_watermarked_daily_sales(spark, landing, out, ckpt, lateness="2 days")
+    got = {r.order_date.day: (r.order_count, r.revenue) for r in spark.read.parquet(out).collect()}
+    assert got == {1: (1, 10.0), 2: (1, 20.0), 10: (1, 5.0), 20: (1, 7.0)}
