@@ -20,12 +20,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.functions.money import EXACT_AMOUNT, exact, rounded_mean
 from refinery.functions.times import utc_date
-from refinery.operators.dedup import dedup_by_key, latest_first
+from refinery.operators.dedup import latest_first
 from refinery.plans.layers import load_raw_orders
 from refinery.plans.orders import (
     DEFAULT_AT,
@@ -44,6 +44,8 @@ from refinery.sources.tables import ensure_namespace, overwrite_partitions, over
 DEFAULT_BUCKETS = 64
 
 BUCKET = "id_bucket"
+_ORIGIN = "__refinery_from_batch"
+_RANK = "__refinery_rank"
 GOLD_STATE_COLUMNS = ["country", "order_count", "revenue_exact", "row_count", "change_set", "order_date"]
 
 
@@ -63,8 +65,8 @@ class MergeResult:
 
     ``merged`` holds the new contents of the touched buckets; ``replaced``
     and ``added`` are the stored rows that disappear and the rows that
-    appear. All three are checkpointed, so they stay valid after silver is
-    rewritten.
+    appear. All three read one checkpoint, so they stay valid after silver
+    is rewritten.
     """
 
     merged: DataFrame | None
@@ -76,7 +78,7 @@ class MergeResult:
 def store_silver(silver: DataFrame, namespace: str, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Store silver rows partitioned by id bucket, replacing the table."""
     bucketed = silver.select(*SILVER_COLUMNS).withColumn(BUCKET, id_bucket("order_id", buckets))
-    overwrite_table(bucketed.hint("rebalance", BUCKET), namespace, table, partition_by=[BUCKET], retries=1)
+    overwrite_table(bucketed, namespace, table, partition_by=[BUCKET], retries=1)
 
 
 def plan_silver_merge(
@@ -84,23 +86,32 @@ def plan_silver_merge(
 ) -> MergeResult:
     """Work out a merge of silver-shaped candidates into stored silver, writing nothing.
 
-    Only the buckets holding candidate ids are read. The list of touched
-    buckets (at most ``buckets`` integers) is the only data brought to the
-    driver.
+    Only the buckets holding candidate ids are read. Stored rows and
+    candidates are ranked together per order id in one window: rank 1 is the
+    new silver row, a stored row ranked lower is replaced, and a candidate
+    ranked first is added. On a full tie the stored row wins, so merging the
+    same rows again changes nothing. The list of touched buckets (at most
+    ``buckets`` integers) is the only data brought to the driver.
     """
     spark = candidates.sparkSession
     fresh = (
-        dedup_by_key(candidates.select(*SILVER_COLUMNS), ["order_id"], silver_order())
+        candidates.select(*SILVER_COLUMNS)
         .withColumn(BUCKET, id_bucket("order_id", buckets))
+        .withColumn(_ORIGIN, F.lit(1))
         .checkpoint()
     )
     touched = sorted(r[0] for r in fresh.select(BUCKET).distinct().collect())
-    if not table_exists(spark, namespace, table):
-        return MergeResult(fresh, fresh.limit(0).drop(BUCKET), fresh.drop(BUCKET), touched)
-    current = scan_table(spark, namespace, table).filter(F.col(BUCKET).isin(touched))
-    merged = dedup_by_key(current.unionByName(fresh), ["order_id"], silver_order()).checkpoint()
-    replaced = current.exceptAll(merged).drop(BUCKET).checkpoint()
-    added = merged.exceptAll(current).drop(BUCKET).checkpoint()
+    if table_exists(spark, namespace, table):
+        current = scan_table(spark, namespace, table).filter(F.col(BUCKET).isin(touched))
+        both = current.select(*SILVER_COLUMNS, BUCKET).withColumn(_ORIGIN, F.lit(0)).unionByName(fresh)
+    else:
+        both = fresh
+    window = Window.partitionBy("order_id").orderBy(*silver_order(), F.col(_ORIGIN).asc())
+    ranked = both.withColumn(_RANK, F.row_number().over(window)).checkpoint()
+    first = F.col(_RANK) == 1
+    merged = ranked.filter(first).drop(_RANK, _ORIGIN)
+    replaced = ranked.filter((F.col(_ORIGIN) == 0) & ~first).select(*SILVER_COLUMNS)
+    added = ranked.filter((F.col(_ORIGIN) == 1) & first).select(*SILVER_COLUMNS)
     return MergeResult(merged, replaced, added, touched)
 
 

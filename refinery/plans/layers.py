@@ -223,12 +223,12 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> D
 def silver_partitioned_store(spark: SparkSession, tables_dir: str, namespace: str = "refinery_partitioned") -> DataFrame:
     """Store silver partitioned by UTC order date, replacing it, and read it back.
 
-    Rows are rebalanced on the partition column before the write, so each
-    date lands in few files while adaptive execution splits an oversized
-    date across tasks.
+    The write rebalances rows on the partition column, so each date lands
+    in few files while adaptive execution splits an oversized date across
+    tasks.
     """
     silver = silver_orders(bronze_orders(load_raw_orders(spark, tables_dir)))
-    dated = silver.withColumn("order_date", utc_date("order_timestamp")).hint("rebalance", "order_date")
+    dated = silver.withColumn("order_date", utc_date("order_timestamp"))
     overwrite_table(dated, namespace, "silver_orders_by_date", partition_by=["order_date"], retries=1)
     return scan_table(spark, namespace, "silver_orders_by_date").select(*SILVER_COLUMNS, "order_date")
 

@@ -146,7 +146,19 @@ class WriteResult:
     rows_written: int
 
 
+def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by partition value before a partitioned write.
+
+    Without it every task writes a file into every partition it holds rows
+    for. Rebalancing lets adaptive execution give each partition value few
+    files while still splitting a value that holds a large share of rows.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def _write(df: DataFrame, target: str, fmt: str, partition_by: Sequence[str] | None) -> None:
+    if partition_by:
+        df = _clustered(df, partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -267,7 +279,8 @@ def overwrite_partitions(df: DataFrame, namespace: str, name: str) -> WriteResul
     table_cols = spark.table(target).columns
     token = uuid.uuid4().hex[:12]
     observation = Observation(f"rows_{token}")
-    observed = df.select(*table_cols).observe(observation, F.count(F.lit(1)).alias("rows"))
+    ordered = _clustered(df.select(*table_cols), _partition_columns(spark, target))
+    observed = ordered.observe(observation, F.count(F.lit(1)).alias("rows"))
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
