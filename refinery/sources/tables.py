@@ -225,7 +225,7 @@ def _overwrite_once(
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if not table_exists(spark, namespace, name):
         _write(observed, target, fmt, partition_by)
-        return int(observation.get["rows"])
+        return _rows_written(observation, spark, target)
     stage_name = f"{name.strip()}__stage_{token}"
     aside_name = f"{name.strip()}__prev_{token}"
     stage = quote_name(namespace, stage_name)
@@ -235,7 +235,7 @@ def _overwrite_once(
     except Exception:
         _drop_quietly(spark, stage)
         raise
-    rows = int(observation.get["rows"])
+    rows = _rows_written(observation, spark, stage)
     partitioned = bool(_partition_columns(spark, target))
     spark.sql(f"ALTER TABLE {target} RENAME TO {aside}")
     if partitioned:
@@ -254,6 +254,18 @@ def _overwrite_once(
     return rows
 
 
+def _rows_written(observation: Observation, spark: SparkSession, ident: str) -> int:
+    """Rows a write stored, as observed on the write itself.
+
+    A write of an empty input can run no task at all, and then no metrics
+    are reported; only in that case is the stored table counted instead.
+    """
+    try:
+        return int(observation.get["rows"])
+    except Exception:
+        return spark.table(ident).count()
+
+
 def _partition_columns(spark: SparkSession, ident: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(ident) if c.isPartition]
 
@@ -288,7 +300,11 @@ def overwrite_partitions(df: DataFrame, namespace: str, name: str) -> WriteResul
         observed.write.insertInto(target, overwrite=True)
     finally:
         spark.conf.set(key, previous)
-    return WriteResult(f"{namespace.strip()}.{name.strip()}", int(observation.get["rows"]))
+    try:
+        rows = int(observation.get["rows"])
+    except Exception:
+        rows = 0
+    return WriteResult(f"{namespace.strip()}.{name.strip()}", rows)
 
 
 def set_description(spark: SparkSession, namespace: str, name: str, description: str) -> None:

@@ -8,6 +8,8 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from refinery.functions.times import INSTANT_PATTERN, parse_instant
 
 UTC = dt.timezone.utc
@@ -16,8 +18,29 @@ _GRAMMAR = re.compile(
 )
 
 
-def reference(text: str | None) -> dt.datetime | None:
-    """The grammar read directly: impossible values give None."""
+def _days_from_civil(y: int, m: int, d: int) -> int:
+    """Days since 1970-01-01 in the proleptic Gregorian calendar (year 0 included)."""
+    y -= m <= 2
+    era = y // 400
+    yoe = y - era * 400
+    doy = (153 * (m + (-3 if m > 2 else 9)) + 2) // 5 + d - 1
+    doe = yoe * 365 + yoe // 4 - yoe // 100 + doy
+    return era * 146097 + doe - 719468
+
+
+def _valid_day(y: int, m: int, d: int) -> bool:
+    if not 1 <= m <= 12:
+        return False
+    leap = y % 4 == 0 and (y % 100 != 0 or y % 400 == 0)
+    days = [31, 29 if leap else 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31][m - 1]
+    return 1 <= d <= days
+
+
+def reference(text: str | None) -> int | None:
+    """The grammar read directly, as microseconds since the epoch; impossible values give None.
+
+    Dates follow the proleptic Gregorian calendar, in which year 0000 exists.
+    """
     if text is None:
         return None
     m = _GRAMMAR.fullmatch(text)
@@ -33,10 +56,12 @@ def reference(text: str | None) -> dt.datetime | None:
             if abs(offset) > dt.timedelta(hours=18):
                 return None
         micros = int((frac or "").ljust(6, "0")[:6])
-        local = dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(s or 0), micros)
-        if local.year < 1:
+        year, month, day = int(y), int(mo), int(d)
+        hour, minute, second = int(h or 0), int(mi or 0), int(s or 0)
+        if not _valid_day(year, month, day) or hour > 23 or minute > 59 or second > 59:
             return None
-        return (local - offset).replace(tzinfo=None)
+        seconds = _days_from_civil(year, month, day) * 86400 + hour * 3600 + minute * 60 + second
+        return seconds * 1_000_000 + micros - offset // dt.timedelta(microseconds=1)
     except (ValueError, OverflowError):
         return None
 
@@ -66,5 +91,5 @@ noise = st.one_of(grammar_like(), st.text(max_size=30), st.none(), grammar_like(
 @given(st.lists(noise, min_size=20, max_size=60))
 def test_parse_matches_reference(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
-    got = [r[0] for r in df.select(parse_instant("s")).collect()]
+    got = [r[0] for r in df.select(F.unix_micros(parse_instant("s"))).collect()]
     assert got == [reference(t) for t in texts]
