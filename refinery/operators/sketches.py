@@ -1,8 +1,7 @@
-"""Approximate aggregates with bounded memory per group.
+"""Approximate and frequency aggregates with bounded memory per group.
 
-All three are Spark's built-in mergeable sketches, so they aggregate
-partially on every map task and merge after the shuffle like any other
-aggregate; no group is ever collected whole.
+Both aggregate partially on every map task and merge after the shuffle
+like any other aggregate; no group is ever collected whole.
 """
 
 from __future__ import annotations
@@ -12,17 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: 2% keeps each
-# group's buffer at a few kilobytes while a 10% error is a five-sigma event.
-DISTINCT_RSD = 0.02
-
-# Percentile sketch accuracy: rank error at most n / accuracy.
-PERCENTILE_ACCURACY = 10_000
-
-
-def approx_distinct(col: str, rsd: float = DISTINCT_RSD) -> Column:
-    """Aggregate: HyperLogLog++ estimate of distinct non-NULL values."""
-    return F.approx_count_distinct(F.col(col), rsd)
+# Percentile sketch accuracy: rank error at most n / accuracy, a tenth of the
+# 1% of n that quantile reports tolerate, with a summary of a few thousand entries.
+PERCENTILE_ACCURACY = 1_000
 
 
 def approx_quantiles(col: str, quantiles: Sequence[float], accuracy: int = PERCENTILE_ACCURACY) -> Column:
