@@ -377,3 +377,10 @@ j AS (
 SELECT order_date, country, stored_order_count, stored_revenue, stored_average_order_value,
        built_order_count, built_revenue, built_average_order_value, drift
 FROM j WHERE len(drift) > 0"""
+
+WEB_CONFLICTING_ORDERS_SQL = """
+SELECT order_id, count(*) AS deliveries,
+       count(DISTINCT amount) + max(CASE WHEN amount IS NULL THEN 1 ELSE 0 END) AS amounts,
+       min(amount) AS min_amount, max(amount) AS max_amount
+FROM web_orders WHERE order_id IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT amount) + max(CASE WHEN amount IS NULL THEN 1 ELSE 0 END) > 1"""

@@ -119,3 +119,28 @@ def publish_described_dataset(spark: SparkSession, tables_dir: str, namespace: s
     """Store clean web orders as a described table; its name, description and row count."""
     clean = clean_web_orders(load_web_orders(spark, tables_dir))
     return publish_described(clean, namespace, "clean_web_orders", DATASET_DESCRIPTIONS["clean"])
+
+
+def conflicting_orders(raw: DataFrame) -> DataFrame:
+    """Web order ids delivered with more than one amount.
+
+    The summary counts such an order once but adds every delivered amount to
+    revenue, so these ids are where web revenue may be overstated. Amounts
+    are compared exactly (NaN equals NaN, NULL counts as a value).
+    """
+    return (
+        raw.filter(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            (F.count_distinct("amount") + F.max(F.col("amount").isNull().cast("int"))).alias("amounts"),
+            F.min("amount").alias("min_amount"),
+            F.max("amount").alias("max_amount"),
+        )
+        .filter(F.col("amounts") > 1)
+    )
+
+
+def web_conflicting_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web order ids delivered with different amounts, with copies and amount range."""
+    return conflicting_orders(load_web_orders(spark, tables_dir))

@@ -60,6 +60,7 @@ JOBS = {
     "country_revenue_by_status": (profiles.country_revenue_by_status, sql.COUNTRY_STATUS_REVENUE_SQL),
     "customer_revenue_ranking": (profiles.customer_revenue_ranking, sql.CUSTOMER_REVENUE_TOP_100_SQL),
     "stored_gold_drift": (stored_sales.stored_gold_drift, sql.GOLD_DRIFT_SQL),
+    "web_conflicting_orders": (web.web_conflicting_orders, sql.WEB_CONFLICTING_ORDERS_SQL),
 }
 
 
