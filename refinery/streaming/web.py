@@ -2,9 +2,12 @@
 
 The summary needs distinct order ids per country, so the stream keeps the
 set of (country, order id) pairs it has seen, stored partitioned by a hash
-bucket of the id. Per micro-batch only the touched buckets are read to find
-pairs not seen before; their count and the batch's revenue per country form
-the batch's change, which is recorded durably and then added to a small
+bucket of the id and by the batch that first saw them. Per micro-batch only
+the touched buckets are read to find pairs not seen before, and only those
+new pairs are written, into the batch's own partitions: existing pairs are
+never rewritten, and a replayed batch overwrites just what it wrote before.
+The new pairs per country and the batch's revenue per country form the
+batch's change, which is recorded durably and then added to a small
 per-country state table. Each country's state remembers the last batch
 applied, so a replayed batch counts once.
 """
@@ -22,7 +25,8 @@ from refinery.sources.tables import ensure_namespace, overwrite_partitions, over
 from refinery.streaming.landing import ChangeLog, landing_stream
 
 BUCKET = "id_bucket"
-PAIRS_SCHEMA = f"country STRING, order_id STRING, {BUCKET} INT"
+BATCH = "batch_id"
+PAIRS_SCHEMA = f"country STRING, order_id STRING, {BUCKET} INT, {BATCH} BIGINT"
 STATE_SCHEMA = "country STRING, order_count BIGINT, revenue_exact DECIMAL(38,6), change_set BIGINT"
 CHANGE_SCHEMA = "country STRING, d_orders BIGINT, d_revenue DECIMAL(38,6)"
 
@@ -30,7 +34,9 @@ CHANGE_SCHEMA = "country STRING, d_orders BIGINT, d_revenue DECIMAL(38,6)"
 def _ensure_tables(spark: SparkSession, namespace: str) -> None:
     ensure_namespace(spark, namespace)
     if not table_exists(spark, namespace, "web_seen_orders"):
-        overwrite_table(spark.createDataFrame([], PAIRS_SCHEMA), namespace, "web_seen_orders", partition_by=[BUCKET])
+        overwrite_table(
+            spark.createDataFrame([], PAIRS_SCHEMA), namespace, "web_seen_orders", partition_by=[BUCKET, BATCH]
+        )
     if not table_exists(spark, namespace, "web_summary_state"):
         overwrite_table(spark.createDataFrame([], STATE_SCHEMA), namespace, "web_summary_state")
 
@@ -99,13 +105,11 @@ def start_web_summary_stream(
             r[0] for r in clean.select(id_bucket("order_id", buckets).alias("b")).distinct().collect()
         )
         seen = scan_table(spark, namespace, "web_seen_orders").filter(F.col(BUCKET).isin(touched))
-        new_pairs, change = web_change(clean, seen, buckets)
+        new_pairs, change = web_change(clean, seen.drop(BATCH), buckets)
         recorded = log.read(batch_id, CHANGE_SCHEMA)
         if recorded is None:
             recorded = log.write(batch_id, change)
-        if touched:
-            merged = seen.unionByName(new_pairs).distinct().checkpoint()
-            overwrite_partitions(merged, namespace, "web_seen_orders")
+        overwrite_partitions(new_pairs.withColumn(BATCH, F.lit(batch_id).cast("long")), namespace, "web_seen_orders")
         apply_summary_change(recorded, namespace, change_set=batch_id + 1)
 
     records = landing_stream(spark, landing_dir, WEB_ORDER_SCHEMA, max_files_per_trigger=max_files_per_trigger)
