@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.money import EXACT_AMOUNT, exact, rounded_mean
 from refinery.functions.times import utc_date
-from refinery.operators.dedup import latest_first
+from refinery.operators.dedup import dedup_by_key, latest_first
 from refinery.plans.layers import load_raw_orders
 from refinery.plans.orders import (
     DEFAULT_AT,
@@ -86,16 +86,19 @@ def plan_silver_merge(
 ) -> MergeResult:
     """Work out a merge of silver-shaped candidates into stored silver, writing nothing.
 
-    Only the buckets holding candidate ids are read. Stored rows and
-    candidates are ranked together per order id in one window: rank 1 is the
+    Only the buckets holding candidate ids are read. Stored rows and the
+    best candidate per id are ranked together in one window: rank 1 is the
     new silver row, a stored row ranked lower is replaced, and a candidate
     ranked first is added. On a full tie the stored row wins, so merging the
     same rows again changes nothing. The list of touched buckets (at most
     ``buckets`` integers) is the only data brought to the driver.
     """
     spark = candidates.sparkSession
+    # Reduce the candidates to one per id first (with a partial per-key limit
+    # before the shuffle), so every id reaches the ranking below with at most
+    # two rows, however many copies or NULL ids a batch holds.
     fresh = (
-        candidates.select(*SILVER_COLUMNS)
+        dedup_by_key(candidates.select(*SILVER_COLUMNS), ["order_id"], silver_order())
         .withColumn(BUCKET, id_bucket("order_id", buckets))
         .withColumn(_ORIGIN, F.lit(1))
         .checkpoint()
