@@ -162,16 +162,17 @@ GOLD_STATE_SCHEMA = (
 )
 
 
-def ensure_gold_state(spark: SparkSession, namespace: str, table: str) -> None:
-    """Create an empty, date-partitioned gold state table when none exists."""
+def ensure_gold_state(spark: SparkSession, namespace: str, table: str, by_date: bool = True) -> None:
+    """Create an empty gold state table when none exists."""
     ensure_namespace(spark, namespace)
     if not table_exists(spark, namespace, table):
-        store_gold_state(spark.createDataFrame([], GOLD_STATE_SCHEMA), namespace, table)
+        store_gold_state(spark.createDataFrame([], GOLD_STATE_SCHEMA), namespace, table, by_date)
 
 
-def store_gold_state(state: DataFrame, namespace: str, table: str) -> None:
-    """Store gold state partitioned by order date, replacing the table."""
-    overwrite_table(state.select(*GOLD_STATE_COLUMNS), namespace, table, partition_by=["order_date"], retries=1)
+def store_gold_state(state: DataFrame, namespace: str, table: str, by_date: bool = True) -> None:
+    """Store gold state, partitioned by order date when ``by_date``, replacing the table."""
+    partition_by = ["order_date"] if by_date else None
+    overwrite_table(state.select(*GOLD_STATE_COLUMNS), namespace, table, partition_by=partition_by, retries=1)
 
 
 def gold_delta(replaced: DataFrame, added: DataFrame) -> DataFrame:
@@ -185,20 +186,24 @@ def gold_delta(replaced: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def apply_gold_delta(delta: DataFrame, namespace: str, table: str, change_set: int) -> list:
+def apply_gold_delta(delta: DataFrame, namespace: str, table: str, change_set: int, by_date: bool = True) -> list:
     """Add a delta to the stored gold state of the touched days only.
 
     Days whose stored state already carries ``change_set`` (or a later one)
     are skipped, so a replayed change set is applied once. Groups left with
-    no rows disappear. Returns the touched dates (one per calendar day).
+    no rows disappear. With ``by_date`` the state is partitioned by day and
+    only the touched days' partitions are rewritten; without it the state,
+    one row per day and country and so small whatever the order volume, is
+    replaced whole. Returns the touched dates (one per calendar day).
     """
     spark = delta.sparkSession
-    ensure_gold_state(spark, namespace, table)
+    ensure_gold_state(spark, namespace, table, by_date)
     delta = delta.checkpoint()
     dates = sorted(r[0] for r in delta.select("order_date").distinct().collect())
     if not dates:
         return []
-    stored = scan_table(spark, namespace, table).filter(F.col("order_date").isin(dates))
+    stored_all = scan_table(spark, namespace, table)
+    stored = stored_all.filter(F.col("order_date").isin(dates))
     done = stored.groupBy("order_date").agg(F.max("change_set").alias("_last"))
     pending = delta.join(done, "order_date", "left").filter(
         F.col("_last").isNull() | (F.col("_last") < change_set)
@@ -238,7 +243,11 @@ def apply_gold_delta(delta: DataFrame, namespace: str, table: str, change_set: i
             "order_date",
         )
     )
-    overwrite_partitions(updated.unionByName(emptied), namespace, table)
+    if by_date:
+        overwrite_partitions(updated.unionByName(emptied), namespace, table)
+    else:
+        untouched = stored_all.join(pending_dates, "order_date", "left_anti")
+        overwrite_table(untouched.unionByName(updated), namespace, table, retries=1)
     return dates
 
 
