@@ -78,3 +78,17 @@ def test_violation_counts_skip_null_results(spark):
     assert got == {"non_positive_revenue": 1, "zero_orders": 1, "missing_country": 1, "missing_revenue": 1}
     empty = count_violations(spark.createDataFrame([], DAILY_SALES_SCHEMA), daily_sales_rules())
     assert dict(map(tuple, empty.collect())) == dict.fromkeys(daily_sales_rules(), 0)
+
+
+def test_report_cut_keeps_the_earliest_days_on_ties(spark):
+    from refinery.plans.orders import sales_report
+
+    rows = [(dt.date(2026, 1, 1) + dt.timedelta(days=i), "HU", 1, 50.0, 50.0, AT) for i in range(101)]
+    rows.append((dt.date(2026, 6, 1), None, 1, 50.0, 50.0, AT))
+    rows.append((dt.date(2026, 6, 2), "\tAT", 1, 50.0, 50.0, AT))
+    rows.append((dt.date(2026, 6, 3), "AT", 1, None, None, AT))
+    report = sales_report(spark.createDataFrame(rows, DAILY_SALES_SCHEMA)).orderBy("position").collect()
+    assert [r.position for r in report] == list(range(1, 101))
+    assert (report[0].country, report[1].country) == (None, "\tAT")
+    assert report[-1].order_date == dt.date(2026, 1, 1) + dt.timedelta(days=97)
+    assert all(r.revenue is not None for r in report)
