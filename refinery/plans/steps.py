@@ -11,7 +11,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from refinery.functions.codes import normalize_code
 from refinery.functions.money import is_valid_amount
