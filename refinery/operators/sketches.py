@@ -25,10 +25,11 @@ def frequent_values(df: DataFrame, col: str, min_share: float, count_name: str =
     """Values of ``col`` holding at least ``min_share`` of all rows, with their counts.
 
     Counts are aggregated per value with map-side combine, so a value that
-    holds a large share of the rows collapses to one partial count per task;
-    the total row count is a scalar subquery over the same aggregate, which
-    Spark computes once and reuses.
+    holds a large share of the rows collapses to one partial count per task.
+    The per-value counts are checkpointed once; the total is summed from
+    them and only that one number comes to the driver, so the input is
+    computed a single time.
     """
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
-    total = counts.select(F.sum(count_name)).scalar()
-    return counts.filter(F.col(count_name) >= F.lit(min_share) * total)
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name)).checkpoint()
+    total = counts.agg(F.coalesce(F.sum(count_name), F.lit(0))).first()[0]
+    return counts.filter(F.col(count_name) >= F.lit(min_share * total))
