@@ -99,9 +99,9 @@ def refresh_layers(
     audit = audit_rows(
         spark,
         [
-            (source_name, bronze.table, run_id, bronze.rows_written),
-            (bronze.table, silver.table, run_id, silver.rows_written),
-            (silver.table, gold.table, run_id, gold.rows_written),
+            (source_name, bronze.name, run_id, bronze.rows_written),
+            (bronze.name, silver.name, run_id, silver.rows_written),
+            (silver.name, gold.name, run_id, gold.rows_written),
         ],
     )
     gate = quality_gate(

@@ -384,3 +384,31 @@ SELECT order_id, count(*) AS deliveries,
        min(amount) AS min_amount, max(amount) AS max_amount
 FROM web_orders WHERE order_id IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT amount) + max(CASE WHEN amount IS NULL THEN 1 ELSE 0 END) > 1"""
+
+LAYER_WRITE_AUDIT_SQL = f"""
+WITH {_GOLD}
+SELECT 'raw_orders' AS source, 'bronze_orders' AS target, 'run-0001' AS run_id,
+       (SELECT count(*) FROM raw_orders) AS rows_written
+UNION ALL SELECT 'bronze_orders', 'silver_orders', 'run-0001', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'silver_orders', 'gold_daily_sales', 'run-0001', (SELECT count(*) FROM gold)"""
+
+RERUN_DIFFERENCES_SQL = f"""
+WITH {_GOLD}
+SELECT 'silver' AS layer, (SELECT count(*) FROM silver) AS rows_a, (SELECT count(*) FROM silver) AS rows_b,
+       0 AS differing
+UNION ALL SELECT 'gold', (SELECT count(*) FROM gold), (SELECT count(*) FROM gold), 0"""
+
+SILVER_WITH_ORDER_DATE_SQL = f"WITH {_SILVER}\nSELECT *, CAST(order_timestamp AS DATE) AS order_date FROM silver"
+
+WEB_PUBLISHED_DATASETS_SQL = f"""
+WITH {_WEB_CLEAN}
+SELECT 'raw' AS dataset, (SELECT count(*) FROM web_orders) AS row_count,
+       'Web orders as delivered, unchanged' AS description
+UNION ALL SELECT 'clean', (SELECT count(*) FROM web_clean), 'Web orders that pass both rules'
+UNION ALL SELECT 'summary', (SELECT count(DISTINCT country) + max(CASE WHEN country IS NULL THEN 1 ELSE 0 END) FROM web_clean),
+                 'Distinct web orders and revenue per country as sent'"""
+
+PUBLISHED_CLEAN_WEB_ORDERS_SQL = f"""
+WITH {_WEB_CLEAN}
+SELECT 'refinery_pub.clean_web_orders' AS table_name, 'Web orders that pass both rules' AS description,
+       count(*) AS row_count FROM web_clean"""

@@ -140,11 +140,15 @@ def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
 
 @dataclass(frozen=True)
 class WriteResult:
-    """What one table write stored."""
+    """What one table write stored: the table (``namespace.name``), its name, the row count."""
 
     table: str
     rows_written: int
 
+    @property
+    def name(self) -> str:
+        return self.table.split(".", 1)[1]
+
 
 def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Group rows by partition value before a partitioned write.
@@ -354,4 +358,4 @@ def audit_write(df: DataFrame, source: str, namespace: str, name: str, run_id: s
     """
     result = overwrite_table(df, namespace, name, **kwargs)
     log.info("audit source=%s target=%s run_id=%s rows_written=%d", source, result.table, run_id, result.rows_written)
-    return audit_rows(df.sparkSession, [(source, result.table, run_id, result.rows_written)])
+    return audit_rows(df.sparkSession, [(source, result.name, run_id, result.rows_written)])

@@ -19,6 +19,11 @@ JOBS = {
     "silver_orders_refine": (layers.silver_orders_refine, sql.SILVER_ORDERS_SQL),
     "bronze_orders_load": (layers.bronze_orders_load, sql.RAW_ORDERS_WITH_LINEAGE_SQL),
     "layer_reconciliation": (layers.layer_reconciliation, sql.LAYER_RECONCILIATION_SQL),
+    "write_audit_rows": (layers.write_audit_rows, sql.LAYER_WRITE_AUDIT_SQL),
+    "silver_partitioned_store": (layers.silver_partitioned_store, sql.SILVER_WITH_ORDER_DATE_SQL),
+    "web_declared_refresh": (web.web_declared_refresh, sql.WEB_PUBLISHED_DATASETS_SQL),
+    "publish_described_dataset": (web.publish_described_dataset, sql.PUBLISHED_CLEAN_WEB_ORDERS_SQL),
+    "refresh_rerun_stability": (layers.refresh_rerun_stability, sql.RERUN_DIFFERENCES_SQL),
     "silver_quality_gate": (layers.silver_quality_gate, sql.SILVER_CHECKS_SQL),
     "count_rule_violations": (stored_sales.count_rule_violations, sql.DAILY_SALES_RULE_VIOLATIONS_SQL),
     "check_table_not_empty": (stored_sales.check_table_not_empty, sql.DAILY_SALES_NOT_EMPTY_SQL),
