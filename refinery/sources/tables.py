@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from refinery.sources.names import quote_name, quote_part
 
@@ -61,8 +61,9 @@ def ingest_typed(
     """Load raw records under a declared schema, keeping every record.
 
     ``source`` is a path (or list of paths) in format ``fmt``, or an iterable
-    of in-memory records (tuples or dicts) for small samples. The schema is
-    never inferred. Nothing is parsed, trimmed, filtered or deduplicated;
+    of in-memory records (tuples in schema order, or dicts by field name) for
+    small samples; whole numbers given for DOUBLE fields are widened. The
+    schema is never inferred. Nothing is parsed, trimmed, filtered or deduplicated;
     text formats read malformed values as NULL rather than dropping the row.
     """
     struct = _as_struct(spark, schema)
@@ -72,7 +73,16 @@ def ingest_typed(
             return conform(spark.read.options(**options).format(fmt).load(paths), struct)
         reader = spark.read.schema(struct).options(mode="PERMISSIVE", **options).format(fmt)
         return reader.load(paths)
-    return spark.createDataFrame(list(source), struct)
+    return spark.createDataFrame([_coerce_record(r, struct) for r in source], struct)
+
+
+def _coerce_record(record, struct: StructType) -> tuple:
+    """A record as a tuple in schema order, whole numbers in DOUBLE fields widened to floats."""
+    values = [record.get(f.name) for f in struct.fields] if isinstance(record, dict) else list(record)
+    return tuple(
+        float(v) if isinstance(f.dataType, DoubleType) and isinstance(v, int) and not isinstance(v, bool) else v
+        for f, v in zip(struct.fields, values)
+    )
 
 
 def spread(df: DataFrame) -> DataFrame:

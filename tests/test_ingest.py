@@ -46,3 +46,13 @@ def test_in_memory_records(spark):
     df = ingest_typed(spark, [("O-1", "2024-01-01", None, "HU", float("nan"), "X", None, "f")], RAW_ORDER_SCHEMA)
     row = df.first()
     assert row.customer_id is None and row.amount != row.amount
+
+
+def test_records_as_dicts_with_whole_number_amounts(spark):
+    records = [
+        {"order_id": "O-1", "order_ts": "2024-01-01", "customer_id": "C-1", "country": "HU", "amount": 100, "status": "COMPLETED"},
+        {"order_id": "O-2", "amount": 25.5},
+    ]
+    rows = {r.order_id: r for r in ingest_typed(spark, records, RAW_ORDER_SCHEMA).collect()}
+    assert rows["O-1"].amount == 100.0 and rows["O-1"].landed_at is None
+    assert rows["O-2"].amount == 25.5 and rows["O-2"].country is None
