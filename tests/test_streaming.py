@@ -143,3 +143,20 @@ def test_watermark_closes_days_and_drops_late_records(spark, tmp_path):
     start_watermarked_daily_sales(spark, landing, out, ckpt, lateness="2 days")
     got = {r.order_date.day: (r.order_count, r.revenue) for r in spark.read.parquet(out).collect()}
     assert got == {1: (1, 10.0), 2: (1, 20.0), 10: (1, 5.0), 20: (1, 7.0)}
+
+
+def test_web_summary_change_applies_once(spark):
+    from refinery.streaming import web as web_stream
+
+    namespace = f"t_websum_{uuid.uuid4().hex[:8]}"
+    web_stream._ensure_tables(spark, namespace)
+    change = spark.createDataFrame(
+        [("HU", 2, "10.50"), (None, 1, "1.25")], "country string, d_orders long, d_revenue string"
+    ).selectExpr("country", "d_orders", "CAST(d_revenue AS DECIMAL(38,6)) AS d_revenue")
+    web_stream.apply_summary_change(change, namespace, change_set=1)
+    web_stream.apply_summary_change(change, namespace, change_set=1)
+    state = web_stream.published_summary(scan_table(spark, namespace, "web_summary_state"))
+    assert sorted(map(tuple, state.collect()), key=repr) == sorted([("HU", 2, 10.5), (None, 1, 1.25)], key=repr)
+    web_stream.apply_summary_change(change, namespace, change_set=2)
+    state = web_stream.published_summary(scan_table(spark, namespace, "web_summary_state"))
+    assert sorted(map(tuple, state.collect()), key=repr) == sorted([("HU", 4, 21.0), (None, 2, 2.5)], key=repr)
