@@ -20,7 +20,7 @@ from refinery.functions.money import is_valid_amount
 from refinery.functions.times import parse_instant, utc_date
 from refinery.operators.cleaning import stamp_calculation, stamp_ingestion
 from refinery.operators.dedup import dedup_by_key, latest_first
-from refinery.operators.filters import all_rules, failed_rules
+from refinery.operators.filters import all_rules, failed_rules, fails_any
 from refinery.operators.measures import sales_measures
 from refinery.operators.ranking import top_n
 
@@ -153,8 +153,7 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
     deduplication are not rejects.
     """
     rules = raw_silver_rules()
-    return (
-        raw.select(*RAW_COLUMNS)
-        .withColumn("reasons", failed_rules(rules))
-        .filter(F.size("reasons") > 0)
-    )
+    # The filter tests the cheap rules before the time rule, so the time text
+    # is parsed only for rows that pass them; reasons are built for rejects only.
+    cheap_first = {name: rules[name] for name in ("customer", "amount", "status", "time")}
+    return raw.select(*RAW_COLUMNS).filter(fails_any(cheap_first)).withColumn("reasons", failed_rules(rules))
