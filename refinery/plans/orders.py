@@ -20,7 +20,7 @@ from refinery.functions.money import is_valid_amount
 from refinery.functions.times import parse_instant, utc_date
 from refinery.operators.cleaning import stamp_calculation, stamp_ingestion
 from refinery.operators.dedup import dedup_by_key, latest_first
-from refinery.operators.filters import all_rules, failed_rules, fails_any
+from refinery.operators.filters import all_rules, failed_rules
 from refinery.operators.measures import sales_measures
 from refinery.operators.ranking import top_n
 
@@ -76,6 +76,16 @@ def raw_silver_rules() -> dict[str, Column]:
     }
 
 
+def passes_silver_rules() -> Column:
+    """TRUE when a raw record passes all four silver rules (never NULL).
+
+    The cheap rules are tested first, so the time text is parsed only for
+    records that pass them.
+    """
+    rules = raw_silver_rules()
+    return F.coalesce(all_rules({name: rules[name] for name in ("customer", "amount", "status", "time")}), F.lit(False))
+
+
 def bronze_orders(raw: DataFrame, run_id: str = DEFAULT_RUN_ID, at: datetime | None = DEFAULT_AT) -> DataFrame:
     """Every raw record unchanged, plus ``ingestion_run_id`` and ``ingested_at``."""
     return stamp_ingestion(raw.select(*RAW_COLUMNS), run_id, at)
@@ -152,8 +162,5 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
     order time, customer, amount, status. Rows that only lose to
     deduplication are not rejects.
     """
-    rules = raw_silver_rules()
-    # The filter tests the cheap rules before the time rule, so the time text
-    # is parsed only for rows that pass them; reasons are built for rejects only.
-    cheap_first = {name: rules[name] for name in ("customer", "amount", "status", "time")}
-    return raw.select(*RAW_COLUMNS).filter(fails_any(cheap_first)).withColumn("reasons", failed_rules(rules))
+    # Reasons are built only for the rows the (cheap-first) rule test rejects.
+    return raw.select(*RAW_COLUMNS).filter(~passes_silver_rules()).withColumn("reasons", failed_rules(raw_silver_rules()))

@@ -17,7 +17,7 @@ from refinery.operators.measures import row_count, sales_measures
 from refinery.operators.ranking import top_n
 from refinery.operators.sketches import approx_quantiles, frequent_values
 from refinery.plans.layers import load_raw_orders
-from refinery.plans.orders import bronze_orders, raw_silver_rules, rejected_orders, silver_orders
+from refinery.plans.orders import bronze_orders, passes_silver_rules, raw_silver_rules, rejected_orders, silver_orders
 from refinery.sources.tables import overwrite_table, scan_table
 
 
@@ -95,7 +95,7 @@ def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: rows landed, rows passing the silver rules, landing window."""
     raw = load_raw_orders(spark, tables_dir)
-    passing = F.coalesce(all_rules(raw_silver_rules()), F.lit(False))
+    passing = passes_silver_rules()
     return raw.groupBy("source_file").agg(
         row_count().alias("rows"),
         F.count_if(passing).alias("passing_rows"),
