@@ -103,8 +103,12 @@ def parsed_orders(df: DataFrame) -> DataFrame:
 
 
 def valid_orders(bronze: DataFrame) -> DataFrame:
-    """Parsed and normalized rows that pass all four silver rules, before deduplication."""
-    return parsed_orders(bronze).filter(all_rules(silver_rules()))
+    """Parsed and normalized rows that pass all four silver rules, before deduplication.
+
+    The time rule is tested last, so rows failing a cheap rule skip the parse.
+    """
+    rules = silver_rules()
+    return parsed_orders(bronze).filter(all_rules({n: rules[n] for n in ("customer", "amount", "status", "time")}))
 
 
 def silver_orders(bronze: DataFrame) -> DataFrame:
