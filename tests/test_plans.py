@@ -35,3 +35,20 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_report_is_a_top_k(spark, data_root):
     plan = _plan(stored_sales.gold_sales_report(spark, f"{data_root}/sf0.001"))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_frequent_values_read_the_input_once(spark, data_root):
+    from refinery.plans import profiles
+
+    plan = _plan(profiles.approx_top_customers(spark, f"{data_root}/sf0.001"))
+    assert "Subquery" not in plan
+    assert "FileScan parquet" not in plan
+
+
+def test_rejects_parse_times_only_after_cheap_rules(spark, data_root):
+    from refinery.plans.layers import load_raw_orders
+    from refinery.plans.orders import rejected_orders
+
+    plan = _plan(rejected_orders(load_raw_orders(spark, f"{data_root}/sf0.001")))
+    condition = next(line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line)
+    assert condition.index("customer_id") < condition.index("RLIKE")
