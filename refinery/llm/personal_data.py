@@ -133,6 +133,10 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return with_computed(docs, text_col, "personal_spans", SPANS, spans, keep=[id_col])
 
 
+def _of_kinds(spans: Column, *kinds: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -141,8 +145,6 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document: counts and positions, with a digest of the plain kinds."""
     found = personal_data(read_table(spark, tables_dir, "documents"))
     spans = F.col("personal_spans")
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in BASE_KINDS]
-    base = F.filter(spans, lambda s: s["kind"].isin(*BASE_KINDS))
-    return found.select(
-        "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans")
-    )
+    counts = [F.size(_of_kinds(spans, kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS]
+    digest = F.sha2(_listed(_of_kinds(spans, *BASE_KINDS)), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, _listed(spans).alias("spans"))

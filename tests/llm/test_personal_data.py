@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
-from refinery.llm.personal_data import BASE_KINDS, passes_luhn, personal_data, personal_spans
+from refinery.llm.personal_data import BASE_KINDS, document_personal_data, passes_luhn, personal_data, personal_spans
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -60,3 +61,13 @@ def test_rows_keep_their_ids(spark):
     found = personal_data(spark.createDataFrame(rows, "doc_id bigint, text string, personal_spans string"))
     assert sorted((r.doc_id or 0, len(r.personal_spans)) for r in found.collect()) == [(0, 0), (1, 1), (1, 1), (2, 0)]
     assert personal_data(found.limit(0).selectExpr("doc_id", "'' text")).count() == 0
+
+
+def test_document_digests(spark, tmp_path):
+    text = "4111 1111 1111 1111 from b@c.de, a@b.cd at 10.0.0.1 or +1 (555) 010-9999"
+    spark.createDataFrame([(1, text), (2, "clean")], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    one, two = document_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    listed = ",".join(f"{k}:{a}:{b}" for k, a, b in plain_spans(text))
+    assert (one.n_email, one.n_ip, one.n_card, one.n_phone, one.spans) == (2, 1, 1, 1, listed)
+    assert one.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+    assert two.base_sha256 == hashlib.sha256(b"").hexdigest() and two.spans == ""
