@@ -17,7 +17,7 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -36,7 +36,12 @@ END_ID = 2
 BLOCK_TOKENS = 1 << 20
 
 #: Pieces of text whose ids an encoder remembers, some 200 bytes each.
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 1_000_000
+
+
+def _narrowest(levels: int) -> type:
+    """The smallest type for ids of so many bits."""
+    return np.uint16 if levels <= 16 else np.uint32
 
 
 class WaveletMatrix:
@@ -48,8 +53,9 @@ class WaveletMatrix:
     @classmethod
     def of(cls, ids: np.ndarray, levels: int) -> WaveletMatrix:
         planes = np.zeros((levels, (len(ids) + 7) // 8), np.uint8)
+        ids = ids.astype(_narrowest(levels))
         for level in range(levels):
-            ones = (ids >> (levels - 1 - level) & 1).astype(bool)
+            ones = ids & ids.dtype.type(1 << (levels - 1 - level)) != 0
             planes[level] = np.packbits(ones, bitorder="little")
             ids = np.concatenate([ids[~ones], ids[ones]])
         return cls(planes, len(ids))
@@ -63,12 +69,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, put back in order plane by plane from the last."""
-        levels, found = len(self.planes), np.zeros(self.length, np.uint32)
+        levels = len(self.planes)
+        found = np.zeros(self.length, _narrowest(levels))
         for level in reversed(range(levels)):
             ones = np.unpackbits(self.planes[level], count=self.length, bitorder="little").astype(bool)
             zeros, before = self.length - np.count_nonzero(ones), np.empty_like(found)
             before[~ones] = found[:zeros]
-            before[ones] = found[zeros:] | np.uint32(1 << (levels - 1 - level))
+            before[ones] = found[zeros:] | found.dtype.type(1 << (levels - 1 - level))
             found = before
         return found
 
@@ -129,51 +136,82 @@ class WaveletMatrix:
         return at
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies spell bytes: visible Latin-1 characters as such, others from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class Encoder:
     """Encodes whole texts; equal pieces of text are encoded once and remembered.
 
-    Byte-level tokenizers never join characters over the border before a
-    space that follows another character, so texts are cut there. With any
-    other kind, texts are encoded in one piece.
+    Byte-level tokenizers never join characters over some borders: before a
+    space that follows another character, after a word, and around a single
+    line break. Texts are cut at spaces, and pieces not met before at the
+    other borders too. With any other kind of tokenizer, texts stay whole.
     """
 
-    _BORDER = re.compile(r"(?<=[^\s\x00])(?= )")
+    _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+    _SPACE = re.compile(r"(?<=[^\s\x00])(?= )")
     _UNUSUAL = re.compile(r"\s |\x00")
+    _WORD = re.compile(rf" ?[{_LETTER}]+")
+    _BORDER = re.compile(rf"(?<=[{_LETTER}])(?=[!-/:-@\[-`{{-~\n])|(?<=[!-/:-@\[-`{{-~])(?=\n)|(?<=\S\n)(?=[{_LETTER}])")
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         # Their strings in a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         parts = json.loads(tokenizer_json)
         before = parts.get("pre_tokenizer") or {}
         self.cuts = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not parts.get("normalizer")
         self.cuts = self.cuts and not before.get("add_prefix_space") and not parts.get("post_processor")
+        self.spelling = _byte_letters()
         self.known: dict[str, bytes] = {}
 
     def _pieces(self, text: str) -> list[str]:
         if not self.cuts:
             return [text]
         if self._UNUSUAL.search(text):
-            return self._BORDER.split(text)
+            return self._SPACE.split(text)
         return text.replace(" ", "\x00 ").split("\x00")
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def _part(self, part: str) -> bytes:
+        """The ids of text between two borders."""
+        if (found := self.known.get(part)) is None:
+            if self.cuts and self._WORD.fullmatch(part):
+                # A single word needs none of the splitting that precedes the vocabulary's merges.
+                spelt = part.encode().decode("latin-1").translate(self.spelling)
+                ids = [token.id for token in self.model.tokenize(spelt)]
+            else:
+                ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
+            if self.cuts:
+                self.known[part] = found
+        return found
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for text in texts:
             pieces = self._pieces(text or "")
             found = list(map(self.known.get, pieces))
             if None in found:
+                for i, piece in enumerate(pieces):
+                    if found[i] is None:
+                        parts = self._BORDER.split(piece) if self.cuts else [piece]
+                        found[i] = b"".join(map(self._part, parts))
+                        if self.cuts:
+                            self.known[piece] = found[i]
                 if len(self.known) > KNOWN_PIECES:
                     self.known.clear()
-                new = list(set(pieces) - self.known.keys())
-                for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.known[piece] = struct.pack(f"<{len(coded.ids)}I", *coded.ids)
-                found = list(map(self.known.__getitem__, pieces))
             yield b"".join(found)
 
 
 @lru_cache(1)
 def _encoder(tokenizer_json: str) -> Encoder:
+    # Spark runs a task on every core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(tokenizer_json)
 
 

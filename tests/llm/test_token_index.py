@@ -34,7 +34,7 @@ def test_wavelet_matrix_answers_like_a_list(length, levels):
 
 def made_up_texts():
     rng = random.Random(9)
-    bits = ["a", "it's", " ", "  ", "\n", "\t", " ", " ", "\x00", "\x1c", "\x1f", "\x85", "42", "été", "日本", "!?", "'", "<|endoftext|>", "🙂", " the"]
+    bits = ["a", "it's", " ", "  ", "\n", "\t", " ", " ", "\x00", "\x1c", "\x1f", "\x85", "42", "été", "日本", "!?", "'", "<|endoftext|>", "🙂", " the", "Wort", ".", "\n\n", "ÿ", "×", "_", "s"]
     return [None, "", " ", "\n ", *("".join(rng.choices(bits, k=rng.randint(1, 30))) for _ in range(3000))]
 
 
