@@ -183,6 +183,21 @@ def near_duplicates(
     return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each component, that of the smallest id.
+
+    Rows that share an id count as copies too, and one of them stays. Rows
+    without an id can't be told apart and all stay.
+    """
+    found = near_duplicates(docs, id_col=id_col, text_col=text_col).where("doc_id IS NOT NULL")
+    found = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.min("component_id").alias("component_id"))
+    # Only these ids meet the texts again: most documents are neither copies nor repeated.
+    touched = stored(found.where("rows > 1 OR component_id < doc_id"), "copies")
+    repeated = touched.where("component_id = doc_id")
+    untouched = docs.join(touched, docs[id_col] == touched["doc_id"], "left_anti")
+    return untouched.unionByName(docs.join(repeated, docs[id_col] == repeated["doc_id"], "left_semi").dropDuplicates([id_col]))
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document; fingerprints as 16 hex digits."""
     found = near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -9,7 +9,7 @@ import numpy as np
 import xxhash
 
 from refinery.llm.components import components
-from refinery.llm.simhash import fingerprint, linked_fingerprints, near_duplicates, search_keys, segment_choices
+from refinery.llm.simhash import fingerprint, linked_fingerprints, near_duplicates, search_keys, segment_choices, without_near_duplicates
 
 SCHEMA = "doc_id bigint, text string, component_id string, key int"
 
@@ -92,3 +92,10 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
 
 def test_a_shingle_longer_than_the_text_is_the_whole_text():
     assert fingerprint("One two", 3) == xxhash.xxh64_intdigest(b"one two", seed=42)
+
+
+def test_one_document_of_each_component_stays(spark):
+    rows = [(3, "same text here", "", 1), (7, "Same text HERE", "", 1), (3, "same text here", "", 1), (9, "quite another one", "x", 2), (None, None, None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 9]
