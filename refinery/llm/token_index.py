@@ -36,7 +36,7 @@ END_ID = 2
 BLOCK_TOKENS = 1 << 20
 
 #: Pieces of text whose ids an encoder remembers, some 200 bytes each.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 1_500_000
 
 
 def _narrowest(levels: int) -> type:
@@ -143,8 +143,8 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class Encoder:
-    """Encodes whole texts; equal pieces of text are encoded once and remembered.
+class Encoder(dict):
+    """Encodes whole texts; the ids of pieces met before are kept in this dictionary.
 
     Byte-level tokenizers never join characters over some borders: before a
     space that follows another character, after a word, and around a single
@@ -153,12 +153,16 @@ class Encoder:
     """
 
     _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+    _MARK = r"!-/:-@\[-`{-~"
     _SPACE = re.compile(r"(?<=[^\s\x00])(?= )")
-    _UNUSUAL = re.compile(r"\s |\x00")
-    _WORD = re.compile(rf" ?[{_LETTER}]+")
-    _BORDER = re.compile(rf"(?<=[{_LETTER}])(?=[!-/:-@\[-`{{-~\n])|(?<=[!-/:-@\[-`{{-~])(?=\n)|(?<=\S\n)(?=[{_LETTER}])")
+    _WORD = re.compile(rf"( ?[{_LETTER}]+)([{_MARK}]*)")
+    _BORDER = re.compile(rf"(?<=[{_LETTER}])(?=[{_MARK}\n])|(?<=[{_MARK}])(?=\n)|(?<=\S\n)(?=[{_LETTER}])")
+
+    class _OpenEnd(Exception):
+        """A piece ends in white space, which the next one may continue."""
 
     def __init__(self, tokenizer_json: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         # Their strings in a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
@@ -168,44 +172,57 @@ class Encoder:
         self.cuts = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not parts.get("normalizer")
         self.cuts = self.cuts and not before.get("add_prefix_space") and not parts.get("post_processor")
         self.spelling = _byte_letters()
-        self.known: dict[str, bytes] = {}
-
-    def _pieces(self, text: str) -> list[str]:
-        if not self.cuts:
-            return [text]
-        if self._UNUSUAL.search(text):
-            return self._SPACE.split(text)
-        return text.replace(" ", "\x00 ").split("\x00")
+        self.marks: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, piece: str) -> bytes:
+        """The ids of a new piece, from its words and marks."""
+        if piece[-1:].isspace():
+            raise self._OpenEnd
+        if not (found := self._WORD.fullmatch(piece)):
+            parts = self._BORDER.split(piece)
+            coded = b"".join(map(self._part, parts)) if len(parts) > 1 else self._whole(piece)
+        elif found[2]:
+            coded = self[found[1]] + self._part(found[2])
+        else:
+            # A single word needs none of the splitting that precedes the vocabulary's merges.
+            if piece.isascii():
+                spelt = piece.replace(" ", self.spelling[32])
+            else:
+                spelt = piece.encode().decode("latin-1").translate(self.spelling)
+            ids = [token.id for token in self.model.tokenize(spelt)]
+            coded = struct.pack(f"<{len(ids)}I", *ids)
+        self[piece] = coded
+        return coded
 
     def _part(self, part: str) -> bytes:
-        """The ids of text between two borders."""
-        if (found := self.known.get(part)) is None:
-            if self.cuts and self._WORD.fullmatch(part):
-                # A single word needs none of the splitting that precedes the vocabulary's merges.
-                spelt = part.encode().decode("latin-1").translate(self.spelling)
-                ids = [token.id for token in self.model.tokenize(spelt)]
-            else:
-                ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-            found = struct.pack(f"<{len(ids)}I", *ids)
-            if self.cuts:
-                self.known[part] = found
-        return found
+        if part[-1:].isalpha():
+            return self[part]
+        # Marks and line breaks: few, and kept apart as they are no pieces.
+        if (coded := self.marks.get(part)) is None:
+            coded = self._whole(part)
+            if len(self.marks) < 10_000:
+                self.marks[part] = coded
+        return coded
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for text in texts:
-            pieces = self._pieces(text or "")
-            found = list(map(self.known.get, pieces))
-            if None in found:
-                for i, piece in enumerate(pieces):
-                    if found[i] is None:
-                        parts = self._BORDER.split(piece) if self.cuts else [piece]
-                        found[i] = b"".join(map(self._part, parts))
-                        if self.cuts:
-                            self.known[piece] = found[i]
-                if len(self.known) > KNOWN_PIECES:
-                    self.known.clear()
-            yield b"".join(found)
+            text = text or ""
+            if not self.cuts:
+                yield self._whole(text)
+                continue
+            if len(self) > KNOWN_PIECES:
+                self.clear()
+            try:
+                if "\x00" in text:
+                    raise self._OpenEnd
+                yield b"".join(map(self.__getitem__, text.replace(" ", "\x00 ").split("\x00")))
+            except self._OpenEnd:
+                yield b"".join(map(self._whole, self._SPACE.split(text)))
 
 
 @lru_cache(1)
