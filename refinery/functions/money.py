@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 # feeds carry, and 38 digits leave room for any realistic grand total.
 EXACT_AMOUNT = "decimal(38,6)"
 
+# Amounts from here on have no cents as doubles. They are added up as doubles
+# beside the exact sum, which they could otherwise drive out of its range.
+HUGE_AMOUNT = 1e16
+
+# Totals below this leave room for the mean's integer arithmetic.
+_LARGEST_EXACT_TOTAL = 1e25
+
 _POSITIVE_INFINITY = float("inf")
 
 
@@ -45,8 +52,15 @@ def exact(col: Column | str) -> Column:
 
 
 def exact_sum(col: Column | str) -> Column:
-    """Aggregate: exact decimal sum of an amount column."""
-    return F.sum(exact(col))
+    """Aggregate: exact decimal sum of an amount column, without huge amounts (see ``huge_sum``)."""
+    c = _c(col)
+    return F.sum(F.when(F.abs(c) < HUGE_AMOUNT, exact(c)))
+
+
+def huge_sum(col: Column | str) -> Column:
+    """Aggregate: sum of the finite amounts too large for cents, as DOUBLE; NULL without any."""
+    c = _c(col)
+    return F.sum(F.when(is_finite(c) & (F.abs(c) >= HUGE_AMOUNT), c))
 
 
 def round_cents(dec: Column) -> Column:
@@ -55,8 +69,13 @@ def round_cents(dec: Column) -> Column:
 
 
 def rounded_total(col: Column | str) -> Column:
-    """Aggregate: exact sum rounded half-up to cents, as DOUBLE."""
-    return round_cents(exact_sum(col))
+    """Aggregate: sum of all finite amounts rounded half-up to cents, as DOUBLE."""
+    return total_of(round_cents(exact_sum(col)), huge_sum(col))
+
+
+def total_of(rounded: Column, huge: Column) -> Column:
+    """A rounded exact total and a total of huge amounts together; NULL if both are."""
+    return F.when(huge.isNull(), rounded).otherwise(huge + F.coalesce(rounded, F.lit(0.0)))
 
 
 def rounded_mean(total: Column, rows: Column) -> Column:
@@ -80,6 +99,12 @@ def rounded_mean(total: Column, rows: Column) -> Column:
 
 
 def rounded_average(col: Column | str) -> Column:
-    """Aggregate: exact mean of the non-NULL amounts, rounded half-up to cents."""
-    value = exact(col)
-    return rounded_mean(F.sum(value), F.count(value))
+    """Aggregate: mean of the finite amounts, rounded half-up to cents.
+
+    Exact unless there are huge amounts or the total leaves no room for it.
+    """
+    c = _c(col)
+    total, huge, rows = exact_sum(c), huge_sum(c), F.count_if(is_finite(c))
+    in_range = huge.isNull() & (F.abs(total.cast("double")) < _LARGEST_EXACT_TOTAL)
+    as_double = (F.coalesce(total.cast("double"), F.lit(0.0)) + F.coalesce(huge, F.lit(0.0))) / F.nullif(rows, F.lit(0))
+    return F.when(in_range, rounded_mean(total, rows)).otherwise(as_double)

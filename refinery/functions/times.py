@@ -18,11 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted grammar, anchored.
+# The accepted grammar, anchored. In Java, ``\z`` is the very end, while ``$`` also
+# matches before a final line break.
 INSTANT_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?)?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 # Canonical text handed to Spark's strict datetime parser.
@@ -31,7 +32,6 @@ _CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 _MICROS_PER_DAY = 86_400_000_000
 
 
-
 def parse_instant(text: Column | str) -> Column:
     """Parse order-time text into a TIMESTAMP instant, NULL when invalid.
 

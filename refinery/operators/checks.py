@@ -16,9 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from refinery.functions.money import exact
 from refinery.operators.filters import Rule
-from refinery.operators.measures import count_where, row_count
+from refinery.operators.measures import count_where, row_count, total
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +71,7 @@ def check_control_total(col: str, expected: float, name: str, scale: int | None
     if scale is None:
         observed = F.coalesce(F.sum(F.col(col)), F.lit(0)).cast("double")
     else:
-        observed = F.round(F.coalesce(F.sum(exact(col)), F.lit(0).cast("decimal(38,6)")), scale).cast("double")
+        observed = F.coalesce(total(col, scale), F.lit(0.0))
     return Check(name, observed, float(expected))
 
 
@@ -111,31 +110,26 @@ def evaluate_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return metrics.select(F.inline(F.array(*rows)))
 
 
-def enforce(results: DataFrame) -> DataFrame:
-    """Report every check, then raise one error naming all that failed.
+def enforce(results: DataFrame, raise_on_failure: bool = True) -> DataFrame:
+    """Report every check, then raise one error naming all that failed, if asked to.
 
     Collects only the result rows, one per check. Returns the results as a
     local DataFrame so callers do not scan the table again.
     """
     rows = results.collect()
     for r in rows:
-        log.info("check %s observed=%s expected=%s passed=%s", r["check"], r["observed"], r["expected"], r["passed"])
+        level = logging.INFO if r["passed"] else logging.ERROR
+        log.log(level, "check %s observed=%s expected=%s passed=%s", r["check"], r["observed"], r["expected"], r["passed"])
     failures = [r for r in rows if not r["passed"]]
-    if failures:
+    if failures and raise_on_failure:
         raise QualityGateError(failures)
     return results.sparkSession.createDataFrame(rows, CHECK_SCHEMA)
 
 
 def quality_gate(df: DataFrame, checks: Sequence[Check], raise_on_failure: bool = True) -> DataFrame:
-    """Evaluate all checks in one scan and report them.
+    """Evaluate all checks in one scan, log every result and return the rows.
 
-    With ``raise_on_failure`` the checks are evaluated at once, every result
-    is logged, and :class:`QualityGateError` is raised once if any failed;
-    the checked table is never modified, and the result rows come back as a
-    small local DataFrame. Without it the lazy result rows are returned for
-    the caller to act on.
+    With ``raise_on_failure``, :class:`QualityGateError` is raised once, after
+    the report, if any check failed. The checked table is never modified.
     """
-    results = evaluate_checks(df, checks)
-    if raise_on_failure:
-        return enforce(results)
-    return results
+    return enforce(evaluate_checks(df, checks), raise_on_failure)

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.functions.money import exact, rounded_average, rounded_mean, rounded_total
+from refinery.functions.money import exact_sum, huge_sum, rounded_average, rounded_total, total_of
 from refinery.operators.filters import Rule, rule_column
 
 
@@ -36,7 +36,7 @@ def total(col: str, scale: int = 2) -> Column:
     """Aggregate: exact sum rounded half-up to ``scale`` places after summing, as DOUBLE."""
     if scale == 2:
         return rounded_total(col)
-    return F.round(F.sum(exact(col)), scale).cast("double")
+    return total_of(F.round(exact_sum(col), scale).cast("double"), huge_sum(col))
 
 
 def average(col: str) -> Column:
@@ -69,12 +69,10 @@ def sales_measures(id_col: str, amount_col: str, ids_unique: bool) -> list[Colum
     mean but not to the count.
     """
     ids = F.count(F.col(id_col)) if ids_unique else F.count_distinct(F.col(id_col))
-    value = exact(amount_col)
-    dec_sum = F.sum(value)
     return [
         ids.alias("order_count"),
-        F.round(dec_sum, 2).cast("double").alias("revenue"),
-        rounded_mean(dec_sum, F.count(value)).alias("average_order_value"),
+        rounded_total(amount_col).alias("revenue"),
+        rounded_average(amount_col).alias("average_order_value"),
     ]
 
 

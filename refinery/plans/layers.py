@@ -23,7 +23,6 @@ from refinery.operators.checks import (
     check_no_violations,
     check_not_empty,
     check_unique,
-    evaluate_checks,
     quality_gate,
 )
 from refinery.plans.orders import (
@@ -251,6 +250,4 @@ def silver_quality_gate(spark: SparkSession, tables_dir: str, raise_on_failure:
     check after reporting them all.
     """
     silver = silver_orders(bronze_orders(load_raw_orders(spark, tables_dir)))
-    if raise_on_failure:
-        return quality_gate(silver, silver_checks(), raise_on_failure=True)
-    return evaluate_checks(silver, silver_checks())
+    return quality_gate(silver, silver_checks(), raise_on_failure=raise_on_failure)

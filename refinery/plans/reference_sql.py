@@ -360,12 +360,15 @@ WEB_ORDERS_STORED_SQL = "SELECT order_id, order_ts, country, amount FROM web_ord
 
 GOLD_DRIFT_SQL = f"""
 WITH {_GOLD},
-stored AS (SELECT DISTINCT ON (order_date, country) order_date, country, order_count, revenue, average_order_value
-           FROM daily_sales ORDER BY order_date, country),
+versions AS (SELECT DISTINCT order_date, country, order_count, revenue, average_order_value FROM daily_sales),
+stored AS (SELECT *, count(*) OVER (PARTITION BY order_date, country) > 1 AS conflicting FROM versions
+           QUALIFY row_number() OVER (PARTITION BY order_date, country ORDER BY order_count NULLS FIRST,
+                                      revenue NULLS FIRST, average_order_value NULLS FIRST) = 1),
 j AS (
   SELECT coalesce(s.order_date, b.order_date) AS order_date, coalesce(s.country, b.country) AS country,
          s.order_count AS stored_order_count, s.revenue AS stored_revenue, s.average_order_value AS stored_average_order_value,
          b.order_count AS built_order_count, b.revenue AS built_revenue, b.average_order_value AS built_average_order_value,
+         CASE WHEN s.conflicting THEN ['conflicting_rows'] ELSE [] END ||
          CASE WHEN b.order_date IS NULL THEN ['missing_in_build']
               WHEN s.order_date IS NULL THEN ['missing_in_stored']
               ELSE list_filter([
@@ -378,12 +381,11 @@ SELECT order_date, country, stored_order_count, stored_revenue, stored_average_o
        built_order_count, built_revenue, built_average_order_value, drift
 FROM j WHERE len(drift) > 0"""
 
-WEB_CONFLICTING_ORDERS_SQL = """
-SELECT order_id, count(*) AS deliveries,
-       count(DISTINCT amount) + max(CASE WHEN amount IS NULL THEN 1 ELSE 0 END) AS amounts,
-       min(amount) AS min_amount, max(amount) AS max_amount
-FROM web_orders WHERE order_id IS NOT NULL
-GROUP BY 1 HAVING count(DISTINCT amount) + max(CASE WHEN amount IS NULL THEN 1 ELSE 0 END) > 1"""
+WEB_CONFLICTING_ORDERS_SQL = f"""
+WITH {_WEB_CLEAN}
+SELECT country, order_id, count(*) AS deliveries, min(amount) AS min_amount, max(amount) AS max_amount
+FROM web_clean WHERE order_id IS NOT NULL
+GROUP BY 1, 2 HAVING min(amount) < max(amount)"""
 
 LAYER_WRITE_AUDIT_SQL = f"""
 WITH {_GOLD}

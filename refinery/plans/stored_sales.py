@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.functions.money import EXACT_AMOUNT, exact
+from refinery.functions.money import rounded_total
 from refinery.operators.checks import (
     Check,
     check_control_total,
@@ -44,7 +44,7 @@ def load_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row per day and country, so it stays small and is read as stored.
     """
-    return read_table_file(spark, tables_dir, "daily_sales", DAILY_SALES_SCHEMA, spread_thin=False)
+    return read_table_file(spark, tables_dir, "daily_sales", DAILY_SALES_SCHEMA)
 
 
 def daily_sales_rules() -> dict[str, str]:
@@ -107,7 +107,7 @@ def whole_table_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         {
             "row_count": row_count(),
             "order_count": F.coalesce(F.sum("order_count"), F.lit(0)).cast("long"),
-            "revenue": F.round(F.coalesce(F.sum(exact("revenue")), F.lit(0).cast(EXACT_AMOUNT)), 2).cast("double"),
+            "revenue": F.coalesce(rounded_total("revenue"), F.lit(0.0)),
             "invalid_revenue_rows": count_where("revenue <= 0"),
         },
     )
@@ -165,15 +165,19 @@ def overwrite_named_table(spark: SparkSession, tables_dir: str, namespace: str =
 def gold_drift(stored: DataFrame, built: DataFrame) -> DataFrame:
     """Days and countries where stored daily sales differ from a fresh build.
 
-    Stored copies of one day and country are collapsed first. The two sides
-    are joined on day and country (NULL country matches NULL); a row is
+    Equal stored copies of one day and country count once. Where stored rows
+    contradict each other, ``drift`` says ``conflicting_rows`` and the
+    smallest of them, measure by measure in order, stands for all. The two
+    sides are joined on day and country (NULL country matches NULL); a row is
     reported when either side is missing or any measure differs, with
     ``drift`` naming what differs. Both sides hold one row per day and
     country, so the join never multiplies rows, and adaptive execution picks
     a broadcast only when a side proves small at run time.
     """
     measures = ["order_count", "revenue", "average_order_value"]
-    s = stored.dropDuplicates(["order_date", "country"]).select("order_date", "country", *measures).alias("s")
+    versions = stored.select("order_date", "country", F.struct(*measures).alias("row")).groupBy("order_date", "country")
+    versions = versions.agg(F.min("row").alias("row"), (F.min("row") != F.max("row")).alias("conflicting"))
+    s = versions.select("order_date", "country", "row.*", "conflicting").alias("s")
     b = built.select("order_date", "country", *measures).alias("b")
     on = (F.col("s.order_date") == F.col("b.order_date")) & F.col("s.country").eqNullSafe(F.col("b.country"))
     joined = s.join(b, on, "full")
@@ -185,6 +189,8 @@ def gold_drift(stored: DataFrame, built: DataFrame) -> DataFrame:
         .when(~in_stored, F.array(F.lit("missing_in_stored")))
         .otherwise(F.array_compact(F.array(*differs)))
     )
+    conflicting = F.when(F.col("s.conflicting"), F.array(F.lit("conflicting_rows"))).otherwise(F.array().cast("array<string>"))
+    drift = F.concat(conflicting, drift)
     return joined.select(
         F.coalesce(F.col("s.order_date"), F.col("b.order_date")).alias("order_date"),
         F.coalesce(F.col("s.country"), F.col("b.country")).alias("country"),

@@ -121,26 +121,25 @@ def publish_described_dataset(spark: SparkSession, tables_dir: str, namespace: s
     return publish_described(clean, namespace, "clean_web_orders", DATASET_DESCRIPTIONS["clean"])
 
 
-def conflicting_orders(raw: DataFrame) -> DataFrame:
-    """Web order ids delivered with more than one amount.
+def conflicting_orders(clean: DataFrame) -> DataFrame:
+    """Orders of one country whose rows in clean web orders have different amounts.
 
-    The summary counts such an order once but adds every delivered amount to
-    revenue, so these ids are where web revenue may be overstated. Amounts
-    are compared exactly (NaN equals NaN, NULL counts as a value).
+    The summary counts such an order once but adds every one of its amounts
+    to revenue, so these are where web revenue may be overstated. Rows that
+    cleaning drops never reach revenue and don't count.
     """
     return (
-        raw.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id")
+        clean.filter(F.col("order_id").isNotNull())
+        .groupBy("country", "order_id")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
-            (F.count_distinct("amount") + F.max(F.col("amount").isNull().cast("int"))).alias("amounts"),
             F.min("amount").alias("min_amount"),
             F.max("amount").alias("max_amount"),
         )
-        .filter(F.col("amounts") > 1)
+        .filter(F.col("min_amount") < F.col("max_amount"))
     )
 
 
 def web_conflicting_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Web order ids delivered with different amounts, with copies and amount range."""
-    return conflicting_orders(load_web_orders(spark, tables_dir))
+    """Web orders that add different amounts to revenue, with their number of rows and amount range."""
+    return conflicting_orders(clean_web_orders(load_web_orders(spark, tables_dir)))

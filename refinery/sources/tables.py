@@ -16,12 +16,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from refinery.sources.names import quote_name, quote_part
+from refinery.sources.names import name_parts, plain_name, quote_name
 
 log = logging.getLogger(__name__)
 
+#: A schema of the current catalog, or catalog and schema (any number of parts).
+Namespace = str | Sequence[str]
+
 _SELF_DESCRIBING = {"parquet", "orc"}
 
 
@@ -62,15 +65,22 @@ def ingest_typed(
 
     ``source`` is a path (or list of paths) in format ``fmt``, or an iterable
     of in-memory records (tuples in schema order, or dicts by field name) for
-    small samples; whole numbers given for DOUBLE fields are widened. The
-    schema is never inferred. Nothing is parsed, trimmed, filtered or deduplicated;
-    text formats read malformed values as NULL rather than dropping the row.
+    small samples; whole numbers given for DOUBLE fields are widened. Nothing
+    is parsed, trimmed, filtered or deduplicated; text formats read malformed
+    values as NULL rather than dropping the row.
+
+    The declared fields are read from every file, so a column that only some
+    files have keeps its values there and is NULL elsewhere. Where a file's own
+    schema gives a declared field another type, the field is read as that type
+    and then converted.
     """
     struct = _as_struct(spark, schema)
     if isinstance(source, str) or (isinstance(source, (list, tuple)) and source and isinstance(source[0], str)):
         paths = [source] if isinstance(source, str) else list(source)
         if fmt in _SELF_DESCRIBING:
-            return conform(spark.read.options(**options).format(fmt).load(paths), struct)
+            stored = {f.name: f.dataType for f in spark.read.options(**options).format(fmt).load(paths).schema}
+            as_stored = StructType([StructField(f.name, stored.get(f.name, f.dataType)) for f in struct])
+            return conform(spark.read.schema(as_stored).options(**options).format(fmt).load(paths), struct)
         reader = spark.read.schema(struct).options(mode="PERMISSIVE", **options).format(fmt)
         return reader.load(paths)
     return spark.createDataFrame([_coerce_record(r, struct) for r in source], struct)
@@ -85,48 +95,42 @@ def _coerce_record(record, struct: StructType) -> tuple:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a source that arrives in fewer splits than the cluster has task slots.
-
-    A feed stored as one large row group or a handful of small files scans
-    as a few tasks, and everything up to the first shuffle (parsing,
-    normalizing, filtering) would run on those few cores. Such a source is
-    redistributed round-robin over all slots; a source already split at
-    least that wide, as any large table is, is returned unchanged. Filters
-    and column pruning still reach the scan below the redistribution.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    # Round-robin: even whatever the keys, so repeated keys or exact copies
-    # cannot skew it, and filters still push through it into the scan.
-    return df.repartition(slots)
-
-
 def read_table_file(
-    spark: SparkSession,
-    tables_dir: str,
-    name: str,
-    schema: StructType | str | None = None,
-    spread_thin: bool = True,
+    spark: SparkSession, tables_dir: str, name: str, schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``, conformed to ``schema`` when given.
+    """Read ``<tables_dir>/<name>.parquet``, conformed to ``schema`` when given."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    return spark.read.parquet(path) if schema is None else ingest_typed(spark, path, schema)
+
 
-    With ``spread_thin`` a source stored in fewer splits than there are task
-    slots is spread over all of them (see :func:`spread`); pass False for
-    tables that stay small whatever the data volume.
+def scan_table(spark: SparkSession, namespace: Namespace, name: str) -> DataFrame:
+    """Read a stored table by namespace and name; parts are trimmed and quoted.
+
+    If a replacement of the table was cut off between its two renames, the
+    rows from before it are read.
     """
-    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path) if schema is None else ingest_typed(spark, path, schema)
-    return spread(df) if spread_thin else df
+    target = quote_name(namespace, name)
+    if not table_exists(spark, namespace, name):
+        target = _set_aside(spark, namespace, name) or target
+    return spark.table(target)
+
 
+def _set_aside(spark: SparkSession, namespace: Namespace, name: str) -> str | None:
+    """The table that an unfinished replacement of ``name`` renamed aside, if there is one."""
+    if not _namespace_exists(spark, namespace):
+        return None
+    prefix = f"{name.strip()}__prev_".lower()
+    tables = spark.sql(f"SHOW TABLES IN {quote_name(namespace)}").where(F.lower("tableName").startswith(prefix))
+    found = sorted(r.tableName for r in tables.collect())
+    return quote_name(namespace, found[-1]) if found else None
 
-def scan_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
-    """Read a stored table by namespace and name; parts are trimmed and quoted."""
-    return spark.table(quote_name(namespace, name))
 
+def _namespace_exists(spark: SparkSession, namespace: Namespace) -> bool:
+    parts = name_parts(namespace)
+    return spark.catalog.databaseExists(parts[0] if len(parts) == 1 else quote_name(parts))
 
-def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+
+def ensure_namespace(spark: SparkSession, namespace: Namespace, location: str | None = None) -> None:
     """Create the namespace when it does not exist.
 
     A new namespace gets its own directory under the session's warehouse,
@@ -135,17 +139,17 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     that has since been discarded, such as a previous session's in-memory
     catalog. An existing namespace keeps its location.
     """
-    if spark.catalog.databaseExists(namespace.strip()):
+    if _namespace_exists(spark, namespace):
         return
     if location is None:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        location = f"{warehouse}/{namespace.strip()}-{uuid.uuid4().hex[:12]}.db"
+        location = f"{warehouse}/{name_parts(namespace)[-1]}-{uuid.uuid4().hex[:12]}.db"
     text = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_part(namespace)} LOCATION '{text}'")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)} LOCATION '{text}'")
 
 
-def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
-    return spark.catalog.tableExists(f"{quote_part(namespace)}.{quote_part(name)}")
+def table_exists(spark: SparkSession, namespace: Namespace, name: str) -> bool:
+    return spark.catalog.tableExists(quote_name(namespace, name))
 
 
 @dataclass(frozen=True)
@@ -157,7 +161,7 @@ class WriteResult:
 
     @property
     def name(self) -> str:
-        return self.table.split(".", 1)[1]
+        return self.table.rsplit(".", 1)[1]
 
 
 def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -188,7 +192,7 @@ def _drop_quietly(spark: SparkSession, ident: str) -> None:
 
 def overwrite_table(
     df: DataFrame,
-    namespace: str,
+    namespace: Namespace,
     name: str,
     *,
     fmt: str = "parquet",
@@ -222,13 +226,13 @@ def overwrite_table(
     if comment is not None:
         set_description(spark, namespace, name, comment)
     log.info("wrote %d rows to %s", rows, target)
-    return WriteResult(f"{namespace.strip()}.{name.strip()}", rows)
+    return WriteResult(plain_name(namespace, name), rows)
 
 
 def _overwrite_once(
     spark: SparkSession,
     df: DataFrame,
-    namespace: str,
+    namespace: Namespace,
     name: str,
     target: str,
     fmt: str,
@@ -238,8 +242,13 @@ def _overwrite_once(
     observation = Observation(f"rows_{token}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if not table_exists(spark, namespace, name):
-        _write(observed, target, fmt, partition_by)
-        return _rows_written(observation, spark, target)
+        unfinished = _set_aside(spark, namespace, name)
+        if unfinished is None:
+            _write(observed, target, fmt, partition_by)
+            return _rows_written(observation, spark, target)
+        spark.sql(f"ALTER TABLE {unfinished} RENAME TO {target}")
+        if _partition_columns(spark, target):
+            _resync_partitions(spark, target)
     stage_name = f"{name.strip()}__stage_{token}"
     aside_name = f"{name.strip()}__prev_{token}"
     stage = quote_name(namespace, stage_name)
@@ -294,7 +303,7 @@ def _resync_partitions(spark: SparkSession, ident: str) -> None:
     spark.sql(f"MSCK REPAIR TABLE {ident} SYNC PARTITIONS")
 
 
-def overwrite_partitions(df: DataFrame, namespace: str, name: str) -> WriteResult:
+def overwrite_partitions(df: DataFrame, namespace: Namespace, name: str) -> WriteResult:
     """Replace only the partitions of a partitioned table that ``df`` holds rows for.
 
     Uses dynamic partition overwrite: partitions without rows in ``df`` stay
@@ -314,39 +323,37 @@ def overwrite_partitions(df: DataFrame, namespace: str, name: str) -> WriteResul
         observed.write.insertInto(target, overwrite=True)
     finally:
         spark.conf.set(key, previous)
-    try:
-        rows = int(observation.get["rows"])
-    except Exception:
-        rows = 0
-    return WriteResult(f"{namespace.strip()}.{name.strip()}", rows)
+    # An empty write runs no task and so reports nothing.
+    rows = int(observation.get.get("rows", 0))
+    return WriteResult(plain_name(namespace, name), rows)
 
 
-def set_description(spark: SparkSession, namespace: str, name: str, description: str) -> None:
+def set_description(spark: SparkSession, namespace: Namespace, name: str, description: str) -> None:
     """Attach a description to a stored table."""
     text = description.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"COMMENT ON TABLE {quote_name(namespace, name)} IS '{text}'")
 
 
-def table_description(spark: SparkSession, namespace: str, name: str) -> str | None:
+def table_description(spark: SparkSession, namespace: Namespace, name: str) -> str | None:
     """The stored description of a table, or None."""
-    return spark.catalog.getTable(f"{namespace.strip()}.{name.strip()}").description
+    return spark.catalog.getTable(quote_name(namespace, name)).description
 
 
-def materialize_dataset(df: DataFrame, namespace: str, name: str, comment: str, **kwargs) -> WriteResult:
+def materialize_dataset(df: DataFrame, namespace: Namespace, name: str, comment: str, **kwargs) -> WriteResult:
     """Publish a derived dataset as a named, described table for later steps."""
     if not comment or not comment.strip():
         raise ValueError("a published dataset needs a non-empty description")
     return overwrite_table(df, namespace, name, comment=comment, **kwargs)
 
 
-def publish_described(df: DataFrame, namespace: str, name: str, description: str) -> DataFrame:
+def publish_described(df: DataFrame, namespace: Namespace, name: str, description: str) -> DataFrame:
     """Store ``df`` as a described table; one row with its name, description and row count."""
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     materialize_dataset(df, namespace, name, description)
     text = table_description(spark, namespace, name)
     return scan_table(spark, namespace, name).agg(
-        F.lit(f"{namespace.strip()}.{name.strip()}").alias("table_name"),
+        F.lit(plain_name(namespace, name)).alias("table_name"),
         F.lit(text).cast("string").alias("description"),
         F.count(F.lit(1)).alias("row_count"),
     )
@@ -360,7 +367,7 @@ def audit_rows(spark: SparkSession, entries: Sequence[tuple[str, str, str, int]]
     return spark.createDataFrame([tuple(e) for e in entries], AUDIT_SCHEMA)
 
 
-def audit_write(df: DataFrame, source: str, namespace: str, name: str, run_id: str, **kwargs) -> DataFrame:
+def audit_write(df: DataFrame, source: str, namespace: Namespace, name: str, run_id: str, **kwargs) -> DataFrame:
     """Replace a table with ``df`` and return its audit row.
 
     The row count is observed on the write itself, so the plan runs once.

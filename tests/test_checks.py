@@ -15,9 +15,9 @@ from refinery.plans.stored_sales import DAILY_SALES_SCHEMA, daily_sales_rules, g
 
 AT = dt.datetime(2025, 7, 1, 6, tzinfo=dt.timezone.utc)
 GOLD3 = [
-    (dt.date(2026, 1, 15), "HU", 1, 100.0, 100.0, AT),
-    (dt.date(2026, 1, 15), "DE", 1, 50.0, 50.0, AT),
-    (dt.date(2026, 1, 16), "HU", 1, 25.0, 25.0, AT),
+    (dt.date(2025, 3, 3), "FR", 1, 90.5, 90.5, AT),
+    (dt.date(2025, 3, 3), "IT", 1, 60.25, 60.25, AT),
+    (dt.date(2025, 3, 4), "FR", 1, 24.25, 24.25, AT),
 ]
 
 
@@ -92,3 +92,10 @@ def test_report_cut_keeps_the_earliest_days_on_ties(spark):
     assert (report[0].country, report[1].country) == (None, "\tAT")
     assert report[-1].order_date == dt.date(2026, 1, 1) + dt.timedelta(days=97)
     assert all(r.revenue is not None for r in report)
+
+
+def test_every_check_is_logged_once(spark, caplog):
+    gold = spark.createDataFrame([(1, 5.0)], "order_count bigint, revenue double")
+    with caplog.at_level("INFO", logger="refinery.operators.checks"):
+        rows = quality_gate(gold, gold_checks(), raise_on_failure=False).collect()
+    assert len(caplog.records) == len(rows) and [r.levelname == "INFO" for r in caplog.records] == [r.passed for r in rows]

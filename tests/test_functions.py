@@ -122,3 +122,16 @@ def test_mean_has_no_double_rounding(spark):
 def test_mean_of_no_rows_is_null(spark):
     df = spark.createDataFrame([(None,)], "a double")
     assert df.agg(rounded_average("a")).first()[0] is None
+
+
+def test_times_with_a_final_line_break_are_rejected(spark):
+    texts = ["2020-01-01\n", "2020-01-01\r", "2020-01-01T10:00:00\n", "2020-01-01T10:00:00Z\r\n", "2020-01-01\u2028"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert df.where(parse_instant("s").isNotNull()).count() == 0
+
+
+def test_huge_amounts_neither_fail_nor_vanish(spark):
+    for huge in (1e16, 1e31, 1e33, 1e300):
+        df = spark.createDataFrame([(1, 10.25), (1, huge), (1, None), (2, 0.1), (2, 0.2)], "g int, amount double")
+        found = {r.g: (r.total, r.mean) for r in df.groupBy("g").agg(rounded_total("amount").alias("total"), rounded_average("amount").alias("mean")).collect()}
+        assert found == {1: (huge + 10.25, (huge + 10.25) / 2), 2: (0.3, 0.15)}

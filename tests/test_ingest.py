@@ -56,3 +56,12 @@ def test_records_as_dicts_with_whole_number_amounts(spark):
     rows = {r.order_id: r for r in ingest_typed(spark, records, RAW_ORDER_SCHEMA).collect()}
     assert rows["O-1"].amount == 100.0 and rows["O-1"].landed_at is None
     assert rows["O-2"].amount == 25.5 and rows["O-2"].country is None
+
+
+def test_a_column_that_only_some_files_have_keeps_its_values(spark, tmp_path):
+    path = str(tmp_path / "orders.parquet")
+    spark.createDataFrame([("O-1",)], "order_id string").coalesce(1).write.parquet(path)
+    spark.createDataFrame([("O-2", "PENDING")], "order_id string, status string").coalesce(1).write.mode("append").parquet(path)
+    found = ingest_typed(spark, path, RAW_ORDER_SCHEMA)
+    assert sorted((r.order_id, r.status) for r in found.collect()) == [("O-1", None), ("O-2", "PENDING")]
+    assert "RoundRobin" not in found._jdf.queryExecution().toString()

@@ -79,3 +79,28 @@ def test_replacing_a_partitioned_table_keeps_its_files(spark):
     overwrite_table(df.filter("b < 2"), "t_part2", "target", partition_by=["b"])
     assert scan_table(spark, "t_part2", "target").count() == 50
     assert scan_table(spark, "t_part2", "target").filter("b = 1").count() == 25
+
+
+def test_names_of_three_parts(spark):
+    assert quote_name(("spark_catalog", " sales "), "gold") == "`spark_catalog`.`sales`.`gold`"
+    written = overwrite_table(spark.range(4), ("spark_catalog", "t_three"), "target", comment="Four numbers")
+    assert (written.table, written.name, written.rows_written) == ("spark_catalog.t_three.target", "target", 4)
+    assert scan_table(spark, ("spark_catalog", "t_three"), "target").count() == scan_table(spark, "t_three", "target").count() == 4
+    assert table_description(spark, ("spark_catalog", "t_three"), "target") == "Four numbers"
+
+
+def test_a_replacement_cut_off_between_its_renames(spark):
+    overwrite_table(spark.range(3), "t_cut", "target")
+    # As after a death between the two renames: only the table set aside is left.
+    spark.sql("ALTER TABLE t_cut.target RENAME TO t_cut.target__prev_0a1b")
+    assert scan_table(spark, "t_cut", "target").count() == 3
+    overwrite_table(spark.range(5), "t_cut", "target")
+    assert scan_table(spark, "t_cut", "target").count() == 5
+    assert [t.name for t in spark.catalog.listTables("t_cut")] == ["target"]
+
+
+def test_an_empty_partition_write_reports_no_rows(spark):
+    base = spark.createDataFrame([("a", "x")], "v string, d string")
+    overwrite_table(base, "t_none", "target", partition_by=["d"])
+    assert overwrite_partitions(base.limit(0), "t_none", "target").rows_written == 0
+    assert overwrite_partitions(base, "t_none", "target").rows_written == 1

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
-from refinery.functions.times import INSTANT_PATTERN, parse_instant
+from refinery.functions.times import parse_instant
 
 UTC = dt.timezone.utc
 _GRAMMAR = re.compile(
@@ -44,7 +44,7 @@ def reference(text: str | None) -> int | None:
     if text is None:
         return None
     m = _GRAMMAR.fullmatch(text)
-    if not m or not re.fullmatch(INSTANT_PATTERN, text):
+    if not m:
         return None
     y, mo, d, h, mi, s, frac, zone, sign, zh, zm = m.groups()
     try:
@@ -84,7 +84,7 @@ def grammar_like(draw):
     return text + draw(zones)
 
 
-noise = st.one_of(grammar_like(), st.text(max_size=30), st.none(), grammar_like().map(lambda t: t + " "))
+noise = st.one_of(grammar_like(), st.text(max_size=30), st.none(), grammar_like().map(lambda t: t + " "), grammar_like().map(lambda t: t + "\n"))
 
 
 @settings(max_examples=25, deadline=None)
