@@ -1,57 +1,30 @@
-"""Incremental maintenance of silver and gold.
+"""Bringing stored silver and gold up to date with a new batch.
 
-Silver is stored partitioned by a hash bucket of the order id. Merging new
-records touches only the buckets their ids fall in: the stored rows of those
-buckets are read (partition pruning), merged with the new candidates under
-the silver rule (latest time wins, full tie-break), and only those buckets
-are rewritten. Applying the same records twice changes nothing.
-
-Gold is stored partitioned by order date as exact, additive state: distinct
-order count, exact decimal revenue and row count per day and country. A
-merge yields the silver rows it replaced and the rows it added; their
-difference, aggregated per day and country, is added to the stored state of
-the touched days only, and the published columns (rounded revenue and mean)
-are derived from that state. Each day's state records the last change set
-applied to it, so a replayed change set is not applied twice.
+Silver is replaced by stored silver and the batch under the silver rule, one
+pass for both. Gold is stored by day: only the days whose silver rows changed
+are computed again, and only their partitions are written.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.functions.money import EXACT_AMOUNT, exact, rounded_mean
 from refinery.functions.times import utc_date
 from refinery.operators.dedup import dedup_by_key, latest_first
 from refinery.plans.layers import load_raw_orders
 from refinery.plans.orders import (
-    DEFAULT_AT,
-    DEFAULT_RUN_ID,
     GOLD_COLUMNS,
     SILVER_COLUMNS,
     SILVER_TIE_BREAKERS,
     bronze_orders,
+    gold_daily_sales,
     silver_orders,
     valid_orders,
 )
-from refinery.sources.tables import ensure_namespace, overwrite_partitions, overwrite_table, scan_table, table_exists
-
-# Hash buckets of the order id in stored silver. More buckets make a small
-# merge rewrite less; each bucket should still hold files of a useful size.
-DEFAULT_BUCKETS = 64
-
-BUCKET = "id_bucket"
-_ORIGIN = "__refinery_from_batch"
-_RANK = "__refinery_rank"
-GOLD_STATE_COLUMNS = ["country", "order_count", "revenue_exact", "row_count", "change_set", "order_date"]
-
-
-def id_bucket(col: str, buckets: int) -> Column:
-    """Stable hash bucket of a key column; NULL keys share one bucket."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+from refinery.sources.tables import Namespace, overwrite_partitions, overwrite_table, scan_table
 
 
 def silver_order() -> list[Column]:
@@ -59,209 +32,47 @@ def silver_order() -> list[Column]:
     return latest_first("order_timestamp", [*SILVER_TIE_BREAKERS, "ingestion_run_id", "ingested_at"])
 
 
-@dataclass
-class MergeResult:
-    """A planned silver merge: the rows to store and what they change.
-
-    ``merged`` holds the new contents of the touched buckets; ``replaced``
-    and ``added`` are the stored rows that disappear and the rows that
-    appear. All three read one checkpoint, so they stay valid after silver
-    is rewritten.
-    """
-
-    merged: DataFrame | None
-    replaced: DataFrame
-    added: DataFrame
-    buckets: list[int]
-
-
-def store_silver(silver: DataFrame, namespace: str, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store silver rows partitioned by id bucket, replacing the table."""
-    bucketed = silver.select(*SILVER_COLUMNS).withColumn(BUCKET, id_bucket("order_id", buckets))
-    overwrite_table(bucketed, namespace, table, partition_by=[BUCKET], retries=1)
-
-
-def plan_silver_merge(
-    candidates: DataFrame, namespace: str, table: str, buckets: int = DEFAULT_BUCKETS
-) -> MergeResult:
-    """Work out a merge of silver-shaped candidates into stored silver, writing nothing.
-
-    Only the buckets holding candidate ids are read. Stored rows and the
-    best candidate per id are ranked together in one window: rank 1 is the
-    new silver row, a stored row ranked lower is replaced, and a candidate
-    ranked first is added. On a full tie the stored row wins, so merging the
-    same rows again changes nothing. The list of touched buckets (at most
-    ``buckets`` integers) is the only data brought to the driver.
-    """
-    spark = candidates.sparkSession
-    # Reduce the candidates to one per id first (with a partial per-key limit
-    # before the shuffle), so every id reaches the ranking below with at most
-    # two rows, however many copies or NULL ids a batch holds.
-    fresh = (
-        dedup_by_key(candidates.select(*SILVER_COLUMNS), ["order_id"], silver_order())
-        .withColumn(BUCKET, id_bucket("order_id", buckets))
-        .withColumn(_ORIGIN, F.lit(1))
-        .checkpoint()
-    )
-    touched = sorted(r[0] for r in fresh.select(BUCKET).distinct().collect())
-    if table_exists(spark, namespace, table):
-        current = scan_table(spark, namespace, table).filter(F.col(BUCKET).isin(touched))
-        both = current.select(*SILVER_COLUMNS, BUCKET).withColumn(_ORIGIN, F.lit(0)).unionByName(fresh)
-    else:
-        both = fresh
-    window = Window.partitionBy("order_id").orderBy(*silver_order(), F.col(_ORIGIN).asc())
-    ranked = both.withColumn(_RANK, F.row_number().over(window)).checkpoint()
-    first = F.col(_RANK) == 1
-    merged = ranked.filter(first).drop(_RANK, _ORIGIN)
-    replaced = ranked.filter((F.col(_ORIGIN) == 0) & ~first).select(*SILVER_COLUMNS)
-    added = ranked.filter((F.col(_ORIGIN) == 1) & first).select(*SILVER_COLUMNS)
-    return MergeResult(merged, replaced, added, touched)
-
-
-def commit_silver_merge(plan: MergeResult, namespace: str, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store a planned merge: rewrite only the touched buckets (create the table if new)."""
-    if plan.merged is None or not plan.buckets:
-        return
-    spark = plan.merged.sparkSession
-    if not table_exists(spark, namespace, table):
-        store_silver(plan.merged.drop(BUCKET), namespace, table, buckets)
-    else:
-        overwrite_partitions(plan.merged.select(*SILVER_COLUMNS, BUCKET), namespace, table)
-
+def latest_orders(candidates: DataFrame) -> DataFrame:
+    """One row per order id among silver-shaped rows, whatever batches they came in."""
+    return dedup_by_key(candidates.select(*SILVER_COLUMNS), ["order_id"], silver_order())
 
-def merge_into_silver(
-    candidates: DataFrame, namespace: str, table: str, buckets: int = DEFAULT_BUCKETS
-) -> MergeResult:
-    """Merge silver-shaped candidate rows into stored, bucketed silver by order id.
 
-    Only touched buckets are read and rewritten; merging the same rows
-    again changes nothing.
-    """
-    plan = plan_silver_merge(candidates, namespace, table, buckets)
-    commit_silver_merge(plan, namespace, table, buckets)
-    return plan
-
-
-def gold_state(silver: DataFrame, change_set: int = 0) -> DataFrame:
-    """Exact additive gold state per day and country from silver rows."""
-    return (
-        silver.groupBy(utc_date("order_timestamp").alias("order_date"), "country")
-        .agg(
-            F.count("order_id").alias("order_count"),
-            F.sum(exact("amount")).alias("revenue_exact"),
-            F.count(F.lit(1)).alias("row_count"),
-        )
-        .withColumn("change_set", F.lit(change_set).cast("long"))
-        .select(*GOLD_STATE_COLUMNS)
-    )
-
-
-GOLD_STATE_SCHEMA = (
-    "country STRING, order_count BIGINT, revenue_exact DECIMAL(38,6), row_count BIGINT, "
-    "change_set BIGINT, order_date DATE"
-)
-
-
-def ensure_gold_state(spark: SparkSession, namespace: str, table: str, by_date: bool = True) -> None:
-    """Create an empty gold state table when none exists."""
-    ensure_namespace(spark, namespace)
-    if not table_exists(spark, namespace, table):
-        store_gold_state(spark.createDataFrame([], GOLD_STATE_SCHEMA), namespace, table, by_date)
+def upsert_silver(batch: DataFrame, namespace: Namespace, table: str) -> None:
+    """Merge silver-shaped rows into stored silver by order id; the same rows again change nothing."""
+    stored = scan_table(batch.sparkSession, namespace, table)
+    merged = latest_orders(stored.select(*SILVER_COLUMNS).unionByName(batch.select(*SILVER_COLUMNS)))
+    overwrite_table(merged, namespace, table, retries=1)
 
 
-def store_gold_state(state: DataFrame, namespace: str, table: str, by_date: bool = True) -> None:
-    """Store gold state, partitioned by order date when ``by_date``, replacing the table."""
-    partition_by = ["order_date"] if by_date else None
-    overwrite_table(state.select(*GOLD_STATE_COLUMNS), namespace, table, partition_by=partition_by, retries=1)
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The UTC days on which two versions of silver differ, as ``order_date``."""
+    sides = before.select(*SILVER_COLUMNS, F.lit(-1).alias("side")).unionByName(after.select(*SILVER_COLUMNS, F.lit(1).alias("side")))
+    differing = sides.groupBy(*SILVER_COLUMNS).agg(F.sum("side").alias("side")).where("side <> 0")
+    return differing.select(utc_date("order_timestamp").alias("order_date")).distinct()
 
 
-def gold_delta(replaced: DataFrame, added: DataFrame) -> DataFrame:
-    """Signed change of the gold state per day and country."""
-    signed = replaced.withColumn("_sign", F.lit(-1)).unionByName(added.withColumn("_sign", F.lit(1)))
-    sign = F.col("_sign")
-    return signed.groupBy(utc_date("order_timestamp").alias("order_date"), "country").agg(
-        F.sum(F.when(F.col("order_id").isNotNull(), sign).otherwise(0)).cast("long").alias("d_orders"),
-        F.sum(exact("amount") * sign).cast(EXACT_AMOUNT).alias("d_revenue"),
-        F.sum(sign).cast("long").alias("d_rows"),
-    )
+def store_gold(gold: DataFrame, namespace: Namespace, table: str) -> None:
+    """Store daily sales with one partition per day, replacing the table."""
+    overwrite_table(gold.select(*GOLD_COLUMNS), namespace, table, partition_by=["order_date"], retries=1)
 
 
-def apply_gold_delta(delta: DataFrame, namespace: str, table: str, change_set: int, by_date: bool = True) -> list:
-    """Add a delta to the stored gold state of the touched days only.
+def refresh_gold_days(silver: DataFrame, days: DataFrame, namespace: Namespace, table: str) -> None:
+    """Compute the given days (``order_date``) from silver again and replace only their partitions.
 
-    Days whose stored state already carries ``change_set`` (or a later one)
-    are skipped, so a replayed change set is applied once. Groups left with
-    no rows disappear. With ``by_date`` the state is partitioned by day and
-    only the touched days' partitions are rewritten; without it the state,
-    one row per day and country and so small whatever the order volume, is
-    replaced whole. Returns the touched dates (one per calendar day).
+    A day without orders left gets a row without revenue, which ``read_gold``
+    leaves out: a partition can only be replaced by rows.
     """
-    spark = delta.sparkSession
-    ensure_gold_state(spark, namespace, table, by_date)
-    delta = delta.checkpoint()
-    dates = sorted(r[0] for r in delta.select("order_date").distinct().collect())
-    if not dates:
-        return []
-    stored_all = scan_table(spark, namespace, table)
-    stored = stored_all.filter(F.col("order_date").isin(dates))
-    done = stored.groupBy("order_date").agg(F.max("change_set").alias("_last"))
-    pending = delta.join(done, "order_date", "left").filter(
-        F.col("_last").isNull() | (F.col("_last") < change_set)
-    ).drop("_last")
-    pending_dates = pending.select("order_date").distinct()
-    base = stored.join(pending_dates, "order_date", "left_semi")
-    b = base.alias("b")
-    p = pending.alias("p")
-    combined = b.join(
-        p, (F.col("b.order_date") == F.col("p.order_date")) & F.col("b.country").eqNullSafe(F.col("p.country")), "full"
-    ).select(
-        F.coalesce(F.col("b.order_date"), F.col("p.order_date")).alias("order_date"),
-        F.coalesce(F.col("b.country"), F.col("p.country")).alias("country"),
-        (F.coalesce(F.col("b.order_count"), F.lit(0)) + F.coalesce(F.col("p.d_orders"), F.lit(0))).alias("order_count"),
-        (
-            F.coalesce(F.col("b.revenue_exact"), F.lit(0).cast(EXACT_AMOUNT))
-            + F.coalesce(F.col("p.d_revenue"), F.lit(0).cast(EXACT_AMOUNT))
-        ).cast(EXACT_AMOUNT).alias("revenue_exact"),
-        (F.coalesce(F.col("b.row_count"), F.lit(0)) + F.coalesce(F.col("p.d_rows"), F.lit(0))).alias("row_count"),
-    )
-    updated = (
-        combined.filter(F.col("row_count") > 0)
-        .withColumn("change_set", F.lit(change_set).cast("long"))
-        .select(*GOLD_STATE_COLUMNS)
-        .checkpoint()
-    )
-    # Days whose groups all vanished still need their partition cleared:
-    # keep one empty marker row per such day so dynamic overwrite replaces it.
-    emptied = (
-        pending_dates.join(updated.select("order_date").distinct(), "order_date", "left_anti")
-        .select(
-            F.lit(None).cast("string").alias("country"),
-            F.lit(0).cast("long").alias("order_count"),
-            F.lit(0).cast(EXACT_AMOUNT).alias("revenue_exact"),
-            F.lit(0).cast("long").alias("row_count"),
-            F.lit(change_set).cast("long").alias("change_set"),
-            "order_date",
-        )
+    touched = silver.join(days, utc_date(silver["order_timestamp"]) == days["order_date"], "left_semi")
+    gold = gold_daily_sales(touched)
+    nothing = days.join(gold, "order_date", "left_anti").select(
+        *(F.col(c) if c == "order_date" else F.lit(None).cast(gold.schema[c].dataType).alias(c) for c in GOLD_COLUMNS)
     )
-    if by_date:
-        overwrite_partitions(updated.unionByName(emptied), namespace, table)
-    else:
-        untouched = stored_all.join(pending_dates, "order_date", "left_anti")
-        overwrite_table(untouched.unionByName(updated), namespace, table, retries=1)
-    return dates
+    overwrite_partitions(gold.unionByName(nothing), namespace, table)
 
 
-def published_gold(state: DataFrame, at: datetime | None = DEFAULT_AT) -> DataFrame:
-    """The gold columns derived from exact state: rounded revenue and mean."""
-    calculated = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
-    return state.filter(F.col("row_count") > 0).select(
-        "order_date",
-        "country",
-        F.col("order_count").cast("long").alias("order_count"),
-        F.round(F.col("revenue_exact"), 2).cast("double").alias("revenue"),
-        rounded_mean(F.col("revenue_exact"), F.col("row_count")).alias("average_order_value"),
-        calculated.alias("calculated_at"),
-    ).select(*GOLD_COLUMNS)
+def read_gold(spark: SparkSession, namespace: Namespace, table: str) -> DataFrame:
+    """Daily sales as stored by day."""
+    return scan_table(spark, namespace, table).where(F.col("revenue").isNotNull()).select(*GOLD_COLUMNS)
 
 
 # Records landed before this instant form the stored history; the rest is the new batch.
@@ -273,48 +84,26 @@ def _split(raw: DataFrame, split: datetime) -> tuple[DataFrame, DataFrame]:
     return raw.filter(F.col("landed_at") < at), raw.filter(F.col("landed_at") >= at)
 
 
-def _valid_silver_rows(raw: DataFrame, run_id: str, at: datetime) -> DataFrame:
-    return valid_orders(bronze_orders(raw, run_id, at)).select(*SILVER_COLUMNS)
-
-
 def silver_upsert_batch(
-    spark: SparkSession,
-    tables_dir: str,
-    namespace: str = "refinery_upsert",
-    split: datetime = BATCH_SPLIT,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, tables_dir: str, namespace: str = "refinery_upsert", split: datetime = BATCH_SPLIT
 ) -> DataFrame:
-    """Store silver from records landed before ``split``, merge the later batch in, read silver back.
-
-    The batch is applied twice; the second application changes nothing.
-    """
+    """Store silver from records landed before ``split``, merge the later batch in, read silver back."""
     earlier, batch = _split(load_raw_orders(spark, tables_dir), split)
-    ensure_namespace(spark, namespace)
-    store_silver(silver_orders(bronze_orders(earlier)), namespace, "silver_orders", buckets)
-    candidates = _valid_silver_rows(batch, DEFAULT_RUN_ID, DEFAULT_AT)
-    merge_into_silver(candidates, namespace, "silver_orders", buckets)
-    merge_into_silver(candidates, namespace, "silver_orders", buckets)
-    return scan_table(spark, namespace, "silver_orders").select(*SILVER_COLUMNS)
+    overwrite_table(silver_orders(bronze_orders(earlier)), namespace, "silver_orders")
+    upsert_silver(valid_orders(bronze_orders(batch)), namespace, "silver_orders")
+    return scan_table(spark, namespace, "silver_orders")
 
 
 def gold_partition_refresh(
-    spark: SparkSession,
-    tables_dir: str,
-    namespace: str = "refinery_gold_refresh",
-    split: datetime = BATCH_SPLIT,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, tables_dir: str, namespace: str = "refinery_gold_refresh", split: datetime = BATCH_SPLIT
 ) -> DataFrame:
-    """Store silver and gold from earlier records, then refresh only the days a later batch touches.
-
-    Gold state is stored partitioned by order date; the batch's merge into
-    silver yields replaced and added rows whose signed totals update the
-    touched days, and no other day's files are rewritten.
-    """
+    """Store silver and gold from earlier records, then refresh only the days that a later batch changes."""
     earlier, batch = _split(load_raw_orders(spark, tables_dir), split)
-    ensure_namespace(spark, namespace)
-    silver = silver_orders(bronze_orders(earlier))
-    store_silver(silver, namespace, "silver_orders", buckets)
-    store_gold_state(gold_state(scan_table(spark, namespace, "silver_orders").drop(BUCKET)), namespace, "gold_state")
-    merge = merge_into_silver(_valid_silver_rows(batch, DEFAULT_RUN_ID, DEFAULT_AT), namespace, "silver_orders", buckets)
-    apply_gold_delta(gold_delta(merge.replaced, merge.added), namespace, "gold_state", change_set=1)
-    return published_gold(scan_table(spark, namespace, "gold_state"))
+    overwrite_table(silver_orders(bronze_orders(earlier)), namespace, "silver_before")
+    before = scan_table(spark, namespace, "silver_before")
+    store_gold(gold_daily_sales(before), namespace, "daily_sales")
+    merged = latest_orders(before.unionByName(valid_orders(bronze_orders(batch)).select(*SILVER_COLUMNS)))
+    overwrite_table(merged, namespace, "silver_orders")
+    after = scan_table(spark, namespace, "silver_orders")
+    refresh_gold_days(after, changed_days(before, after), namespace, "daily_sales")
+    return read_gold(spark, namespace, "daily_sales")

@@ -1,133 +1,31 @@
 """The web country summary kept current as web orders land.
 
-The summary needs distinct order ids per country, so the stream keeps the
-set of (country, order id) pairs it has seen, stored partitioned by a hash
-bucket of the id and by the batch that first saw them. Per micro-batch only
-the touched buckets are read to find pairs not seen before, and only those
-new pairs are written, into the batch's own partitions: existing pairs are
-never rewritten, and a replayed batch overwrites just what it wrote before.
-The new pairs per country and the batch's revenue per country form the
-batch's change, which is recorded durably and then added to a small
-per-country state table. Each country's state remembers the last batch
-applied, so a replayed batch counts once.
+Clean web orders are appended as they arrive, each once. The summary is
+computed from them when it is read, so a micro-batch writes only its own rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from refinery.functions.money import EXACT_AMOUNT, exact
-from refinery.plans.incremental import DEFAULT_BUCKETS, id_bucket
-from refinery.plans.web import WEB_ORDER_SCHEMA, clean_web_orders
-from refinery.sources.tables import ensure_namespace, overwrite_partitions, overwrite_table, scan_table, table_exists
-from refinery.streaming.landing import ChangeLog, landing_stream
+from refinery.plans.web import WEB_ORDER_SCHEMA, clean_web_orders, country_summary
+from refinery.streaming.landing import append_stream, landing_stream
 
-BUCKET = "id_bucket"
-BATCH = "batch_id"
-PAIRS_SCHEMA = f"country STRING, order_id STRING, {BUCKET} INT, {BATCH} BIGINT"
-STATE_SCHEMA = "country STRING, order_count BIGINT, revenue_exact DECIMAL(38,6), change_set BIGINT"
-CHANGE_SCHEMA = "country STRING, d_orders BIGINT, d_revenue DECIMAL(38,6)"
 
-
-def _ensure_tables(spark: SparkSession, namespace: str) -> None:
-    ensure_namespace(spark, namespace)
-    if not table_exists(spark, namespace, "web_seen_orders"):
-        overwrite_table(
-            spark.createDataFrame([], PAIRS_SCHEMA), namespace, "web_seen_orders", partition_by=[BUCKET, BATCH]
-        )
-    if not table_exists(spark, namespace, "web_summary_state"):
-        overwrite_table(spark.createDataFrame([], STATE_SCHEMA), namespace, "web_summary_state")
-
-
-def web_change(clean: DataFrame, seen: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """New (country, id) pairs of a cleaned batch and the per-country change they imply."""
-    pairs = (
-        clean.filter(F.col("order_id").isNotNull())
-        .select("country", "order_id")
-        .distinct()
-        .withColumn(BUCKET, id_bucket("order_id", buckets))
-    )
-    new_pairs = pairs.join(
-        seen, (pairs["order_id"] == seen["order_id"]) & pairs["country"].eqNullSafe(seen["country"]), "left_anti"
-    ).checkpoint()
-    orders = new_pairs.groupBy("country").agg(F.count(F.lit(1)).alias("d_orders"))
-    revenue = clean.groupBy("country").agg(F.sum(exact("amount")).alias("d_revenue"))
-    change = revenue.join(orders, revenue["country"].eqNullSafe(orders["country"]), "left").select(
-        revenue["country"],
-        F.coalesce(orders["d_orders"], F.lit(0)).cast("long").alias("d_orders"),
-        F.coalesce(F.col("d_revenue"), F.lit(0).cast(EXACT_AMOUNT)).cast(EXACT_AMOUNT).alias("d_revenue"),
-    )
-    return new_pairs, change
-
-
-def apply_summary_change(change: DataFrame, namespace: str, change_set: int) -> None:
-    """Add a per-country change to the summary state, once per change set."""
-    spark = change.sparkSession
-    state = scan_table(spark, namespace, "web_summary_state")
-    s, c = state.alias("s"), change.alias("c")
-    fresh = c.join(s, F.col("c.country").eqNullSafe(F.col("s.country")), "left").filter(
-        F.col("s.change_set").isNull() | (F.col("s.change_set") < change_set)
-    ).select("c.*")
-    f = fresh.alias("f")
-    updated = s.join(f, F.col("s.country").eqNullSafe(F.col("f.country")), "full").select(
-        F.coalesce(F.col("s.country"), F.col("f.country")).alias("country"),
-        (F.coalesce(F.col("s.order_count"), F.lit(0)) + F.coalesce(F.col("f.d_orders"), F.lit(0))).alias("order_count"),
-        (
-            F.coalesce(F.col("s.revenue_exact"), F.lit(0).cast(EXACT_AMOUNT))
-            + F.coalesce(F.col("f.d_revenue"), F.lit(0).cast(EXACT_AMOUNT))
-        ).cast(EXACT_AMOUNT).alias("revenue_exact"),
-        F.when(F.col("f.country").isNotNull() | F.col("f.d_orders").isNotNull(), F.lit(change_set))
-        .otherwise(F.col("s.change_set"))
-        .cast("long")
-        .alias("change_set"),
-    )
-    overwrite_table(updated, namespace, "web_summary_state")
-
-
-def start_web_summary_stream(
+def start_web_orders_stream(
     spark: SparkSession,
     landing_dir: str,
-    namespace: str,
+    clean_dir: str,
     checkpoint_dir: str,
-    buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Keep the per-country web summary state current from landed web order files."""
-    _ensure_tables(spark, namespace)
-    log = ChangeLog(spark, f"{checkpoint_dir}/summary_changes")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_web_orders(batch).checkpoint()
-        touched = sorted(
-            r[0] for r in clean.select(id_bucket("order_id", buckets).alias("b")).distinct().collect()
-        )
-        seen = scan_table(spark, namespace, "web_seen_orders").filter(F.col(BUCKET).isin(touched))
-        new_pairs, change = web_change(clean, seen.drop(BATCH), buckets)
-        recorded = log.read(batch_id, CHANGE_SCHEMA)
-        if recorded is None:
-            recorded = log.write(batch_id, change)
-        overwrite_partitions(new_pairs.withColumn(BATCH, F.lit(batch_id).cast("long")), namespace, "web_seen_orders")
-        apply_summary_change(recorded, namespace, change_set=batch_id + 1)
-
+    """Append the clean rows of newly landed web order files to ``clean_dir``."""
     records = landing_stream(spark, landing_dir, WEB_ORDER_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    query = (
-        records.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{checkpoint_dir}/query")
-        .trigger(availableNow=True)
-        .start()
-    )
-    if wait:
-        query.awaitTermination()
-    return query
+    return append_stream(clean_web_orders(records), clean_dir, checkpoint_dir, wait)
 
 
-def published_summary(state: DataFrame) -> DataFrame:
-    """The summary columns from the state: distinct orders and revenue rounded to cents."""
-    return state.select(
-        "country",
-        F.col("order_count").cast("long").alias("order_count"),
-        F.round(F.col("revenue_exact"), 2).cast("double").alias("revenue"),
-    )
+def current_country_summary(spark: SparkSession, clean_dir: str) -> DataFrame:
+    """Distinct orders and revenue per country over everything appended so far."""
+    return country_summary(spark.read.parquet(clean_dir))

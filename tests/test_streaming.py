@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from refinery.plans import incremental as inc
 from refinery.plans.orders import RAW_ORDER_SCHEMA, daily_sales_from_raw, silver_orders, bronze_orders
-from refinery.sources.tables import scan_table
+from refinery.plans.web import WEB_ORDER_SCHEMA
+from refinery.sources.tables import overwrite_table, scan_table
 from refinery.streaming.ingest import ingest_new_files, read_bronze, start_bronze_ingest
-from refinery.streaming.landing import ChangeLog
-from refinery.streaming.orders import start_daily_sales_stream, start_rejects_stream
+from refinery.streaming.orders import current_daily_sales, current_silver, start_orders_stream, start_rejects_stream
+from refinery.streaming.web import current_country_summary, start_web_orders_stream
 
 UTC = dt.timezone.utc
 
@@ -57,59 +58,52 @@ def test_incremental_ingest_takes_every_file_once(spark, tmp_path):
     assert {r[0] for r in got.select("ingestion_run_id").distinct().collect()} <= {"run-1", "run-2", "run-3"}
 
 
-def test_streamed_gold_equals_batch_gold(spark, tmp_path):
-    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
-    namespace = f"t_stream_{uuid.uuid4().hex[:8]}"
+def _files(folder):
+    return {str(f): f.stat().st_mtime_ns for f in folder.glob("*.parquet")}
+
+
+def test_streamed_silver_and_gold_equal_batch(spark, tmp_path):
+    landing, valid, ckpt = str(tmp_path / "landing"), tmp_path / "valid", str(tmp_path / "ckpt")
     all_rows = []
     for day in (1, 2, 3):
         rows = _rows(day, day)
         all_rows += rows
         _land(spark, rows, landing)
-        start_daily_sales_stream(spark, landing, namespace, ckpt, buckets=4)
-    streamed = inc.published_gold(scan_table(spark, namespace, "gold_state"))
-    batch = daily_sales_from_raw(spark.createDataFrame(all_rows, RAW_ORDER_SCHEMA))
-    assert _table_rows(streamed) == _table_rows(batch)
-    silver = scan_table(spark, namespace, "silver_orders").drop("id_bucket")
-    want = silver_orders(bronze_orders(spark.createDataFrame(all_rows, RAW_ORDER_SCHEMA)))
-    assert _table_rows(silver) == _table_rows(want)
-
-
-def test_gold_change_applies_once(spark):
-    namespace = f"t_delta_{uuid.uuid4().hex[:8]}"
-    rows = _rows(1, 0) + _rows(2, 0)
-    silver = silver_orders(bronze_orders(spark.createDataFrame(rows, RAW_ORDER_SCHEMA)))
-    inc.merge_into_silver(silver, namespace, "silver_orders", buckets=4)
-    inc.store_gold_state(inc.gold_state(scan_table(spark, namespace, "silver_orders").drop("id_bucket")), namespace, "g")
-    later = silver_orders(bronze_orders(spark.createDataFrame(_rows(3, 5), RAW_ORDER_SCHEMA)))
-    merge = inc.merge_into_silver(later, namespace, "silver_orders", buckets=4)
-    change = inc.gold_delta(merge.replaced, merge.added)
-    inc.apply_gold_delta(change, namespace, "g", change_set=1)
-    once = _table_rows(inc.published_gold(scan_table(spark, namespace, "g")))
-    inc.apply_gold_delta(change, namespace, "g", change_set=1)
-    assert _table_rows(inc.published_gold(scan_table(spark, namespace, "g"))) == once
-    want = daily_sales_from_raw(spark.createDataFrame(rows + _rows(3, 5), RAW_ORDER_SCHEMA))
-    assert once == _table_rows(want)
-
-
-def test_silver_merge_is_idempotent(spark):
-    namespace = f"t_merge_{uuid.uuid4().hex[:8]}"
-    first = silver_orders(bronze_orders(spark.createDataFrame(_rows(1, 0), RAW_ORDER_SCHEMA)))
-    inc.merge_into_silver(first, namespace, "s", buckets=4)
-    second = silver_orders(bronze_orders(spark.createDataFrame(_rows(2, 0), RAW_ORDER_SCHEMA)))
-    inc.merge_into_silver(second, namespace, "s", buckets=4)
-    before = _table_rows(scan_table(spark, namespace, "s"))
-    again = inc.merge_into_silver(second, namespace, "s", buckets=4)
-    assert again.replaced.count() == 0 and again.added.count() == 0
-    assert _table_rows(scan_table(spark, namespace, "s")) == before
-
-
-def test_change_log_only_returns_committed_records(spark, tmp_path):
-    log = ChangeLog(spark, str(tmp_path / "log"))
-    assert log.read(0, "x INT") is None
-    written = log.write(0, spark.createDataFrame([(1,), (2,)], "x INT"))
-    assert sorted(r.x for r in written.collect()) == [1, 2]
-    assert sorted(r.x for r in log.read(0, "x INT").collect()) == [1, 2]
-    assert log.read(1, "x INT") is None
+        before = _files(valid)
+        start_orders_stream(spark, landing, str(valid), ckpt)
+        after = _files(valid)
+        # A micro-batch writes its own four valid rows and leaves all other files alone.
+        assert before.items() <= after.items()
+        assert spark.read.parquet(*(after.keys() - before.keys())).count() == 4
+    raw = spark.createDataFrame(all_rows, RAW_ORDER_SCHEMA)
+    assert _table_rows(current_silver(spark, str(valid))) == _table_rows(silver_orders(bronze_orders(raw)))
+    assert _table_rows(current_daily_sales(spark, str(valid))) == _table_rows(daily_sales_from_raw(raw))
+
+
+def _silver(spark, rows):
+    return silver_orders(bronze_orders(spark.createDataFrame(rows, RAW_ORDER_SCHEMA)))
+
+
+def test_silver_upsert_is_repeatable(spark):
+    namespace = f"t_upsert_{uuid.uuid4().hex[:8]}"
+    overwrite_table(_silver(spark, _rows(1, 0)), namespace, "s")
+    want = _table_rows(_silver(spark, _rows(1, 0) + _rows(2, 0)))
+    for _ in range(2):
+        inc.upsert_silver(_silver(spark, _rows(2, 0)), namespace, "s")
+        assert _table_rows(scan_table(spark, namespace, "s")) == want
+
+
+def test_gold_refresh_touches_only_changed_days(spark):
+    namespace = f"t_days_{uuid.uuid4().hex[:8]}"
+    moved = lambda day: [("O-M", f"2024-01-0{day}T08:00:00Z", "C-1", "FR", 4.0, "COMPLETED", None, "f")]
+    before, after = _silver(spark, _rows(1, 0) + moved(5)), _silver(spark, _rows(1, 0) + moved(6))
+    inc.store_gold(inc.gold_daily_sales(before, dt.datetime(2020, 1, 1, tzinfo=UTC)), namespace, "g")
+    days = inc.changed_days(before, after)
+    assert sorted(r[0].day for r in days.collect()) == [5, 6]
+    inc.refresh_gold_days(after, days, namespace, "g")
+    found = inc.read_gold(spark, namespace, "g")
+    assert _table_rows(found.drop("calculated_at")) == _table_rows(inc.gold_daily_sales(after).drop("calculated_at"))
+    assert {r.order_date.day for r in found.where("year(calculated_at) > 2020").collect()} == {6}
 
 
 def test_rejects_stream_appends_each_reject_once(spark, tmp_path):
@@ -145,18 +139,10 @@ def test_watermark_closes_days_and_drops_late_records(spark, tmp_path):
     assert got == {1: (1, 10.0), 2: (1, 20.0), 10: (1, 5.0), 20: (1, 7.0)}
 
 
-def test_web_summary_change_applies_once(spark):
-    from refinery.streaming import web as web_stream
-
-    namespace = f"t_websum_{uuid.uuid4().hex[:8]}"
-    web_stream._ensure_tables(spark, namespace)
-    change = spark.createDataFrame(
-        [("HU", 2, "10.50"), (None, 1, "1.25")], "country string, d_orders long, d_revenue string"
-    ).selectExpr("country", "d_orders", "CAST(d_revenue AS DECIMAL(38,6)) AS d_revenue")
-    web_stream.apply_summary_change(change, namespace, change_set=1)
-    web_stream.apply_summary_change(change, namespace, change_set=1)
-    state = web_stream.published_summary(scan_table(spark, namespace, "web_summary_state"))
-    assert sorted(map(tuple, state.collect()), key=repr) == sorted([("HU", 2, 10.5), (None, 1, 1.25)], key=repr)
-    web_stream.apply_summary_change(change, namespace, change_set=2)
-    state = web_stream.published_summary(scan_table(spark, namespace, "web_summary_state"))
-    assert sorted(map(tuple, state.collect()), key=repr) == sorted([("HU", 4, 21.0), (None, 2, 2.5)], key=repr)
+def test_streamed_web_summary_equals_batch(spark, tmp_path):
+    landing, clean, ckpt = str(tmp_path / "landing"), str(tmp_path / "clean"), str(tmp_path / "ckpt")
+    rows = [("W-1", "2024-01-01", "HU", 2.5), ("W-1", "2024-01-01", "HU", 2.5), (None, "2024-01-01", None, 1.0), ("W-2", "junk", "HU", 1.0)]
+    for part in (rows[:2], rows[1:], []):
+        spark.createDataFrame(part, WEB_ORDER_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        start_web_orders_stream(spark, landing, clean, ckpt)
+    assert _table_rows(current_country_summary(spark, clean)) == [("HU", 1, 7.5), (None, 0, 1.0)]
