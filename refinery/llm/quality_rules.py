@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.columns import unused_name
 from refinery.llm.storage import read_table, stored
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -129,6 +128,20 @@ def usual_ranges(measured: DataFrame, counts: str, lang_col: str = "lang", sourc
     return ranges.select("lang", "source", F.struct(*(limit(n).alias(n) for n in quartiles)).alias("limits"))
 
 
+def passes(counts: Column, limits: Column) -> Column:
+    """Whether a document's counts pass the fixed rules and stay within its group's limits; never NULL."""
+    usual = ~base_failed(counts)
+    for name, ratio in _ratios(counts).items():
+        usual &= ratio <= limits[name]
+    return F.coalesce(usual, F.lit(False))
+
+
+def _with_limits(docs: DataFrame, ranges: DataFrame, lang_col: str, source_col: str) -> DataFrame:
+    """``docs`` beside the range of their group; a group without one has NULL limits."""
+    same = docs[lang_col].eqNullSafe(ranges["lang"]) & docs[source_col].eqNullSafe(ranges["source"])
+    return docs.join(ranges, same, "left")
+
+
 def judged(measured: DataFrame, counts: str, kept: str, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """``measured`` with a boolean column ``kept``; ``counts`` names its column of ``measures``.
 
@@ -136,19 +149,22 @@ def judged(measured: DataFrame, counts: str, kept: str, lang_col: str = "lang",
     document that passes the fixed rules has no range, and keeps none.
     """
     ranges = usual_ranges(measured, counts, lang_col, source_col)
-    same = measured[lang_col].eqNullSafe(ranges["lang"]) & measured[source_col].eqNullSafe(ranges["source"])
-    usual = F.lit(True)
-    for name, ratio in _ratios(measured[counts]).items():
-        usual &= ratio <= ranges["limits"][name]
-    verdict = F.coalesce(~base_failed(measured[counts]) & usual, F.lit(False))
-    return measured.join(ranges, same, "left").select(*(measured[c] for c in measured.columns), verdict.alias(kept))
-
-
-def good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass all rules; texts are measured again rather than moved."""
-    counts, kept = unused_name(docs, "counts"), unused_name(docs, "kept")
-    found = judged(docs.withColumn(counts, measures(F.col(text_col))), counts, kept)
-    return found.where(F.col(kept)).select(*docs.columns)
+    found = _with_limits(measured, ranges, lang_col, source_col)
+    return found.select(*(measured[c] for c in measured.columns), passes(measured[counts], ranges["limits"]).alias(kept))
+
+
+def good_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` that pass all rules.
+
+    Texts are measured twice, for the ranges and for the verdict, rather than
+    moved between tasks. The verdict is one expression, so that no part of it
+    is split off and measures them again.
+    """
+    measured = docs.select(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), measures(F.col(text_col)).alias("counts"))
+    ranges = usual_ranges(stored(measured, "measures"), "counts")
+    found = _with_limits(docs, ranges, lang_col, source_col)
+    kept = _let(measures(docs[text_col]), lambda counts: passes(counts, ranges["limits"]))
+    return found.where(kept).select(*(docs[c] for c in docs.columns))
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
