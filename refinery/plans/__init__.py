@@ -6,6 +6,6 @@
 * ``steps``         jobs that apply one refinement step to the whole feed
 * ``stored_sales``  jobs over a stored daily sales table: checks, ranking, round trips, drift
 * ``profiles``      feed profiles and sales reports
-* ``incremental``   bucketed silver merges and date-partitioned gold refresh
+* ``incremental``   silver upserts and gold refreshed by changed days
 * ``reference_sql`` DuckDB statements of the expected results, used by the tests
 """
