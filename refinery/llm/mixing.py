@@ -31,7 +31,7 @@ MIX_SHARE = 1.5
 MAX_REPEATS = 2
 
 #: Leading key bits that number the slices of a source.
-SLICE_BITS = 12
+SLICE_BITS = 10
 
 
 def sized(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> Column:

@@ -125,7 +125,8 @@ def usual_ranges(measured: DataFrame, counts: str, lang_col: str = "lang", sourc
         *(q.alias(name) for name, q in quartiles.items())
     )
     limit = lambda name: F.col(name)[1] + FENCE * F.greatest(F.col(name)[1] - F.col(name)[0], F.lit(LEAST_SPREAD[name]))
-    return ranges.select("lang", "source", F.struct(*(limit(n).alias(n) for n in quartiles)).alias("limits"))
+    # Stored, its size is known before the join: texts are only moved if there are very many groups.
+    return stored(ranges.select("lang", "source", F.struct(*(limit(n).alias(n) for n in quartiles)).alias("limits")), "ranges")
 
 
 def passes(counts: Column, limits: Column) -> Column:
