@@ -33,7 +33,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
 #: Tokens after which a block ends; a longer document makes a longer block.
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 18
 
 #: Pieces of text whose ids an encoder remembers, some 200 bytes each.
 KNOWN_PIECES = 1_500_000
@@ -57,7 +57,8 @@ class WaveletMatrix:
         for level in range(levels):
             ones = ids & ids.dtype.type(1 << (levels - 1 - level)) != 0
             planes[level] = np.packbits(ones, bitorder="little")
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            # Much faster here than indexing with a mask.
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return cls(planes, len(ids))
 
     @classmethod
@@ -73,10 +74,11 @@ class WaveletMatrix:
         found = np.zeros(self.length, _narrowest(levels))
         for level in reversed(range(levels)):
             ones = np.unpackbits(self.planes[level], count=self.length, bitorder="little").astype(bool)
-            zeros, before = self.length - np.count_nonzero(ones), np.empty_like(found)
-            before[~ones] = found[:zeros]
-            before[ones] = found[zeros:] | found.dtype.type(1 << (levels - 1 - level))
-            found = before
+            zeros, after = np.flatnonzero(~ones), found
+            after[len(zeros) :] |= found.dtype.type(1 << (levels - 1 - level))
+            found = np.empty_like(after)
+            found[zeros] = after[: len(zeros)]
+            found[np.flatnonzero(ones)] = after[len(zeros) :]
         return found
 
     @cached_property
@@ -136,11 +138,16 @@ class WaveletMatrix:
         return at
 
 
-def _byte_letters() -> dict[int, str]:
-    """How byte-level vocabularies spell bytes: visible Latin-1 characters as such, others from U+0100 on."""
+def _spelling() -> dict[str, str]:
+    """How byte-level vocabularies spell characters up to U+00FF.
+
+    A byte that is a visible Latin-1 character stands for itself, the others
+    are numbered from U+0100 on.
+    """
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [b for b in range(256) if b not in visible]
-    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+    hidden = iter(range(256, 512))
+    letters = [chr(b if b in visible else next(hidden)) for b in range(256)]
+    return {chr(c): "".join(letters[b] for b in chr(c).encode()) for c in range(256)}
 
 
 class Encoder(dict):
@@ -171,7 +178,7 @@ class Encoder(dict):
         before = parts.get("pre_tokenizer") or {}
         self.cuts = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not parts.get("normalizer")
         self.cuts = self.cuts and not before.get("add_prefix_space") and not parts.get("post_processor")
-        self.spelling = _byte_letters()
+        self.spelling = _spelling()
         self.marks: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
@@ -189,13 +196,12 @@ class Encoder(dict):
             coded = self[found[1]] + self._part(found[2])
         else:
             # A single word needs none of the splitting that precedes the vocabulary's merges.
-            if piece.isascii():
-                spelt = piece.replace(" ", self.spelling[32])
-            else:
-                spelt = piece.encode().decode("latin-1").translate(self.spelling)
+            spelt = "".join(map(self.spelling.__getitem__, piece))
             ids = [token.id for token in self.model.tokenize(spelt)]
             coded = struct.pack(f"<{len(ids)}I", *ids)
-        self[piece] = coded
+        # Frequent pieces come early; when it is full, rare ones are encoded each time.
+        if len(self) < KNOWN_PIECES:
+            self[piece] = coded
         return coded
 
     def _part(self, part: str) -> bytes:
@@ -215,8 +221,6 @@ class Encoder(dict):
             if not self.cuts:
                 yield self._whole(text)
                 continue
-            if len(self) > KNOWN_PIECES:
-                self.clear()
             try:
                 if "\x00" in text:
                     raise self._OpenEnd
