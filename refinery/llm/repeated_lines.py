@@ -1,17 +1,21 @@
-"""Removing passages that repeat within and across documents, by windows of three lines.
+"""Removing passages that repeat within and across documents, by windows of lines.
 
-Every three consecutive lines are hashed together. Where a window occurs again
-later, its lines are covered; overlapping windows merge, so a long repeated
-passage goes as a whole, while one common line between different neighbours
-stays. The first occurrence always remains.
+Windows are three consecutive lines, or fewer if they have many words. Where a
+window occurs again later, its words are covered; overlapping windows merge, so
+a long repeated passage goes as a whole, while one common line between different
+neighbours stays. The first occurrence always remains.
 
 Long paragraphs often stand on one line of text, so a sentence's end counts as
-a line's end too.
+a line's end too. Longer lines are cut into pieces where the words themselves say
+so, hence at the same places wherever a passage occurs. Every passage of 50 words
+holds a window, even if it starts and ends inside a line; of such a passage up to
+15 words may remain at either end.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import chain, groupby, islice, pairwise
 
 import numpy as np
 import xxhash
@@ -27,8 +31,20 @@ WINDOW_LINES = 3
 #: Windows of fewer words, such as three headings of one word, repeat by chance.
 LEAST_WORDS = 10
 
+#: This many words are a window, however few lines they fill.
+MANY_WORDS = 20
+
+#: Longer lines are cut before the word of smallest hash among any ``CUT_AMONG`` neighbours. A passage of 50 words
+#: loses 15 at most on either side to pieces that it shares in part, which leaves ``MANY_WORDS``.
+LONG_LINE = 16
+CUT_AMONG = 8
+
+_WORD = re.compile(r"\s*\S+\s*")
 _LINE_END = re.compile(r"\n|(?<=[.!?])[ \t]+")
 
+#: Any odd number of 64 bits.
+_FACTOR = 0x9E3779B97F4A7C15
+
 
 def lines(text: str | None) -> list[tuple[int, int]]:
     """``(start, end)`` of every line or sentence with a visible character, line end included."""
@@ -43,37 +59,113 @@ def lines(text: str | None) -> list[tuple[int, int]]:
     return found
 
 
-def window_hashes(text: str | None, spans: list[tuple[int, int]]) -> np.ndarray:
-    """A 64-bit hash for each window of lines, 0 for those too short to count; white space makes no difference."""
+def cuts(lines_of_words: list[list[str]]) -> list[list[int]]:
+    """For each line, the positions of the words at which it is cut."""
+    sizes = np.array([len(words) for words in lines_of_words])
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, chain.from_iterable(lines_of_words)), np.int64, sizes.sum())
+    # The smallest of a hash and its position below it; windows across two lines don't count.
+    order = hashes << 31 | np.arange(len(hashes))
+    least = order[: len(order) - CUT_AMONG + 1]
+    for shift in range(1, CUT_AMONG):
+        least = np.minimum(least, order[shift : shift + len(least)])
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    least = least[line[: len(least)] == line[CUT_AMONG - 1 :]] & (1 << 31) - 1
+    inside = np.zeros(len(order), bool)
+    inside[least] = True
+    starts = np.cumsum(sizes) - sizes
+    inside[starts] = False
+    found = np.flatnonzero(inside)
+    places, ends = (found - starts[line[found]]).tolist(), np.searchsorted(found, starts + sizes).tolist()
+    return [places[a:b] for a, b in pairwise([0, *ends])]
+
+
+def pieces(text: str | None, spans: list[tuple[int, int]]) -> tuple[list[list[str]], list[int]]:
+    """The words of every piece of the lines ``spans``, and for each piece the number of its line."""
     words = [text[a:b].split() for a, b in spans]
-    joined = [" ".join(w) for w in words]
-    hashes = [
-        xxhash.xxh64_intdigest("\n".join(joined[i : i + WINDOW_LINES])) or 1
-        if sum(map(len, words[i : i + WINDOW_LINES])) >= LEAST_WORDS
-        else 0
-        for i in range(len(spans) - WINDOW_LINES + 1)
-    ]
-    return np.array(hashes, np.uint64).view(np.int64)
+    long = [i for i, w in enumerate(words) if len(w) > LONG_LINE]
+    if not long:
+        return words, list(range(len(words)))
+    found, line, done = [], [], 0
+    for i, places in zip(long, cuts([words[i] for i in long])):
+        found += words[done:i]
+        line += range(done, i)
+        found += [words[i][a:b] for a, b in pairwise([0, *places, len(words[i])])]
+        line += [i] * (len(places) + 1)
+        done = i + 1
+    return found + words[done:], [*line, *range(done, len(words))]
+
+
+def windows(parts: list[list[str]], line: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first piece and end of each window of pieces, in order; white space makes no difference.
+
+    From every piece a window reaches as far as it must to be long enough, and
+    from every line's end as far back. So all of a repeated passage is covered
+    that is long enough as a whole. A document of fewer than three lines is a
+    window too.
+    """
+    n = len(parts)
+    before = np.zeros(n + 1, np.int64)  # words before each border
+    np.cumsum(np.fromiter(map(len, parts), np.int64, n), out=before[1:])
+    lines_at = np.flatnonzero(np.diff(np.array([-1, *line, n + 1])))  # borders between lines, both ends included
+    if before[-1] < LEAST_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    starts = np.arange(n)
+    third = np.searchsorted(lines_at, starts) + WINDOW_LINES
+    after = np.where(third < len(lines_at), lines_at[np.minimum(third, len(lines_at) - 1)], n + 1)
+    after = np.maximum(after, np.searchsorted(before, before[:-1] + LEAST_WORDS))
+    after = np.minimum(after, np.searchsorted(before, before[:-1] + MANY_WORDS))
+
+    ends = lines_at[1:]
+    first = np.concatenate([np.full(WINDOW_LINES - 1, -1), lines_at])[: len(ends)]
+    first = np.minimum(first, np.searchsorted(before, before[ends] - LEAST_WORDS, "right") - 1)
+    first = np.maximum(first, np.searchsorted(before, before[ends] - MANY_WORDS, "right") - 1)
+
+    pairs = np.concatenate([(starts * (n + 1) + after)[after <= n], (first * (n + 1) + ends)[first >= 0]])
+    if len(ends) < WINDOW_LINES:
+        pairs = np.append(pairs, n)
+    first, after = np.divmod(np.unique(pairs), n + 1)
+    # Sums of piece hashes times powers of an odd number, shifted back to the window's start.
+    hashes = np.fromiter((xxhash.xxh64_intdigest(" ".join(p)) for p in parts), np.uint64, n)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(hashes * _powers(_FACTOR, n), out=sums[1:])
+    return ((sums[after] - sums[first]) * _powers(pow(_FACTOR, -1, 1 << 64), n)[first]).view(np.int64), first, after
+
+
+def _powers(factor: int, n: int) -> np.ndarray:
+    """``factor`` to the power of 0 to ``n`` - 1, modulo 2^64."""
+    found = np.full(n, factor, np.uint64)
+    found[:1] = 1
+    return np.cumprod(found)
 
 
 def without_repeats(text: str | None, seen_before: list[int] | None) -> tuple[str | None, int, int]:
-    """The text without lines covered by repeated windows, its number of lines, and how many went.
+    """The text without words covered by repeated windows, its number of lines, and how many of them lost words.
 
     ``seen_before`` are hashes of windows that an earlier document has;
     windows that repeat within the text are found here.
     """
     spans = lines(text)
-    hashes = window_hashes(text, spans)
-    first = np.zeros(len(hashes), bool)
-    first[np.unique(hashes, return_index=True)[1]] = True
-    repeated = (hashes != 0) & (~first | np.isin(hashes, np.array(seen_before or [], np.int64)))
-    covered = np.zeros(len(spans), bool)
-    for offset in range(WINDOW_LINES if len(hashes) else 0):
-        covered[offset : offset + len(hashes)] |= repeated
-    if not covered.any():
+    parts, line = pieces(text, spans)
+    hashes, first, after = windows(parts, line)
+    repeated = np.ones(len(hashes), bool)
+    repeated[np.unique(hashes, return_index=True)[1]] = False
+    repeated |= np.isin(hashes, np.array(seen_before or [], np.int64))
+    if not repeated.any():
         return text, len(spans), 0
-    kept = [text[a:b] for (a, b), gone in zip(spans, covered) if not gone]
-    return "".join(kept), len(spans), int(covered.sum())
+    change = np.zeros(len(parts) + 1, np.int64)
+    np.add.at(change, first[repeated], 1)
+    np.add.at(change, after[repeated], -1)
+    covered = (np.cumsum(change)[:-1] > 0).tolist()
+    kept = []
+    for i, of_line in groupby(range(len(parts)), line.__getitem__):
+        gone = [(covered[k], len(parts[k])) for k in of_line]
+        if not any(g for g, _ in gone):
+            kept.append(text[slice(*spans[i])])
+        elif not all(g for g, _ in gone):
+            words = iter(_WORD.findall(text, *spans[i]))
+            kept += [w for g, size in gone for w in islice(words, size) if not g]
+    return "".join(kept), len(spans), len({i for i, gone in zip(line, covered) if gone})
 
 
 def windows_seen_before(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -84,7 +176,7 @@ def windows_seen_before(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
 
     def distinct(texts: list) -> list:
-        return [[h for h in np.unique(window_hashes(t, lines(t))).tolist() if h] for t in texts]
+        return [np.unique(windows(*pieces(t, lines(t)))[0]).tolist() for t in texts]
 
     arrays = with_computed(docs.where(F.col(id_col).isNotNull()), text_col, "windows", ArrayType(LongType()), distinct, [id_col])
     found = stored(arrays.select(F.col(id_col).alias("doc_id"), "windows"), "windows")

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
-from refinery.llm.repeated_lines import LEAST_WORDS, deduplicated_lines, lines
+from refinery.llm.repeated_lines import LEAST_WORDS, MANY_WORDS, deduplicated_lines, lines, pieces, windows, without_repeats
 
 SCHEMA = "doc_id bigint, text string, seen string, pair int"
 
 
 def plain_result(rows):
-    """Which lines of each document remain, by comparing every window with all before it."""
+    """Which lines of each document remain, by comparing every run of lines with all before it."""
     texts = {i: [t[a:b] for a, b in lines(t)] for i, t in sorted(rows)}
     seen, kept = set(), {}
     for i, parts in texts.items():
         gone = set()
-        for at in range(len(parts) - 2):
-            window = tuple(" ".join(p.split()) for p in parts[at : at + 3])
-            if len(" ".join(window).split()) >= LEAST_WORDS:
-                gone |= {at, at + 1, at + 2} if window in seen else set()
-                seen.add(window)
+        for a, b in combinations(range(len(parts) + 1), 2):
+            run = tuple(" ".join(p.split()) for p in parts[a:b])
+            size = len(" ".join(run).split())
+            if size >= MANY_WORDS or (size >= LEAST_WORDS and (b - a >= 3 or b - a == len(parts))):
+                gone |= set(range(a, b)) if run in seen else set()
+                seen.add(run)
         kept[i] = "".join(p for k, p in enumerate(parts) if k not in gone)
     return kept
 
@@ -42,3 +44,26 @@ def test_a_long_passage_goes_and_a_common_line_stays(spark):
     got = sorted(((r.doc_id or 0, r.found.text) for r in found.collect()), key=lambda r: r[0])
     assert got == [(0, passage), (1, texts[1]), (2, f"{common}Second text.\nAnd an end."), (3, texts[3]), (4, ""), (4, ""), (5, None)]
     assert deduplicated_lines(spark.createDataFrame([], SCHEMA), "found").count() == 0
+
+
+def test_any_passage_of_fifty_words_is_found():
+    rng = random.Random(5)
+
+    def words(n, full_stops):
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) + "." * (rng.random() < full_stops) for _ in range(n))
+
+    for full_stops in [0, 0.02, 0.07, 0.3] * 100:
+        passage = words(50, full_stops)
+        one, two = (f"{words(rng.randint(1, 60), full_stops)} {passage} {words(rng.randint(1, 60), full_stops)}" for _ in range(2))
+        left = without_repeats(two, windows(*pieces(one, lines(one)))[0].tolist())[0].split()
+        before, after = two.split(passage)
+        assert len(left) <= len(two.split()) - 20
+        assert left[: len(before.split())] == before.split() and left[-len(after.split()) :] == after.split()
+
+
+def test_copies_of_short_documents_go(spark):
+    one_line = "a document of one line that has no full stop but some words"
+    long_line = " ".join(f"word{i}" for i in range(300))
+    rows = [(i, t, "x", 1) for i, t in enumerate([one_line, long_line, one_line, long_line, "too short. to count"] + ["too short. to count"])]
+    found = deduplicated_lines(spark.createDataFrame(rows, SCHEMA), "found", ["doc_id"]).orderBy("doc_id").collect()
+    assert [r.found.text for r in found] == [one_line, long_line, "", "", rows[4][1], rows[4][1]]
