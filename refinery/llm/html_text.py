@@ -80,6 +80,8 @@ LONG_BLOCK = 70
 STOP_WORD_SHARE = 0.2
 #: A block with more of its characters in links is a list of links.
 LINK_SHARE = 0.3
+#: Pages with a smaller share of stop words are in a language that the list lacks.
+KNOWN_LANGUAGE_SHARE = 0.08
 
 
 @dataclass
@@ -159,24 +161,42 @@ def blocks(html: str) -> list[Block]:
     return [b for b in (*found, current) if b.text]
 
 
-def first_verdict(block: Block) -> bool | None:
-    """Whether a block is main text, judged by itself; None if undecided."""
+def _stop_words(text: str) -> tuple[int, int]:
+    """How many stop words a text has, and how many words."""
+    words = _WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def in_known_language(found: list[Block]) -> bool:
+    """Whether the longer texts of a page have stop words at all."""
+    texts = [b.text for b in found if not b.outside]
+    counts = [_stop_words(t) for t in texts if len(t) >= LONG_BLOCK]
+    return sum(c[0] for c in counts) >= KNOWN_LANGUAGE_SHARE * sum(c[1] for c in counts)
+
+
+def first_verdict(block: Block, known_language: bool = True) -> bool | None:
+    """Whether a block is main text, judged by itself; None if undecided.
+
+    Inside an article, sources, lists, names and foreign words are as good as their surroundings.
+    """
     text = block.text
-    if block.outside or block.link_chars > LINK_SHARE * len(text):
+    if block.outside:
         return False
+    if block.link_chars > LINK_SHARE * len(text):
+        return None if block.in_article else False
     if len(text) < LONG_BLOCK:
         return None
-    words = _WORD.findall(text.lower())
-    if sum(w in STOP_WORDS for w in words) >= STOP_WORD_SHARE * len(words):
+    stop_words, words = _stop_words(text)
+    if not known_language or stop_words >= STOP_WORD_SHARE * words:
         return True
-    # Inside an article, lists, names and foreign words are as good as their surroundings.
     return None if block.in_article else False
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, one block a line; empty if there is none."""
     found = blocks(html or "")
-    verdicts = [first_verdict(b) for b in found]
+    known = in_known_language(found)
+    verdicts = [first_verdict(b, known) for b in found]
     nearest: list[list[tuple[int, bool]]] = [[] for _ in found]
     for order in (range(len(found)), reversed(range(len(found)))):
         last: dict[int, int] = {}

@@ -10,6 +10,8 @@ from refinery.llm.html_text import blocks, main_text, page_main_texts
 
 LONG = "This is the kind of sentence that a reader of the page has come for, and it is not short at all."
 
+POLISH = "Wczoraj wieczorem mieszkańcy miasta spotkali się na rynku, aby wspólnie świętować otwarcie nowej biblioteki."
+
 
 @pytest.mark.parametrize(
     ("html", "text"),
@@ -29,6 +31,8 @@ LONG = "This is the kind of sentence that a reader of the page has come for, and
         (f"<article><p>a<br>b\n\t c</p>{LONG}", f"a b c\n{LONG}"),
         ("<article><p>uno | zwei | trois | four | cinque | seis | sieben | huit | nine | dieci | once</article>", "uno | zwei | trois | four | cinque | seis | sieben | huit | nine | dieci | once"),
         ("<p>uno | zwei | trois | four | cinque | seis | sieben | huit | nine | dieci | once | douze", ""),
+        (f"<article><h2><a href=x>Linked</a></h2><p>{LONG}<p>Source: <a href=x>City council</a></article>", f"Linked\n{LONG}\nSource: City council"),
+        (f"<nav>{LONG}</nav><p>{POLISH}</p><p><a href=x>{POLISH}</a></p>", POLISH),
     ],
 )
 def test_main_text(html, text):
