@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ STOP_WORDS = frozenset(
 #: Elements that are never part of an article.
 OUTSIDE = frozenset("aside button dialog footer form head header menu nav select".split())
 
-#: Words in class names and ids of such parts.
+#: Class names and ids of such parts.
 OUTSIDE_NAMES = frozenset(
     """
     ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer
@@ -48,6 +49,15 @@ OUTSIDE_NAMES = frozenset(
     respond share sharing sidebar signup social sponsored subscribe toolbar widget
     """.split()
 )
+#: Words that such names may have besides; with any other word, as in "has-sidebar", they say something else.
+NAME_PARTS = frozenset(
+    """
+    area bar block body bottom box container content group inner item items left link links list main mobile outer page
+    panel primary right row secondary section site slot text title top wrap wrapper
+    """.split()
+)
+#: What readers wrote is never the article, though each reply may be an ``article`` element.
+REPLY_NAMES = frozenset("comment comments replies respond".split())
 OUTSIDE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 
 ARTICLE = frozenset("article main".split())
@@ -86,34 +96,84 @@ KNOWN_LANGUAGE_SHARE = 0.08
 
 @dataclass
 class Block:
-    """Text between two block-level tags, and the part of the page it lies in."""
+    """Text between two block-level tags, and the part of the page it lies in.
+
+    ``named`` is the innermost element around it whose name tells that it is not the article, 0 if there is none.
+    """
 
     part: int
     in_article: bool
     outside: bool
+    named: int = 0
     pieces: list[str] = field(default_factory=list)
     link_chars: int = 0
 
-    @property
+    @cached_property
     def text(self) -> str:
         return " ".join("".join(self.pieces).split())
 
 
-def _is_outside(tag: str, attributes: str) -> bool:
+def _is_outside(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is never part of an article, and whether only its name says so."""
     if tag in OUTSIDE:
-        return True
-    for name, *values in _NAMES.findall(attributes) if tag not in ("body", "html", *ARTICLE) else ():
-        words = set(re.split(r"[\s_-]+", "".join(values).lower()))
-        if words & (OUTSIDE_ROLES if name.lower() == "role" else OUTSIDE_NAMES):
-            return True
-    return False
+        return True, False
+    named = False
+    for attribute, *values in _NAMES.findall(attributes) if tag not in ("body", "html", *ARTICLE) else ():
+        for name in "".join(values).lower().split():
+            if attribute.lower() == "role":
+                if name in OUTSIDE_ROLES:
+                    return True, False
+                continue
+            words = {w for w in re.split(r"[_-]+", name) if w and not w.isdigit()}
+            if words & OUTSIDE_NAMES and words <= OUTSIDE_NAMES | NAME_PARTS:
+                if words & REPLY_NAMES:
+                    return True, False
+                named = True
+    return named, named
 
 
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, empty ones left out."""
+    found, around, in_article, holds_article = _parsed(html)
+    _judge_names(found, around, in_article, holds_article)
+    return found
+
+
+def _judge_names(found: list[Block], around: list[int], in_article: list[bool], holds_article: list[bool]) -> None:
+    """Put blocks outside by the names around them, unless the named element holds the article itself.
+
+    It does if it has an ``article`` or ``main`` and the page has none
+    elsewhere, or if it has most of the page's text and is not just beside an
+    article. ``around`` is the next named element around each one, and the
+    first stands for the whole page.
+    """
+    if len(around) == 1:
+        return
+    chars = [0] * len(around)
+    known = in_known_language(found)
+    for block in found:
+        verdict = first_verdict(block, known)
+        if verdict or (verdict is None and block.in_article):
+            chars[block.named] += len(block.text)
+    elsewhere = holds_article[0]
+    for i in range(len(around) - 1, 0, -1):
+        chars[around[i]] += chars[i]
+        holds_article[around[i]] |= holds_article[i]
+    outside = [False] * len(around)
+    for i in range(1, len(around)):
+        most, holds = 2 * chars[i] > chars[0], holds_article[i]
+        own = (most or holds) if not elsewhere else most and (holds or in_article[i])
+        outside[i] = outside[around[i]] or not own
+    for block in found:
+        block.outside |= outside[block.named]
+
+
+def _parsed(html: str) -> tuple[list[Block], list[int], list[bool], list[bool]]:
+    """Blocks, and for every named element the one around it, whether it is in an article and whether one begins in it."""
+    around, inside, holds_article = [0], [False], [False]
     found: list[Block] = []
-    # Open elements as (tag, part, in an article, outside any); parts are numbered as they begin.
-    stack = [("", 0, False, False)]
+    # Open elements as (tag, part, in an article, outside any, named); parts are numbered as they begin.
+    stack = [("", 0, False, False, 0)]
     open_tags: dict[str, int] = {}
     current, parts, links, after = Block(0, False, False), 0, 0, 0
 
@@ -136,7 +196,7 @@ def blocks(html: str) -> list[Block]:
         if not tag:
             continue
         # An inline element named as an advert or the like is a part of its own.
-        if tag in INLINE and not open_tags.get(tag) and (slash or tag in VOID or not _is_outside(tag, attributes)):
+        if tag in INLINE and not open_tags.get(tag) and (slash or tag in VOID or not _is_outside(tag, attributes)[0]):
             if tag == "a":
                 links = 0 if slash else 1
             elif tag == "br":
@@ -150,15 +210,23 @@ def blocks(html: str) -> list[Block]:
         elif tag not in VOID and not attributes.endswith("/"):
             if tag in SELF_CLOSING and stack[-1][0] == tag:
                 close(tag)
-            _, part, in_article, outside = stack[-1]
-            if tag in ARTICLE or _is_outside(tag, attributes):
+            _, part, in_article, outside, named = stack[-1]
+            not_article, by_name = _is_outside(tag, attributes)
+            if tag in ARTICLE or not_article:
                 parts += 1
-                part, in_article, outside = parts, in_article or tag in ARTICLE, outside or tag not in ARTICLE
-            stack.append((tag, part, in_article, outside))
+                part, in_article, outside = parts, in_article or tag in ARTICLE, outside or (not_article and not by_name)
+            if by_name:
+                around.append(named)
+                inside.append(in_article)
+                holds_article.append(False)
+                named = len(around) - 1
+            elif tag in ARTICLE and not outside:
+                holds_article[named] = True
+            stack.append((tag, part, in_article, outside, named))
             open_tags[tag] = open_tags.get(tag, 0) + 1
         current = Block(*stack[-1][1:])
     add(html[after:])
-    return [b for b in (*found, current) if b.text]
+    return [b for b in (*found, current) if b.text], around, inside, holds_article
 
 
 def _stop_words(text: str) -> tuple[int, int]:

@@ -31,6 +31,9 @@ POLISH = "Wczoraj wieczorem mieszkańcy miasta spotkali się na rynku, aby wspó
         (f"<article><p>a<br>b\n\t c</p>{LONG}", f"a b c\n{LONG}"),
         ("<article><p>uno | zwei | trois | four | cinque | seis | sieben | huit | nine | dieci | once</article>", "uno | zwei | trois | four | cinque | seis | sieben | huit | nine | dieci | once"),
         ("<p>uno | zwei | trois | four | cinque | seis | sieben | huit | nine | dieci | once | douze", ""),
+        *((f"<div class='{name}'><article><p>{LONG}</article></div>", LONG) for name in ("content has-sidebar", "no-sidebar", "with-comments", "banner")),
+        (f"<div id=social><p>{LONG}<p>{LONG}</div><div class=promo>{LONG}</div>", f"{LONG}\n{LONG}"),
+        (f"<article>{LONG}</article><div class='related-list'><article>{LONG}</article></div>", LONG),
         (f"<article><h2><a href=x>Linked</a></h2><p>{LONG}<p>Source: <a href=x>City council</a></article>", f"Linked\n{LONG}\nSource: City council"),
         (f"<nav>{LONG}</nav><p>{POLISH}</p><p><a href=x>{POLISH}</a></p>", POLISH),
     ],
