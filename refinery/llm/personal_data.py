@@ -37,7 +37,16 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*\Z")
 _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+@[A-Za-z0-9.-]*[A-Za-z0-9]")
-_ACCOUNT = re.compile(r"[\s:=#\"']{1,8}([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,63})(?![A-Za-z0-9])")
+
+#: Words that may stand between a cue and its value, in the languages of the texts.
+_BETWEEN = "number|numbers|num|no|nr|id|key|code|is|was|are|nummer|ist|lautet|war|numéro|numero|número|est|es|n°|nº|núm"
+_ACCOUNT = re.compile(
+    rf"[\s:=#\"']{{1,8}}(?:(?i:{_BETWEEN})(?:\.[\s:=#\"']{{0,8}}|[\s:=#\"']{{1,8}})){{0,4}}"
+    r"([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,63})(?![A-Za-z0-9])"
+)
+#: Words around a value: they have no digit, and small letters, unlike the groups of a key.
+_WORDS_BEFORE = re.compile(r"(?:(?=[A-Z]*[a-z])[A-Za-z-]+ )+")
+_WORDS_AFTER = re.compile(r"(?: (?=[A-Z]*[a-z])[A-Za-z-]+)+\Z")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -82,9 +91,17 @@ def _login(text: str, at: int, after: int) -> tuple[int, int, bool] | None:
 
 
 def _account(text: str, at: int, after: int) -> tuple[int, int, bool] | None:
-    """The number or key after a cue that ends before ``at``; it has four digits or more."""
+    """The number or key after a cue that ends before ``at``; it has six characters or more, four of them digits."""
     found = _ACCOUNT.match(text, at)
-    return (*found.span(1), sum(c in _DIGITS for c in found[1]) >= 4) if found else None
+    if not found:
+        return None
+    start, end = found.span(1)
+    if before := _WORDS_BEFORE.match(text, start, end):
+        start = before.end()
+    if behind := _WORDS_AFTER.search(text, start, end):
+        end = behind.start()
+    value = text[start:end]
+    return start, end, sum(c in _DIGITS for c in value) >= 4 and sum(c.isalnum() for c in value) >= 6
 
 
 @cache

@@ -51,6 +51,21 @@ def test_schemes_and_cues():
     assert found == {"login": "ftp://user:pw@host.example", "account": "00aa11bb22cc"}
 
 
+def test_words_between_cue_and_value():
+    for text, value in {
+        "account number: 12345678": "12345678",
+        "Account No. 12345678 was closed": "12345678",
+        "ACCOUNT NUMBER IS 12345678": "12345678",
+        "Konto Nr.12345678": "12345678",
+        "my IBAN is DE89 3704 0044 0532 0130 00 and": "DE89 3704 0044 0532 0130 00",
+        "the account holder 12345678": "12345678",
+        "secret key: ABCD EFGH-1234 5678": "ABCD EFGH-1234 5678",
+        "token abcdefab-1234-5678": "abcdefab-1234-5678",
+        "account since 2019": None,
+    }.items():
+        assert [text[a:b] for k, a, b in personal_spans(text) if k == "account"] == ([value] if value else []), text
+
+
 def test_very_long_runs_stay_linear():
     for text in ("1" * 300_000, "a" * 300_000 + "@", "a@" * 150_000, "1." * 150_000, "+1" * 150_000, "1 " * 150_000):
         personal_spans(text)
