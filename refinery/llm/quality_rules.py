@@ -3,7 +3,9 @@
 Every text is measured: its words, symbols, repeated lines and repeated
 passages. For each language and source, quantile sketches of these measures
 give the range that is usual there, and documents far outside it are
-rejected. Two fixed rules come first: a document needs 20 words, and at most
+rejected. Ranges of small groups, and of those that vary more than their
+language does, are drawn toward that of the language and of all documents, so
+that a source full of junk does not make junk usual. Two fixed rules come first: a document needs 20 words, and at most
 30 % of its words may lie in repeated passages.
 """
 
@@ -28,6 +30,9 @@ FENCE = 3.0
 #: documents that are all alike still allows some variety.
 LEAST_SPREAD = {"symbols_per_word": 0.05, "repeated_lines": 0.15, "repeated_words": 0.1, "word_length": 1.0}
 
+#: A group of this many documents counts as much as its language.
+FEW_ROWS = 4
+
 #: Rank error of the sketches is one in this many rows.
 SKETCH_ACCURACY = 10_000
 
@@ -117,16 +122,33 @@ def usual_ranges(measured: DataFrame, counts: str, lang_col: str = "lang", sourc
     Sketches are built where the rows are and merged per group, so a group
     may hold most of the rows. Documents that fail the fixed rules don't count.
     """
-    counted = measured.where(~base_failed(F.col(counts)))
-    quartiles = {
-        name: F.percentile_approx(ratio, [0.25, 0.75], SKETCH_ACCURACY) for name, ratio in _ratios(F.col(counts)).items()
-    }
-    ranges = counted.groupBy(F.col(lang_col).alias("lang"), F.col(source_col).alias("source")).agg(
-        *(q.alias(name) for name, q in quartiles.items())
+    counted = measured.where(~base_failed(F.col(counts))).select(
+        F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), *(r.alias(n) for n, r in _ratios(F.col(counts)).items())
     )
-    limit = lambda name: F.col(name)[1] + FENCE * F.greatest(F.col(name)[1] - F.col(name)[0], F.lit(LEAST_SPREAD[name]))
+    quartiles = [F.percentile_approx(name, [0.25, 0.75], SKETCH_ACCURACY).alias(name) for name in LEAST_SPREAD]
+    found = counted.rollup("lang", "source").agg(F.grouping_id().alias("level"), F.count(F.lit(1)).alias("rows"), *quartiles)
+    found = stored(found.select("lang", "source", "level", "rows", *(_range(F.col(n), n).alias(n) for n in LEAST_SPREAD)), "quartiles")
+
+    overall = found.where("level = 3").select(F.struct(*LEAST_SPREAD).alias("wider"))
+    languages = found.where("level = 1").crossJoin(F.broadcast(overall))
+    languages = languages.select(F.col("lang").alias("of_lang"), F.struct(*(_drawn(n).alias(n) for n in LEAST_SPREAD)).alias("wider"))
+    groups = found.where("level = 0").join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
+    limits = F.struct(*(_drawn(n)["limit"].alias(n) for n in LEAST_SPREAD))
     # Stored, its size is known before the join: texts are only moved if there are very many groups.
-    return stored(ranges.select("lang", "source", F.struct(*(limit(n).alias(n) for n in quartiles)).alias("limits")), "ranges")
+    return stored(groups.select("lang", "source", limits.alias("limits")), "ranges")
+
+
+def _range(quartiles: Column, name: str) -> Column:
+    """The limit that two quartiles give, and their distance."""
+    spread = F.greatest(quartiles[1] - quartiles[0], F.lit(LEAST_SPREAD[name]))
+    return F.struct((quartiles[1] + FENCE * spread).alias("limit"), spread.alias("spread"))
+
+
+def _drawn(name: str) -> Column:
+    """A group's range drawn toward the one in ``wider``, the more so the fewer rows it has and the more they vary."""
+    own, wider = F.col(name), F.col("wider")[name]
+    weight = F.col("rows") / (F.col("rows") + FEW_ROWS) * F.least(F.lit(1.0), wider["spread"] / own["spread"])
+    return F.struct(*((weight * own[part] + (1 - weight) * wider[part]).alias(part) for part in ("limit", "spread")))
 
 
 def passes(counts: Column, limits: Column) -> Column:

@@ -59,6 +59,17 @@ def test_cutoffs_follow_language_and_source(spark):
     assert good_documents(docs.limit(0)).count() == 0
 
 
+def test_a_source_full_of_junk_does_not_keep_it(spark):
+    # Made-up junk: two symbols after every word, in 40 % of a large source and as the only text of a small one.
+    rng = random.Random(6)
+    rows = [(i, prose(rng), "en", f"site{i % 4}", 1, "x") for i in range(200)]
+    rows += [(1000 + i, prose(rng), "en", "hot", 1, "x") for i in range(90)]
+    rows += [(2000 + i, prose(rng).replace(" ", "#| "), "en", "hot", 1, "x") for i in range(60)]
+    rows += [(3000, prose(rng).replace(" ", "#| "), "en", "small", 1, "x"), (3001, prose(rng).replace(" ", "#| "), "xx", "y", 1, "x")]
+    kept = good_documents(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(r.doc_id for r in kept.collect()) == [r[0] for r in rows if r[0] < 2000]
+
+
 def test_a_group_that_fails_the_fixed_rules_keeps_nothing(spark):
     docs = spark.createDataFrame([(1, "short", "en", "a", 1, "x")], SCHEMA)
     found = judged(docs.withColumn("n", measures(F.col("text"))), "n", "verdict").withColumn("failed", base_failed(F.col("n"))).first()
