@@ -44,9 +44,25 @@ def upsert_silver(batch: DataFrame, namespace: Namespace, table: str) -> None:
     overwrite_table(merged, namespace, table, retries=1)
 
 
-def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The UTC days on which two versions of silver differ, as ``order_date``."""
-    sides = before.select(*SILVER_COLUMNS, F.lit(-1).alias("side")).unionByName(after.select(*SILVER_COLUMNS, F.lit(1).alias("side")))
+def orders_in(records: DataFrame) -> DataFrame:
+    """The order ids in some records, NULL included; only these can change silver."""
+    return records.select("order_id").distinct()
+
+
+def of_orders(df: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` with one of the order ids, or with ``left_anti`` all others."""
+    return df.join(ids, df["order_id"].eqNullSafe(ids["order_id"]), how)
+
+
+def changed_days(before: DataFrame, after: DataFrame, ids: DataFrame) -> DataFrame:
+    """The UTC days on which two versions of silver differ, as ``order_date``.
+
+    ``ids`` are the orders that may have changed; all others are left out
+    before anything is compared.
+    """
+    sides = of_orders(before.select(*SILVER_COLUMNS, F.lit(-1).alias("side")), ids).unionByName(
+        of_orders(after.select(*SILVER_COLUMNS, F.lit(1).alias("side")), ids)
+    )
     differing = sides.groupBy(*SILVER_COLUMNS).agg(F.sum("side").alias("side")).where("side <> 0")
     return differing.select(utc_date("order_timestamp").alias("order_date")).distinct()
 
@@ -56,14 +72,18 @@ def store_gold(gold: DataFrame, namespace: Namespace, table: str) -> None:
     overwrite_table(gold.select(*GOLD_COLUMNS), namespace, table, partition_by=["order_date"], retries=1)
 
 
+def on_days(silver: DataFrame, days: DataFrame) -> DataFrame:
+    """The silver rows of the given UTC days (``order_date``)."""
+    return silver.join(days, utc_date(silver["order_timestamp"]) == days["order_date"], "left_semi")
+
+
 def refresh_gold_days(silver: DataFrame, days: DataFrame, namespace: Namespace, table: str) -> None:
     """Compute the given days (``order_date``) from silver again and replace only their partitions.
 
     A day without orders left gets a row without revenue, which ``read_gold``
     leaves out: a partition can only be replaced by rows.
     """
-    touched = silver.join(days, utc_date(silver["order_timestamp"]) == days["order_date"], "left_semi")
-    gold = gold_daily_sales(touched)
+    gold = gold_daily_sales(on_days(silver, days))
     nothing = days.join(gold, "order_date", "left_anti").select(
         *(F.col(c) if c == "order_date" else F.lit(None).cast(gold.schema[c].dataType).alias(c) for c in GOLD_COLUMNS)
     )
@@ -102,8 +122,9 @@ def gold_partition_refresh(
     overwrite_table(silver_orders(bronze_orders(earlier)), namespace, "silver_before")
     before = scan_table(spark, namespace, "silver_before")
     store_gold(gold_daily_sales(before), namespace, "daily_sales")
-    merged = latest_orders(before.unionByName(valid_orders(bronze_orders(batch)).select(*SILVER_COLUMNS)))
+    news = valid_orders(bronze_orders(batch)).select(*SILVER_COLUMNS)
+    merged = latest_orders(before.unionByName(news))
     overwrite_table(merged, namespace, "silver_orders")
     after = scan_table(spark, namespace, "silver_orders")
-    refresh_gold_days(after, changed_days(before, after), namespace, "daily_sales")
+    refresh_gold_days(after, changed_days(before, after, orders_in(news)), namespace, "daily_sales")
     return read_gold(spark, namespace, "daily_sales")

@@ -16,7 +16,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.functions.money import EXACT_AMOUNT, exact
+from refinery.functions.money import rounded_total
 from refinery.operators.checks import (
     Check,
     check_no_nulls,
@@ -201,11 +201,11 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> D
     """One row: bronze, silver and gold row counts, order counts and revenue."""
     tagged = (
         bronze.select(F.lit("b").alias("_l"), F.lit(None).cast("string").alias("id"),
-                      F.lit(None).cast(EXACT_AMOUNT).alias("v"), F.lit(None).cast("long").alias("n"))
+                      F.lit(None).cast("double").alias("v"), F.lit(None).cast("long").alias("n"))
         .unionByName(silver.select(F.lit("s").alias("_l"), F.col("order_id").alias("id"),
-                                   exact("amount").alias("v"), F.lit(None).cast("long").alias("n")))
+                                   F.col("amount").alias("v"), F.lit(None).cast("long").alias("n")))
         .unionByName(gold.select(F.lit("g").alias("_l"), F.lit(None).cast("string").alias("id"),
-                                 exact("revenue").alias("v"), F.col("order_count").alias("n")))
+                                 F.col("revenue").alias("v"), F.col("order_count").alias("n")))
     )
     layer = F.col("_l")
     return tagged.agg(
@@ -214,8 +214,8 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> D
         F.count_if(layer == "g").alias("gold_rows"),
         F.count_distinct(F.when(layer == "s", F.col("id"))).alias("silver_orders"),
         F.coalesce(F.sum(F.when(layer == "g", F.col("n"))), F.lit(0)).cast("long").alias("gold_orders"),
-        F.round(F.sum(F.when(layer == "s", F.col("v"))), 2).cast("double").alias("silver_revenue"),
-        F.round(F.sum(F.when(layer == "g", F.col("v"))), 2).cast("double").alias("gold_revenue"),
+        rounded_total(F.when(layer == "s", F.col("v"))).alias("silver_revenue"),
+        rounded_total(F.when(layer == "g", F.col("v"))).alias("gold_revenue"),
     )
 
 

@@ -414,3 +414,129 @@ PUBLISHED_CLEAN_WEB_ORDERS_SQL = f"""
 WITH {_WEB_CLEAN}
 SELECT 'refinery_pub.clean_web_orders' AS table_name, 'Web orders that pass both rules' AS description,
        count(*) AS row_count FROM web_clean"""
+
+# The order in which silver keeps one valid record per order id.
+_KEPT_FIRST = (
+    "order_timestamp DESC, customer_id ASC NULLS LAST, country ASC NULLS LAST, amount ASC NULLS LAST, status ASC NULLS LAST"
+)
+
+ORDER_STATES_SQL = f"""
+WITH {_PARSED},
+records AS (
+  SELECT * FROM parsed WHERE order_id IS NOT NULL AND order_timestamp IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY order_id, order_timestamp
+    ORDER BY landed_at DESC, customer_id ASC NULLS LAST, country ASC NULLS LAST, amount ASC NULLS LAST, status ASC NULLS LAST) = 1
+),
+states AS (
+  SELECT *, row_number() OVER w AS nth,
+         lag(customer_id) OVER w IS NOT DISTINCT FROM customer_id AND lag(country) OVER w IS NOT DISTINCT FROM country
+           AND lag(amount) OVER w IS NOT DISTINCT FROM amount AND lag(status) OVER w IS NOT DISTINCT FROM status AS same
+  FROM records WINDOW w AS (PARTITION BY order_id ORDER BY order_timestamp)
+)
+SELECT order_id, row_number() OVER w AS version, customer_id, country, amount, status,
+       order_timestamp AS valid_from, lead(order_timestamp) OVER w AS valid_to
+FROM states WHERE nth = 1 OR NOT same
+WINDOW w AS (PARTITION BY order_id ORDER BY order_timestamp)"""
+
+# Silver once for every month, from the records landed before its end.
+RESTATED_MONTHS_SQL = f"""
+WITH {_SILVER},
+months AS (SELECT DISTINCT date_trunc('month', order_timestamp) AS m FROM valid),
+snapshots AS (
+  SELECT m, v.* FROM months JOIN valid v ON v.landed_at AT TIME ZONE 'UTC' < m + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY m, order_id ORDER BY {_KEPT_FIRST}) = 1
+),
+both_sides AS (
+  SELECT m, country, order_id, amount, true AS at_close FROM snapshots WHERE date_trunc('month', order_timestamp) = m
+  UNION ALL
+  SELECT date_trunc('month', order_timestamp), country, order_id, amount, false FROM silver
+)
+SELECT CAST(m AS DATE) AS order_month, country,
+       count(order_id) FILTER (at_close) AS orders_at_close, count(order_id) FILTER (NOT at_close) AS orders_now,
+       coalesce(CAST(round(sum(CAST(amount AS DECIMAL(38,6))) FILTER (at_close), 2) AS DOUBLE), 0) AS revenue_at_close,
+       coalesce(CAST(round(sum(CAST(amount AS DECIMAL(38,6))) FILTER (NOT at_close), 2) AS DOUBLE), 0) AS revenue_now
+FROM both_sides
+WHERE m + INTERVAL 1 MONTH <= (SELECT max(landed_at) AT TIME ZONE 'UTC' FROM raw_orders)
+GROUP BY 1, 2"""
+
+# Silver as of every record's landing day, compared with silver of the landing day before.
+SILVER_CHANGES_SQL = f"""
+WITH {_SILVER},
+landed AS (SELECT *, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS day FROM valid),
+days AS (SELECT DISTINCT order_id, day FROM landed),
+as_of AS (
+  SELECT d.day AS refresh_date, l.* FROM days d JOIN landed l ON l.order_id IS NOT DISTINCT FROM d.order_id AND l.day <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.order_id, d.day ORDER BY {_KEPT_FIRST}) = 1
+),
+compared AS (
+  SELECT *, row_number() OVER w = 1 AS is_new,
+         lag(row(order_timestamp, customer_id, country, amount, status)) OVER w
+           IS NOT DISTINCT FROM row(order_timestamp, customer_id, country, amount, status) AS same
+  FROM as_of WINDOW w AS (PARTITION BY order_id ORDER BY refresh_date)
+)
+SELECT refresh_date, order_id, CASE WHEN is_new THEN 'insert' ELSE 'update' END AS change,
+       order_timestamp, customer_id, country, amount, status
+FROM compared WHERE is_new OR NOT same"""
+
+RETENTION_COHORTS_SQL = f"""
+WITH {_SILVER},
+active AS (SELECT DISTINCT customer_id, date_trunc('month', order_timestamp) AS m FROM silver),
+cohorts AS (SELECT customer_id, min(m) AS first_month FROM active GROUP BY 1)
+SELECT CAST(first_month AS DATE) AS cohort_month, date_diff('month', first_month, m) AS month_offset,
+       any_value(size) AS cohort_size, count(*) AS active_customers
+FROM active JOIN cohorts USING (customer_id)
+JOIN (SELECT first_month, count(*) AS size FROM cohorts GROUP BY 1) USING (first_month)
+GROUP BY 1, 2"""
+
+ACTIVE_CUSTOMERS_SQL = f"""
+WITH {_SILVER},
+visits AS (SELECT DISTINCT country, customer_id, CAST(order_timestamp AS DATE) AS d FROM silver),
+seen AS (SELECT country, customer_id, d + CAST(later AS INTEGER) AS day FROM visits, range(0, 28) AS r(later))
+SELECT day, country, count(DISTINCT customer_id) AS active_customers
+FROM seen WHERE day <= (SELECT max(d) FROM visits) GROUP BY 1, 2"""
+
+CHANNEL_SALES_SQL = f"""
+WITH {_SILVER},
+web AS (
+  SELECT order_id, order_timestamp, country, amount
+  FROM (SELECT order_id, {_parse('order_ts')} AS order_timestamp, {_norm('country')} AS country, amount FROM web_orders)
+  WHERE order_timestamp IS NOT NULL AND {_valid_amount()}
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_timestamp DESC, country ASC NULLS LAST, amount) = 1
+),
+orders AS (
+  SELECT order_id, order_timestamp, country, amount, false AS web FROM silver
+  UNION ALL SELECT order_id, order_timestamp, country, amount, true FROM web
+)
+SELECT CAST(order_timestamp AS DATE) AS order_date, country, count(order_id) AS order_count, {_money_sum()} AS revenue,
+       count(order_id) FILTER (web) AS web_order_count,
+       coalesce({_money_sum('CASE WHEN web THEN amount END')}, 0) AS web_revenue
+FROM orders GROUP BY 1, 2"""
+
+CANCELLED_SALES_SQL = f"""
+WITH {_SILVER},
+marked AS (
+  SELECT *, EXISTS (SELECT 1 FROM parsed p WHERE p.order_id = s.order_id AND p.status = 'CANCELLED'
+                    AND p.order_timestamp >= s.order_timestamp) AS gone
+  FROM silver s
+)
+SELECT CAST(order_timestamp AS DATE) AS order_date, country, count(order_id) AS order_count, {_money_sum()} AS revenue,
+       count(order_id) FILTER (gone) AS cancelled_orders,
+       coalesce({_money_sum('CASE WHEN gone THEN amount END')}, 0) AS cancelled_revenue
+FROM marked GROUP BY 1, 2"""
+
+
+# Daily sales from all records beside those without the deliveries of 6 o'clock in 2024.
+GOLD_AFTER_RECALL_SQL = f"""
+WITH {_SILVER},
+remaining AS (
+  SELECT * FROM valid
+  WHERE NOT (source_file LIKE 'landing/orders/2024/%' AND source_file LIKE '%/06/batch-%')
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {_KEPT_FIRST}) = 1
+),
+before AS (SELECT CAST(order_timestamp AS DATE) AS d, country AS c, count(order_id) AS n, {_money_sum()} AS r FROM silver GROUP BY 1, 2),
+after AS (SELECT CAST(order_timestamp AS DATE) AS d, country AS c, count(order_id) AS n, {_money_sum()} AS r FROM remaining GROUP BY 1, 2)
+SELECT coalesce(b.d, a.d) AS order_date, coalesce(b.c, a.c) AS country, b.n AS orders_before, a.n AS orders_after,
+       b.r AS revenue_before, a.r AS revenue_after
+FROM before b FULL JOIN after a ON a.d = b.d AND a.c IS NOT DISTINCT FROM b.c
+WHERE b.n IS DISTINCT FROM a.n OR b.r IS DISTINCT FROM a.r"""

@@ -58,6 +58,15 @@ def ingest_typed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_typed(spark, f"{tables_dir.rstrip('/')}/raw_orders.parquet", RAW_ORDER_SCHEMA)
 
 
+def ingest_order_files(spark: SparkSession, source: str | list[str]) -> DataFrame:
+    """Order files whose columns changed between deliveries, as one table.
+
+    Beside the declared columns, files may have a text column ``channel``.
+    Amounts that are no numbers are NULL, with their text in ``unread_amount``.
+    """
+    return ingest_typed(spark, source, f"{RAW_ORDER_SCHEMA}, channel STRING", keep_unread=["amount"])
+
+
 def stamp_ingestion_lineage(
     spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN_ID, at: datetime = DEFAULT_AT
 ) -> DataFrame:

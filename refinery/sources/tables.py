@@ -11,9 +11,13 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -34,24 +38,70 @@ def _as_struct(spark: SparkSession, schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema)
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
+def conform(df: DataFrame, schema: StructType, keep_unread: Sequence[str] = ()) -> DataFrame:
     """Select ``schema``'s columns in order and types.
 
     A column stored with another type is converted with ``try_cast``, so a
     value that cannot be read as the declared type becomes NULL and its row
     stays. A missing column is all NULL. Columns already matching are
     passed through untouched and keep scan pruning and filter pushdown.
+
+    For every column in ``keep_unread`` follows a text column ``unread_<name>``
+    with the values that could not be read, NULL for all others.
     """
     stored = {f.name: f.dataType for f in df.schema.fields}
-    cols = []
+    cols, unread = [], dict.fromkeys(keep_unread, F.lit(None).cast("string"))
     for field in schema.fields:
         if field.name not in stored:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif stored[field.name] == field.dataType:
             cols.append(F.col(field.name))
         else:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+            read = F.col(field.name).try_cast(field.dataType)
+            cols.append(read.alias(field.name))
+            if field.name in unread:
+                unread[field.name] = F.when(read.isNull(), F.col(field.name).cast("string"))
+    return df.select(*cols, *(text.alias(f"unread_{name}") for name, text in unread.items()))
+
+
+def files_by_schema(
+    spark: SparkSession, paths: Sequence[str], fmt: str = "parquet", **options: str
+) -> list[tuple[list[str], StructType]]:
+    """Files whose columns agree in their types, each group with all its columns.
+
+    Spark merges the schemas of all files at once. Only where types
+    contradict each other is the list of files halved, so feeds that changed a
+    few times take a few more looks, however many files they have.
+    """
+    try:
+        return [(list(paths), spark.read.options(**options, mergeSchema="true").format(fmt).load(list(paths)).schema)]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+            raise
+    if len(paths) == 1:  # a folder
+        # Any schema will do for listing files, whose names come URL-encoded.
+        listed = spark.read.schema("any STRING").options(**options).format(fmt).load(list(paths)).inputFiles()
+        paths = sorted(map(unquote, listed))
+    half = len(paths) // 2
+    return [group for part in (paths[:half], paths[half:]) for group in files_by_schema(spark, part, fmt, **options)]
+
+
+def _read_self_describing(
+    spark: SparkSession, paths: list[str], schema: StructType, fmt: str, keep_unread: Sequence[str], options: dict[str, str]
+) -> DataFrame:
+    """Files read by their own schemas, one scan for all that store the declared columns alike."""
+    alike: dict[tuple, list[str]] = {}
+    groups = files_by_schema(spark, paths, fmt, **options)
+    if len(groups) > 1 and len(paths) == 1:  # columns that a folder's structure gives
+        options = {"basePath": paths[0], **options}
+    for files, found in groups:
+        stored = {f.name: f.dataType for f in found}
+        alike.setdefault(tuple(stored.get(f.name, f.dataType) for f in schema), []).extend(files)
+    scans = []
+    for types, files in alike.items():
+        as_stored = StructType([StructField(f.name, kind) for f, kind in zip(schema, types)])
+        scans.append(conform(spark.read.schema(as_stored).options(**options).format(fmt).load(files), schema, keep_unread))
+    return reduce(DataFrame.unionAll, scans)
 
 
 def ingest_typed(
@@ -59,6 +109,7 @@ def ingest_typed(
     source: str | Sequence[str] | Iterable,
     schema: StructType | str,
     fmt: str = "parquet",
+    keep_unread: Sequence[str] = (),
     **options: str,
 ) -> DataFrame:
     """Load raw records under a declared schema, keeping every record.
@@ -69,20 +120,19 @@ def ingest_typed(
     is parsed, trimmed, filtered or deduplicated; text formats read malformed
     values as NULL rather than dropping the row.
 
-    The declared fields are read from every file, so a column that only some
-    files have keeps its values there and is NULL elsewhere. Where a file's own
-    schema gives a declared field another type, the field is read as that type
-    and then converted.
+    Parquet and ORC files are read by their own schemas, which may differ. The
+    declared fields are taken from every file: one that a file lacks is NULL
+    for its rows, and one that it stores with another type is converted. The
+    order of the files makes no difference. ``keep_unread`` names fields whose
+    unreadable values are kept as text (see :func:`conform`).
     """
     struct = _as_struct(spark, schema)
     if isinstance(source, str) or (isinstance(source, (list, tuple)) and source and isinstance(source[0], str)):
         paths = [source] if isinstance(source, str) else list(source)
         if fmt in _SELF_DESCRIBING:
-            stored = {f.name: f.dataType for f in spark.read.options(**options).format(fmt).load(paths).schema}
-            as_stored = StructType([StructField(f.name, stored.get(f.name, f.dataType)) for f in struct])
-            return conform(spark.read.schema(as_stored).options(**options).format(fmt).load(paths), struct)
+            return _read_self_describing(spark, paths, struct, fmt, keep_unread, options)
         reader = spark.read.schema(struct).options(mode="PERMISSIVE", **options).format(fmt)
-        return reader.load(paths)
+        return conform(reader.load(paths), struct, keep_unread)
     return spark.createDataFrame([_coerce_record(r, struct) for r in source], struct)
 
 
@@ -109,20 +159,36 @@ def scan_table(spark: SparkSession, namespace: Namespace, name: str) -> DataFram
     If a replacement of the table was cut off between its two renames, the
     rows from before it are read.
     """
-    target = quote_name(namespace, name)
     if not table_exists(spark, namespace, name):
-        target = _set_aside(spark, namespace, name) or target
-    return spark.table(target)
+        if cut_off := _cut_off(spark, namespace, name):
+            return spark.table(quote_name(namespace, _aside_name(name, cut_off)))
+    return spark.table(quote_name(namespace, name))
+
 
+# A replacement writes its rows to a stage, sets the old table aside, and renames the stage to the
+# table. All names carry the same token, so a table set aside belongs to a replacement that was cut
+# off exactly if its stage is still there.
 
-def _set_aside(spark: SparkSession, namespace: Namespace, name: str) -> str | None:
-    """The table that an unfinished replacement of ``name`` renamed aside, if there is one."""
+
+def _stage_name(name: str, token: str) -> str:
+    return f"{name.strip()}__stage_{token}"
+
+
+def _aside_name(name: str, token: str) -> str:
+    return f"{name.strip()}__prev_{token}"
+
+
+def _tokens(spark: SparkSession, namespace: Namespace, prefix: str) -> set[str]:
     if not _namespace_exists(spark, namespace):
-        return None
-    prefix = f"{name.strip()}__prev_".lower()
-    tables = spark.sql(f"SHOW TABLES IN {quote_name(namespace)}").where(F.lower("tableName").startswith(prefix))
-    found = sorted(r.tableName for r in tables.collect())
-    return quote_name(namespace, found[-1]) if found else None
+        return set()
+    tables = spark.sql(f"SHOW TABLES IN {quote_name(namespace)}").where(F.lower("tableName").startswith(prefix.lower()))
+    return {r.tableName[len(prefix) :] for r in tables.collect()}
+
+
+def _cut_off(spark: SparkSession, namespace: Namespace, name: str) -> str | None:
+    """The token of a replacement of ``name`` that stopped between its two renames, if there is one."""
+    aside = _tokens(spark, namespace, _aside_name(name, ""))
+    return next(iter(aside & _tokens(spark, namespace, _stage_name(name, ""))), None) if aside else None
 
 
 def _namespace_exists(spark: SparkSession, namespace: Namespace) -> bool:
@@ -164,6 +230,25 @@ class WriteResult:
         return self.table.rsplit(".", 1)[1]
 
 
+@contextmanager
+def _settings(spark: SparkSession, **values: str) -> Iterator[None]:
+    """Session settings (underscores for dots) that hold within a block only."""
+    keys = {key.replace("_", "."): value for key, value in values.items()}
+    before = {key: spark.conf.get(key, None) for key in keys}
+    try:
+        for key, value in keys.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+# In a partitioned write a file costs more than its rows while these are few. Without a least size,
+# Spark deals small partitions out to all cores rather than having one task write file after file.
+_SPREAD_SMALL = {"spark_sql_adaptive_coalescePartitions_minPartitionSize": "1b"}
+
+
 def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Group rows by partition value before a partitioned write.
 
@@ -175,17 +260,28 @@ def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def _write(df: DataFrame, target: str, fmt: str, partition_by: Sequence[str] | None) -> None:
-    if partition_by:
-        df = _clustered(df, partition_by)
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(target)
+    if not partition_by:
+        df.write.mode("overwrite").format(fmt).saveAsTable(target)
+        return
+    with _settings(df.sparkSession, **_SPREAD_SMALL):
+        _clustered(df, partition_by).write.mode("overwrite").format(fmt).partitionBy(*partition_by).saveAsTable(target)
+
+
+def _execute(spark: SparkSession, statement: str) -> None:
+    spark.sql(statement)
+
+
+def _rename(spark: SparkSession, namespace: Namespace, old: str, new: str) -> None:
+    # A new name without a schema stays in the old one's, in any catalog.
+    _execute(spark, f"ALTER TABLE {quote_name(namespace, old)} RENAME TO {quote_name(new)}")
+    renamed = quote_name(namespace, new)
+    if _partition_columns(spark, renamed):
+        _resync_partitions(spark, renamed)
 
 
 def _drop_quietly(spark: SparkSession, ident: str) -> None:
     try:
-        spark.sql(f"DROP TABLE IF EXISTS {ident}")
+        _execute(spark, f"DROP TABLE IF EXISTS {ident}")
     except Exception:  # best effort: the original error matters more
         log.exception("could not drop %s", ident)
 
@@ -203,11 +299,11 @@ def overwrite_table(
     """Replace a table's rows and schema with ``df``; create the namespace if needed.
 
     The rows are counted on the write itself with an ``Observation``, so the
-    plan is not evaluated a second time. When the table already exists the
-    rows go to a uniquely named staging table, and only after that write
-    succeeds is the old table renamed aside, the staging table renamed in,
-    and the old one dropped. A write that fails leaves the old table as it
-    was. ``retries`` repeats a failed attempt; each attempt stages afresh, so
+    plan is not evaluated a second time. They go to a uniquely named staging
+    table, and only after that write succeeds is the old table renamed aside,
+    the staging table renamed in, and the old one dropped. Whenever a job
+    dies, :func:`scan_table` reads the old table or the new one, whole.
+    ``retries`` repeats a failed attempt; each attempt stages afresh, so
     a retry cannot leave partial or doubled rows.
     """
     spark = df.sparkSession
@@ -216,7 +312,7 @@ def overwrite_table(
     attempt = 0
     while True:
         try:
-            rows = _overwrite_once(spark, df, namespace, name, target, fmt, partition_by)
+            rows = _overwrite_once(spark, df, namespace, name, fmt, partition_by)
             break
         except Exception:
             if attempt >= retries:
@@ -234,46 +330,36 @@ def _overwrite_once(
     df: DataFrame,
     namespace: Namespace,
     name: str,
-    target: str,
     fmt: str,
     partition_by: Sequence[str] | None,
 ) -> int:
     token = uuid.uuid4().hex[:12]
     observation = Observation(f"rows_{token}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    if not table_exists(spark, namespace, name):
-        unfinished = _set_aside(spark, namespace, name)
-        if unfinished is None:
-            _write(observed, target, fmt, partition_by)
-            return _rows_written(observation, spark, target)
-        spark.sql(f"ALTER TABLE {unfinished} RENAME TO {target}")
-        if _partition_columns(spark, target):
-            _resync_partitions(spark, target)
-    stage_name = f"{name.strip()}__stage_{token}"
-    aside_name = f"{name.strip()}__prev_{token}"
-    stage = quote_name(namespace, stage_name)
-    aside = quote_name(namespace, aside_name)
+    stage, aside = _stage_name(name, token), _aside_name(name, token)
     try:
-        _write(observed, stage, fmt, partition_by)
+        _write(observed, quote_name(namespace, stage), fmt, partition_by)
+        rows = _rows_written(observation, spark, quote_name(namespace, stage))
     except Exception:
-        _drop_quietly(spark, stage)
+        _drop_quietly(spark, quote_name(namespace, stage))
         raise
-    rows = _rows_written(observation, spark, stage)
-    partitioned = bool(_partition_columns(spark, target))
-    spark.sql(f"ALTER TABLE {target} RENAME TO {aside}")
-    if partitioned:
-        _resync_partitions(spark, aside)
+    if not table_exists(spark, namespace, name):
+        cut_off = _cut_off(spark, namespace, name)
+        if cut_off is None:
+            _rename(spark, namespace, stage, name)
+            return rows
+        _rename(spark, namespace, _aside_name(name, cut_off), name)
+        _drop_quietly(spark, quote_name(namespace, _stage_name(name, cut_off)))
+    _rename(spark, namespace, name, aside)
     try:
-        spark.sql(f"ALTER TABLE {stage} RENAME TO {target}")
+        _rename(spark, namespace, stage, name)
     except Exception:
-        spark.sql(f"ALTER TABLE {aside} RENAME TO {target}")
-        if partitioned:
-            _resync_partitions(spark, target)
-        _drop_quietly(spark, stage)
+        _rename(spark, namespace, aside, name)
+        _drop_quietly(spark, quote_name(namespace, stage))
         raise
-    if partition_by:
-        _resync_partitions(spark, target)
-    spark.sql(f"DROP TABLE {aside}")
+    # The table just replaced, and any that an earlier replacement did not come to drop.
+    for superseded in _tokens(spark, namespace, _aside_name(name, "")):
+        _execute(spark, f"DROP TABLE IF EXISTS {quote_name(namespace, _aside_name(name, superseded))}")
     return rows
 
 
@@ -316,18 +402,19 @@ def overwrite_partitions(df: DataFrame, namespace: Namespace, name: str) -> Writ
     observation = Observation(f"rows_{token}")
     ordered = _clustered(df.select(*table_cols), _partition_columns(spark, target))
     observed = ordered.observe(observation, F.count(F.lit(1)).alias("rows"))
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
+    with _settings(spark, spark_sql_sources_partitionOverwriteMode="dynamic", **_SPREAD_SMALL):
         observed.write.insertInto(target, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
     # An empty write runs no task and so reports nothing.
     rows = int(observation.get.get("rows", 0))
     return WriteResult(plain_name(namespace, name), rows)
 
 
+def drop_partitions(spark: SparkSession, namespace: Namespace, name: str, column: str, values: Iterable) -> None:
+    """Remove the partitions of a table whose ``column`` has one of ``values``, with their rows."""
+    for value in values:
+        _execute(spark, f"ALTER TABLE {quote_name(namespace, name)} DROP IF EXISTS PARTITION ({quote_name(column)} = '{value}')")
+
+
 def set_description(spark: SparkSession, namespace: Namespace, name: str, description: str) -> None:
     """Attach a description to a stored table."""
     text = description.replace("\\", "\\\\").replace("'", "\\'")

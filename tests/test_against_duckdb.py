@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from refinery.plans import layers, profiles, steps, stored_sales, web
+from refinery.plans import customers, history, layers, profiles, recall, sales, steps, stored_sales, web
 from refinery.plans import reference_sql as sql
 from tests.helpers import assert_same_rows
 
@@ -65,6 +65,14 @@ JOBS = {
     "country_revenue_by_status": (profiles.country_revenue_by_status, sql.COUNTRY_STATUS_REVENUE_SQL),
     "customer_revenue_ranking": (profiles.customer_revenue_ranking, sql.CUSTOMER_REVENUE_TOP_100_SQL),
     "stored_gold_drift": (stored_sales.stored_gold_drift, sql.GOLD_DRIFT_SQL),
+    "recall_faulty_delivery": (recall.recall_faulty_delivery, sql.GOLD_AFTER_RECALL_SQL),
+    "order_state_history": (history.order_state_history, sql.ORDER_STATES_SQL),
+    "month_close_restatement": (history.month_close_restatement, sql.RESTATED_MONTHS_SQL),
+    "silver_change_feed": (history.silver_change_feed, sql.SILVER_CHANGES_SQL),
+    "customer_retention_cohorts": (customers.customer_retention_cohorts, sql.RETENTION_COHORTS_SQL),
+    "active_customers_28_days": (customers.active_customers_28_days, sql.ACTIVE_CUSTOMERS_SQL),
+    "all_channel_daily_sales": (sales.all_channel_daily_sales, sql.CHANNEL_SALES_SQL),
+    "later_cancelled_sales": (sales.later_cancelled_sales, sql.CANCELLED_SALES_SQL),
     "web_conflicting_orders": (web.web_conflicting_orders, sql.WEB_CONFLICTING_ORDERS_SQL),
 }
 

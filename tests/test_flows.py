@@ -14,17 +14,6 @@ from refinery.plans import orders, web
 from refinery.plans.stored_sales import gold_drift
 from refinery.sources.tables import ingest_typed
 
-AT = orders.DEFAULT_AT
-# Valid orders: one delivered twice, one still pending. Then one for each rule that drops a record.
-RAW7 = [
-    ("A-51", "2025-03-03T07:05:00Z", "K-9", "FR", 90.5, "COMPLETED"),
-    ("A-52", "2025-03-03T18:45:30Z", "K-4", "IT", 60.25, "COMPLETED"),
-    ("A-52", "2025-03-03T18:45:30Z", "K-4", "IT", 60.25, "COMPLETED"),
-    ("A-53", "2025-03-04T00:10:00Z", "K-9", "FR", 24.25, "PENDING"),
-    ("A-54", "2025-03-04T02:20:00Z", "K-2", "ES", 33.0, "CANCELLED"),
-    ("A-55", "2025-03-04T03:30:00Z", "K-7", "FR", -4.5, "COMPLETED"),
-    ("A-56", "2025-03-04T04:40:00Z", None, "IT", 12.0, "COMPLETED"),
-]
 LANDED = dt.datetime(2026, 1, 17, tzinfo=dt.timezone.utc)
 
 
@@ -42,20 +31,44 @@ def gold_rows(spark, rows):
     return sorted((tuple(r)[:5] for r in gold.collect()), key=lambda t: (t[0], t[1] or ""))
 
 
-def test_layers_on_the_seven_record_sample(spark):
-    bronze = orders.bronze_orders(raw(spark, RAW7))
-    assert bronze.count() == 7
+def order(order_id, time="2021-06-15T12:00:00Z", customer="C-1", country="NL", amount=10.0, status="COMPLETED"):
+    """A valid order record, but for what a test changes."""
+    return order_id, time, customer, country, amount, status
+
+
+def test_layers_add_up_what_the_rules_keep(spark):
+    """Twenty orders over two days and two countries, the n-th worth n euros and a quarter."""
+    sent = [order(f"O-{n}", f"2021-06-{15 + n % 2}T0{n % 10}:00:00Z", country="NL" if n <= 12 else "SE", amount=n + 0.25) for n in range(1, 21)]
+    bronze = orders.bronze_orders(raw(spark, sent))
+    assert bronze.count() == 20
     assert bronze.columns == orders.RAW_COLUMNS + ["ingestion_run_id", "ingested_at"]
-    silver = silver_of(spark, RAW7)
-    assert silver.columns == orders.SILVER_COLUMNS
-    assert sorted(r.order_id for r in silver.collect()) == ["A-51", "A-52", "A-53"]
-    assert gold_rows(spark, RAW7) == [
-        (dt.date(2025, 3, 3), "FR", 1, 90.5, 90.5),
-        (dt.date(2025, 3, 3), "IT", 1, 60.25, 60.25),
-        (dt.date(2025, 3, 4), "FR", 1, 24.25, 24.25),
-    ]
-    report = orders.sales_report(orders.daily_sales_from_raw(raw(spark, RAW7))).collect()
-    assert [(r.country, r.revenue, r.position) for r in report] == [("FR", 90.5, 1), ("IT", 60.25, 2), ("FR", 24.25, 3)]
+    assert silver_of(spark, sent).columns == orders.SILVER_COLUMNS
+    totals = {}
+    for n in range(1, 21):
+        totals.setdefault((dt.date(2021, 6, 15 + n % 2), "NL" if n <= 12 else "SE"), []).append(n + 0.25)
+    found = gold_rows(spark, sent)
+    assert {(day, country): (count, revenue) for day, country, count, revenue, _ in found} == {k: (len(v), sum(v)) for k, v in totals.items()}
+    report = orders.sales_report(orders.daily_sales_from_raw(raw(spark, sent)), 3).collect()
+    assert [(r.revenue, r.position) for r in report] == [(r, i) for i, r in enumerate(sorted(map(sum, totals.values()), reverse=True)[:3], 1)]
+
+
+@pytest.mark.parametrize(
+    ("change", "kept"),
+    [
+        ({}, True),
+        ({"status": " pending"}, True),
+        ({"customer": ""}, True),
+        ({"status": "CANCELLED"}, False),
+        ({"status": None}, False),
+        ({"amount": -0.01}, False),
+        ({"amount": None}, False),
+        ({"customer": None}, False),
+        ({"time": "tomorrow"}, False),
+        ({"time": None}, False),
+    ],
+)
+def test_each_silver_rule_alone(spark, change, kept):
+    assert silver_of(spark, [order("O-1", **change)]).count() == kept
 
 
 def test_filters_run_before_dedup(spark):
@@ -133,8 +146,8 @@ def test_rounding_of_group_money(spark):
 
 
 def test_silver_is_idempotent_under_repeated_input(spark):
-    once = silver_of(spark, RAW7)
-    twice = silver_of(spark, RAW7 + RAW7)
+    sent = [order(f"O-{n % 4}", f"2021-06-{10 + n}", amount=float(n % 3)) for n in range(9)]
+    once, twice = silver_of(spark, sent), silver_of(spark, sent + sent)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
 
 
@@ -148,22 +161,12 @@ def test_rejects_list_failed_rules_in_order(spark):
     assert got == [("O-1", ("time", "customer", "amount", "status")), ("O-3", ("amount",))]
 
 
-# Three good web orders and one that breaks both rules, made up for the tests.
-WEB4 = [
-    ("W-7", "2025-03-03T07:05:00Z", "FR", 90.5),
-    ("W-8", "2025-03-03 18:45:30", "IT", 60.25),
-    ("W-9", "2025-03-04", "FR", 24.25),
-    ("W-10", "soon", "ES", -3.0),
-]
-
-
-def test_web_pipeline_sample(spark):
-    raw_web = ingest_typed(spark, WEB4, web.WEB_ORDER_SCHEMA)
-    clean = web.clean_web_orders(raw_web)
+def test_web_orders_are_summed_per_country_as_sent(spark):
+    sent = [(f"W-{n}", f"2022-02-0{1 + n % 9}", ("PT", "pt", None)[n % 3], 1.5 * n) for n in range(10)]  # the first is worth nothing
+    clean = web.clean_web_orders(ingest_typed(spark, sent, web.WEB_ORDER_SCHEMA))
     assert clean.columns == ["order_id", "order_ts", "country", "amount", "order_timestamp"]
-    assert clean.count() == 3
-    summary = sorted(map(tuple, web.country_summary(clean).collect()))
-    assert summary == [("FR", 2, 114.75), ("IT", 1, 60.25)]
+    summary = {r.country: (r.order_count, r.revenue) for r in web.country_summary(clean).collect()}
+    assert summary == {"PT": (3, 27.0), "pt": (3, 18.0), None: (3, 22.5)}
 
 
 @pytest.mark.parametrize(
@@ -183,8 +186,9 @@ def test_web_repeats_count_once_in_orders_twice_in_revenue(spark):
     rows = [("P-1", "2020-01-01", " hu ", 8.0), ("P-1", "2020-01-01", " hu ", 8.0), ("P-2", "2020-01-01", "HU", 1.0)]
     summary = sorted(map(tuple, web.country_summary(web.clean_web_orders(ingest_typed(spark, rows, web.WEB_ORDER_SCHEMA))).collect()))
     assert summary == [(" hu ", 1, 16.0), ("HU", 1, 1.0)]
-    failures = dict(map(tuple, web.expectation_failures(ingest_typed(spark, WEB4, web.WEB_ORDER_SCHEMA)).collect()))
-    assert failures == {"valid_amount": 1, "valid_timestamp": 1, "dropped": 1, "kept": 3}
+    rows += [("P-3", "never", "HU", 0.0), ("P-4", "never", "HU", 2.0), ("P-5", "2020-01-01", "HU", -2.0)]
+    failures = dict(map(tuple, web.expectation_failures(ingest_typed(spark, rows, web.WEB_ORDER_SCHEMA)).collect()))
+    assert failures == {"valid_amount": 2, "valid_timestamp": 2, "dropped": 3, "kept": 3}
 
 
 def test_conflicting_web_orders_only_count_amounts_that_reach_revenue(spark):

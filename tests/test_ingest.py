@@ -6,6 +6,9 @@ The records below are made up for the tests.
 from __future__ import annotations
 
 import json
+import os
+
+import pytest
 
 from refinery.plans.orders import RAW_COLUMNS, RAW_ORDER_SCHEMA
 from refinery.sources.tables import ingest_typed
@@ -65,3 +68,29 @@ def test_a_column_that_only_some_files_have_keeps_its_values(spark, tmp_path):
     found = ingest_typed(spark, path, RAW_ORDER_SCHEMA)
     assert sorted((r.order_id, r.status) for r in found.collect()) == [("O-1", None), ("O-2", "PENDING")]
     assert "RoundRobin" not in found._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_files_of_different_types_in_any_order(spark, tmp_path, order):
+    folder = f"{tmp_path}/some orders"
+    parts = [
+        spark.createDataFrame([("O-1", 12.5), ("O-2", float("nan"))], "order_id string, amount double"),
+        spark.createDataFrame([("O-3", "7.25"), ("O-4", "n/a"), ("O-5", None)], "order_id string, amount string"),
+        spark.createDataFrame([("O-6", 3, "web")], "order_id string, amount int, channel string"),
+        spark.createDataFrame([("O-7", 1.5)], "order_id string, amount double"),
+    ]
+    for part in parts[::order]:
+        part.coalesce(1).write.mode("append").parquet(folder)
+    for source in (folder, [f"{folder}/{f}" for f in os.listdir(folder) if f.endswith(".parquet")]):
+        found = ingest_typed(spark, source, "order_id string, amount double, channel string", keep_unread=["amount"])
+        assert found.columns == ["order_id", "amount", "channel", "unread_amount"]
+        rows = sorted((r.order_id, str(r.amount), r.channel, r.unread_amount) for r in found.collect())
+        assert rows == [
+            ("O-1", "12.5", None, None),
+            ("O-2", "nan", None, None),
+            ("O-3", "7.25", None, None),
+            ("O-4", "None", None, "n/a"),
+            ("O-5", "None", None, None),
+            ("O-6", "3.0", "web", None),
+            ("O-7", "1.5", None, None),
+        ]

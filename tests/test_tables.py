@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from refinery.sources import compaction, tables
 from refinery.sources import (
     materialize_dataset,
     overwrite_partitions,
@@ -13,6 +15,7 @@ from refinery.sources import (
     scan_table,
     table_description,
 )
+from refinery.sources.compaction import compact_partitions, partition_files
 
 
 def test_quote_name():
@@ -89,14 +92,54 @@ def test_names_of_three_parts(spark):
     assert table_description(spark, ("spark_catalog", "t_three"), "target") == "Four numbers"
 
 
-def test_a_replacement_cut_off_between_its_renames(spark):
-    overwrite_table(spark.range(3), "t_cut", "target")
-    # As after a death between the two renames: only the table set aside is left.
-    spark.sql("ALTER TABLE t_cut.target RENAME TO t_cut.target__prev_0a1b")
-    assert scan_table(spark, "t_cut", "target").count() == 3
-    overwrite_table(spark.range(5), "t_cut", "target")
-    assert scan_table(spark, "t_cut", "target").count() == 5
-    assert [t.name for t in spark.catalog.listTables("t_cut")] == ["target"]
+class Stop(BaseException):
+    """A job that dies: nothing catches it."""
+
+
+def stop_at(monkeypatch, step):
+    """Let the job die just before its catalog change number ``step``; returns the list of changes made."""
+    made = []
+
+    def execute(spark, statement):
+        if len(made) == step:
+            raise Stop
+        made.append(statement)
+        spark.sql(statement)
+
+    monkeypatch.setattr(tables, "_execute", execute)
+    return made
+
+
+@pytest.mark.parametrize("partition_by", [None, ["part"]])
+def test_a_table_is_whole_whenever_replacements_stop(spark, monkeypatch, partition_by):
+    """Two replacements in turn die at every pair of steps; readers see the rows of one write, never older ones."""
+    namespace = ("spark_catalog", f"t_stop_{len(partition_by or [])}")
+
+    def version(n):
+        return spark.range(10 * n).withColumn("part", F.col("id") % 2)
+
+    def stored():
+        return scan_table(spark, namespace, "target").count() // 10
+
+    for first, second in [(i, j) for i in range(4) for j in range(4)]:
+        overwrite_table(version(1), namespace, "target", partition_by=partition_by)
+        seen = {1}
+        for n, step in ((2, first), (3, second)):
+            stop_at(monkeypatch, step)
+            try:
+                overwrite_table(version(n), namespace, "target", partition_by=partition_by)
+                assert stored() == n
+            except Stop:
+                pass
+            monkeypatch.undo()
+            assert stored() in seen | {n}, (first, second)
+            seen = {stored()}
+        overwrite_table(version(4), namespace, "target", partition_by=partition_by)
+        assert stored() == 4
+        # A table that someone drops on purpose stays dropped, whatever was left behind.
+        spark.sql(f"DROP TABLE {quote_name(namespace, 'target')}")
+        with pytest.raises(AnalysisException):
+            scan_table(spark, namespace, "target")
 
 
 def test_an_empty_partition_write_reports_no_rows(spark):
@@ -104,3 +147,38 @@ def test_an_empty_partition_write_reports_no_rows(spark):
     overwrite_table(base, "t_none", "target", partition_by=["d"])
     assert overwrite_partitions(base.limit(0), "t_none", "target").rows_written == 0
     assert overwrite_partitions(base, "t_none", "target").rows_written == 1
+
+
+def test_compaction_merges_each_partition_once(spark, monkeypatch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS t_compact")
+    rows = spark.createDataFrame([(i, "x" * (i % 5), None if i % 7 == 0 else i % 3) for i in range(60)], "id int, text string, part int")
+    for n in range(3):
+        rows.where(f"id % 3 = {n} OR part = 1").repartition(2).write.mode("append").partitionBy("part").saveAsTable("t_compact.target")
+    rows.where("part = 2").coalesce(1).write.mode("append").partitionBy("part").saveAsTable("t_compact.target")
+    before = sorted(map(tuple, spark.table("t_compact.target").collect()), key=str)
+
+    def files():
+        return {r.part: r.files for r in partition_files(spark, "t_compact", "target", "part").collect()}
+
+    def rows_now():
+        return sorted(map(tuple, spark.table("t_compact.target").collect()), key=str)
+
+    many = files()
+    assert min(many.values()) > 1
+    for step in range(4):  # dies before its first change of the catalog, then before later ones
+        monkeypatch.setattr(compaction, "_execute", tables._execute)
+        stop_at(monkeypatch, step)
+        monkeypatch.setattr(compaction, "_execute", tables._execute)
+        try:
+            compact_partitions(spark, "t_compact", "target", "part")
+        except Stop:
+            pass
+        monkeypatch.undo()
+        assert rows_now() == before
+    compact_partitions(spark, "t_compact", "target", "part")
+    assert rows_now() == before and set(files().values()) == {1}
+    assert compact_partitions(spark, "t_compact", "target", "part") == []
+    # Rows appended later are merged with the rest.
+    rows.where("part = 1").write.mode("append").partitionBy("part").saveAsTable("t_compact.target")
+    assert compact_partitions(spark, "t_compact", "target", "part") == [1]
+    assert len(rows_now()) == len(before) + rows.where("part = 1").count()
