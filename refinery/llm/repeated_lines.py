@@ -1,135 +1,123 @@
-"""Removing passages that repeat within and across documents, by windows of lines.
+"""Removing passages that repeat within and across documents, by windows of three lines.
 
-Windows are three consecutive lines, or fewer if they have many words. Where a
-window occurs again later, its words are covered; overlapping windows merge, so
-a long repeated passage goes as a whole, while one common line between different
-neighbours stays. The first occurrence always remains.
+Three consecutive lines are a window. Where a window occurs again later, its
+words are covered; overlapping windows merge, so a long repeated passage goes as
+a whole, while one common line between different neighbours stays. The first
+occurrence always remains.
 
 Long paragraphs often stand on one line of text, so a sentence's end counts as
-a line's end too. Longer lines are cut into pieces where the words themselves say
-so, hence at the same places wherever a passage occurs. Every passage of 50 words
-holds a window, even if it starts and ends inside a line; of such a passage up to
-15 words may remain at either end.
+a line's end too. Lines of more than ten words are cut into shorter ones where
+the words themselves say so, hence at the same places wherever a passage occurs.
+Every passage of 50 words therefore holds a window, even if it starts and ends
+inside a line; of such a passage up to 15 words may remain at either end.
 """
 
 from __future__ import annotations
 
 import re
-from itertools import chain, groupby, islice, pairwise
+from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from refinery.llm.columns import unused_name, with_computed
 from refinery.llm.storage import read_table, stored
 
 WINDOW_LINES = 3
 
-#: Windows of fewer words, such as three headings of one word, repeat by chance.
+#: Windows of fewer words, such as three headings of one word, repeat by chance and go on until they have as many.
 LEAST_WORDS = 10
 
-#: This many words are a window, however few lines they fill.
-MANY_WORDS = 20
-
 #: Longer lines are cut before the word of smallest hash among any ``CUT_AMONG`` neighbours. A passage of 50 words
-#: loses 15 at most on either side to pieces that it shares in part, which leaves ``MANY_WORDS``.
-LONG_LINE = 16
+#: loses 15 at most on either side to lines that it shares in part, and three lines fit into the rest.
+LONG_LINE = 10
 CUT_AMONG = 8
 
-_WORD = re.compile(r"\s*\S+\s*")
-_LINE_END = re.compile(r"\n|(?<=[.!?])[ \t]+")
+#: Texts are split together up to about this many characters; a longer one is split alone.
+CHARS_TOGETHER = 1_000_000
+
+#: Words whose hashes a task remembers, some 150 bytes each.
+KNOWN_WORDS = 300_000
 
 #: Any odd number of 64 bits.
 _FACTOR = 0x9E3779B97F4A7C15
 
+SPLIT = StructType([StructField("windows", ArrayType(LongType())), StructField("n_lines", LongType()), StructField("repeats", BooleanType())])
+CLEANED = StructType([StructField("text", StringType()), StructField("n_lines", LongType()), StructField("n_removed", LongType())])
+
+
+class _Hashes(dict):
+    """64-bit hashes of words; the lowest bit says whether a word ends a sentence."""
+
+    def __missing__(self, word: str) -> int:
+        found = xxhash.xxh64_intdigest(word) & ~1 | word.endswith((".", "!", "?"))
+        if len(self) < KNOWN_WORDS:
+            self[word] = found
+        return found
+
 
-def lines(text: str | None) -> list[tuple[int, int]]:
-    """``(start, end)`` of every line or sentence with a visible character, line end included."""
-    found, start = [], 0
-    for end in [*(m.end() for m in _LINE_END.finditer(text or "")), len(text or "")]:
-        if end > start and not text[start:end].isspace():
-            found.append((start, end))
-            start = end
-        elif found:  # empty lines belong to the line before
-            found[-1] = (found[-1][0], end)
-            start = end
-    return found
-
-
-def cuts(lines_of_words: list[list[str]]) -> list[list[int]]:
-    """For each line, the positions of the words at which it is cut."""
-    sizes = np.array([len(words) for words in lines_of_words])
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, chain.from_iterable(lines_of_words)), np.int64, sizes.sum())
-    # The smallest of a hash and its position below it; windows across two lines don't count.
-    order = hashes << 31 | np.arange(len(hashes))
-    least = order[: len(order) - CUT_AMONG + 1]
+_hashes = _Hashes()
+
+
+class Windows(NamedTuple):
+    """The windows of some texts, in order, and the words and lines they consist of."""
+
+    hashes: np.ndarray
+    text: np.ndarray  # for each window the number of its text
+    first: np.ndarray  # its first word, counted over all texts
+    after: np.ndarray  # and the word after it
+    texts: np.ndarray  # the first word of each text, and the end
+    lines: np.ndarray  # for each word the number of its line, over all texts
+
+
+def _cuts(words: np.ndarray, lines: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The words at which long lines are cut."""
+    # The smallest of a hash and its position below it.
+    order = (words >> np.uint64(33)).astype(np.int64) << 32 | np.arange(len(words))
+    least = order[: max(len(order) - CUT_AMONG + 1, 0)]
     for shift in range(1, CUT_AMONG):
         least = np.minimum(least, order[shift : shift + len(least)])
-    line = np.repeat(np.arange(len(sizes)), sizes)
-    least = least[line[: len(least)] == line[CUT_AMONG - 1 :]] & (1 << 31) - 1
-    inside = np.zeros(len(order), bool)
-    inside[least] = True
-    starts = np.cumsum(sizes) - sizes
-    inside[starts] = False
-    found = np.flatnonzero(inside)
-    places, ends = (found - starts[line[found]]).tolist(), np.searchsorted(found, starts + sizes).tolist()
-    return [places[a:b] for a, b in pairwise([0, *ends])]
-
-
-def pieces(text: str | None, spans: list[tuple[int, int]]) -> tuple[list[list[str]], list[int]]:
-    """The words of every piece of the lines ``spans``, and for each piece the number of its line."""
-    words = [text[a:b].split() for a, b in spans]
-    long = [i for i, w in enumerate(words) if len(w) > LONG_LINE]
-    if not long:
-        return words, list(range(len(words)))
-    found, line, done = [], [], 0
-    for i, places in zip(long, cuts([words[i] for i in long])):
-        found += words[done:i]
-        line += range(done, i)
-        found += [words[i][a:b] for a, b in pairwise([0, *places, len(words[i])])]
-        line += [i] * (len(places) + 1)
-        done = i + 1
-    return found + words[done:], [*line, *range(done, len(words))]
-
-
-def windows(parts: list[list[str]], line: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first piece and end of each window of pieces, in order; white space makes no difference.
-
-    From every piece a window reaches as far as it must to be long enough, and
-    from every line's end as far back. So all of a repeated passage is covered
-    that is long enough as a whole. A document of fewer than three lines is a
-    window too.
+    inside = (lines[: len(least)] == lines[len(lines) - len(least) :]) & (sizes[lines[: len(least)]] > LONG_LINE)
+    return least[inside] & (1 << 32) - 1
+
+
+def windows(texts: list[str | None]) -> Windows:
+    """All windows of some texts; white space makes no difference.
+
+    A text of fewer than three lines is one window, unless it has fewer than
+    ``LEAST_WORDS`` words.
     """
-    n = len(parts)
-    before = np.zeros(n + 1, np.int64)  # words before each border
-    np.cumsum(np.fromiter(map(len, parts), np.int64, n), out=before[1:])
-    lines_at = np.flatnonzero(np.diff(np.array([-1, *line, n + 1])))  # borders between lines, both ends included
-    if before[-1] < LEAST_WORDS:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    starts = np.arange(n)
-    third = np.searchsorted(lines_at, starts) + WINDOW_LINES
-    after = np.where(third < len(lines_at), lines_at[np.minimum(third, len(lines_at) - 1)], n + 1)
-    after = np.maximum(after, np.searchsorted(before, before[:-1] + LEAST_WORDS))
-    after = np.minimum(after, np.searchsorted(before, before[:-1] + MANY_WORDS))
-
-    ends = lines_at[1:]
-    first = np.concatenate([np.full(WINDOW_LINES - 1, -1), lines_at])[: len(ends)]
-    first = np.minimum(first, np.searchsorted(before, before[ends] - LEAST_WORDS, "right") - 1)
-    first = np.maximum(first, np.searchsorted(before, before[ends] - MANY_WORDS, "right") - 1)
-
-    pairs = np.concatenate([(starts * (n + 1) + after)[after <= n], (first * (n + 1) + ends)[first >= 0]])
-    if len(ends) < WINDOW_LINES:
-        pairs = np.append(pairs, n)
-    first, after = np.divmod(np.unique(pairs), n + 1)
-    # Sums of piece hashes times powers of an odd number, shifted back to the window's start.
-    hashes = np.fromiter((xxhash.xxh64_intdigest(" ".join(p)) for p in parts), np.uint64, n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(hashes * _powers(_FACTOR, n), out=sums[1:])
-    return ((sums[after] - sums[first]) * _powers(pow(_FACTOR, -1, 1 << 64), n)[first]).view(np.int64), first, after
+    split = [[part.split() for part in (t or "").split("\n")] for t in texts]
+    sizes = np.fromiter(map(len, chain.from_iterable(split)), np.int64)
+    words = np.fromiter(map(_hashes.__getitem__, chain.from_iterable(chain.from_iterable(split))), np.uint64, sizes.sum())
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    starts_text = ends[np.concatenate([[0], np.cumsum([len(parts) for parts in split], dtype=np.int64)])]
+
+    begins = np.zeros(len(words) + 1, bool)
+    begins[ends] = True
+    begins[1:] |= words & np.uint64(1) == 1
+    lines = np.cumsum(begins[:-1]) - 1
+    begins[_cuts(words, lines, np.bincount(lines))] = True
+    begins[-1] = True
+    borders = np.flatnonzero(begins)  # of the lines after cutting
+
+    first = np.arange(len(borders) - 1)
+    after = np.maximum(first + WINDOW_LINES, np.searchsorted(borders, borders[:-1] + LEAST_WORDS))
+    text = np.searchsorted(starts_text, borders[:-1], "right") - 1
+    end = np.searchsorted(borders, starts_text[text + 1])
+    whole = (borders[:-1] == starts_text[text]) & (starts_text[text + 1] - borders[:-1] >= LEAST_WORDS)
+    after = np.where(whole, np.minimum(after, end), after)
+    kept = after <= end
+    text, first, after = text[kept], borders[first[kept]], borders[after[kept]]
+    # Sums of word hashes times powers of an odd number, shifted back to the window's start.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(_FACTOR, len(words)), dtype=np.uint64)])
+    hashes = (sums[after] - sums[first]) * _powers(pow(_FACTOR, -1, 1 << 64), len(words))[first]
+    return Windows(hashes.view(np.int64), text, first, after, starts_text, lines)
 
 
 def _powers(factor: int, n: int) -> np.ndarray:
@@ -139,72 +127,113 @@ def _powers(factor: int, n: int) -> np.ndarray:
     return np.cumprod(found)
 
 
-def without_repeats(text: str | None, seen_before: list[int] | None) -> tuple[str | None, int, int]:
-    """The text without words covered by repeated windows, its number of lines, and how many of them lost words.
+def _occurred(found: Windows) -> np.ndarray:
+    """Whether each window occurs earlier in its own text."""
+    order = np.lexsort([found.hashes, found.text])
+    again = np.zeros(len(order), bool)
+    same = (found.hashes[order[1:]] == found.hashes[order[:-1]]) & (found.text[order[1:]] == found.text[order[:-1]])
+    again[order[1:]] = same
+    return again
+
+
+def _line_counts(found: Windows) -> np.ndarray:
+    """How many lines each text has."""
+    new = np.concatenate([[0], np.cumsum(np.diff(found.lines, prepend=-1) > 0)])
+    return np.diff(new[found.texts])
+
+
+def _together(texts: list[str | None]) -> Iterator[slice]:
+    """Stretches of a list of texts that are split together."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text or "") > CHARS_TOGETHER:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text or "")
+    yield slice(start, len(texts))
 
-    ``seen_before`` are hashes of windows that an earlier document has;
-    windows that repeat within the text are found here.
+
+def split_texts(texts: list[str | None]) -> list[dict]:
+    """A row of ``SPLIT`` for every text: its different windows, its lines, and whether a window repeats in it."""
+    rows = []
+    for part in _together(texts):
+        found = windows(texts[part])
+        again = _occurred(found)
+        size = len(texts[part])
+        repeats = np.bincount(found.text[again], minlength=size) > 0
+        different = np.split(found.hashes[~again], np.searchsorted(found.text[~again], np.arange(1, size)))
+        rows += [dict(zip(SPLIT.names, row)) for row in zip(different, _line_counts(found).tolist(), repeats.tolist())]
+    return rows[: len(texts)]
+
+
+def without_repeats(texts: list[str | None], seen_before: list[list[int] | None]) -> list[dict]:
+    """A row of ``CLEANED`` for every text: without repeated words, its lines, and how many of them lost words.
+
+    ``seen_before`` are hashes of each text's windows that an earlier document
+    has; windows that repeat within a text are found here.
     """
-    spans = lines(text)
-    parts, line = pieces(text, spans)
-    hashes, first, after = windows(parts, line)
-    repeated = np.ones(len(hashes), bool)
-    repeated[np.unique(hashes, return_index=True)[1]] = False
-    repeated |= np.isin(hashes, np.array(seen_before or [], np.int64))
-    if not repeated.any():
-        return text, len(spans), 0
-    change = np.zeros(len(parts) + 1, np.int64)
-    np.add.at(change, first[repeated], 1)
-    np.add.at(change, after[repeated], -1)
-    covered = (np.cumsum(change)[:-1] > 0).tolist()
-    kept = []
-    for i, of_line in groupby(range(len(parts)), line.__getitem__):
-        gone = [(covered[k], len(parts[k])) for k in of_line]
-        if not any(g for g, _ in gone):
-            kept.append(text[slice(*spans[i])])
-        elif not all(g for g, _ in gone):
-            words = iter(_WORD.findall(text, *spans[i]))
-            kept += [w for g, size in gone for w in islice(words, size) if not g]
-    return "".join(kept), len(spans), len({i for i, gone in zip(line, covered) if gone})
-
-
-def windows_seen_before(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, seen)``: for each document, its windows that a document of smaller id has too.
+    rows = []
+    for text, seen in zip(texts, seen_before):
+        found = windows([text])
+        n_lines = int(_line_counts(found)[0])
+        repeated = _occurred(found) | np.isin(found.hashes, np.array(seen or [], np.int64))
+        if not repeated.any():
+            rows.append({"text": text, "n_lines": n_lines, "n_removed": 0})
+            continue
+        change = np.zeros(len(found.lines) + 1, np.int64)
+        np.add.at(change, found.first[repeated], 1)
+        np.add.at(change, found.after[repeated], -1)
+        covered = np.cumsum(change)[:-1] > 0
+        # White space goes with the word before it, or at the start with the first.
+        starts = [0, *(m.start() for m in re.finditer(r"\S+", text))][: len(covered) + 1]
+        starts = [0, *starts[2:], len(text)]
+        turns = np.flatnonzero(np.diff(covered, prepend=True, append=True)).tolist()
+        kept = "".join(text[starts[a] : starts[b]] for a, b in zip(turns[::2], turns[1::2]))
+        rows.append({"text": kept, "n_lines": n_lines, "n_removed": len(np.unique(found.lines[covered]))})
+    return rows
+
+
+def repeats_of_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(doc_id, n_lines, repeats, seen)``: whether windows repeat in a document, and which one of smaller id has too.
 
     Counts and smallest ids are combined before the shuffle and joined back,
     so a passage may occur in any share of the documents.
     """
-
-    def distinct(texts: list) -> list:
-        return [np.unique(windows(*pieces(t, lines(t)))[0]).tolist() for t in texts]
-
-    arrays = with_computed(docs.where(F.col(id_col).isNotNull()), text_col, "windows", ArrayType(LongType()), distinct, [id_col])
-    found = stored(arrays.select(F.col(id_col).alias("doc_id"), "windows"), "windows")
-    found = found.select("doc_id", F.explode("windows").alias("window"))
+    split = with_computed(docs.where(F.col(id_col).isNotNull()), text_col, "split", SPLIT, split_texts, [id_col])
+    split = stored(split.select(F.col(id_col).alias("doc_id"), "split.*"), "windows")
+    found = split.select("doc_id", F.explode("windows").alias("window"))
     first = found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = found.join(first.select("window", "first"), "window").where(F.col("doc_id") > F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set("window").alias("seen"))
+    both = split.select("doc_id", "n_lines", "repeats").unionByName(later.select("doc_id", "window"), allowMissingColumns=True)
+    return both.groupBy("doc_id").agg(
+        F.max("n_lines").alias("n_lines"), F.bool_or("repeats").alias("repeats"), F.collect_set("window").alias("seen")
+    )
 
 
 def deduplicated_lines(
     docs: DataFrame, name: str, keep: list[str] | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The columns ``keep`` of ``docs`` (None: all) and a struct ``name``: remaining text, lines, lines removed.
+    """The columns ``keep`` of ``docs`` (None: all) and a struct ``name``: remaining text, lines, lines that lost words.
 
     Documents count in the order of their ids. Rows that share an id count as
     one document: neither loses what both have. Rows without an id only lose
-    what repeats within themselves. NULL texts stay NULL.
+    what repeats within themselves. NULL texts stay NULL. Only texts with a
+    repeated window are split a second time.
     """
-    seen = windows_seen_before(docs, id_col, text_col).withColumnRenamed("doc_id", unused_name(docs, "seen_id"))
-    both = docs.join(seen, docs[id_col] == seen[seen.columns[0]], "left")
-    pair = unused_name(docs, "pair")
-    paired = both.select(*(docs[c] for c in docs.columns), F.struct(docs[text_col].alias("text"), seen["seen"]).alias(pair))
-    kind = StructType([StructField("text", StringType()), StructField("n_lines", LongType()), StructField("n_removed", LongType())])
+    known = repeats_of_documents(docs, id_col, text_col).withColumnRenamed("doc_id", unused_name(docs, "known_id"))
+    both = docs.join(known, docs[id_col] == known[known.columns[0]], "left")
+    row = unused_name(docs, "row")
+    told = F.struct(docs[text_col].alias("text"), *(known[c] for c in ("n_lines", "repeats", "seen")))
+    paired = both.select(*(docs[c] for c in docs.columns), told.alias(row))
 
     def cleaned(rows: list[dict]) -> list[dict]:
-        return [dict(zip(kind.names, without_repeats(r["text"], r["seen"]))) for r in rows]
+        found = [{"text": r["text"], "n_lines": r["n_lines"], "n_removed": 0} for r in rows]
+        touched = [i for i, r in enumerate(rows) if r["seen"] or r["repeats"] is not False]
+        for i, new in zip(touched, without_repeats([rows[i]["text"] for i in touched], [rows[i]["seen"] for i in touched])):
+            found[i] = new
+        return found
 
-    return with_computed(paired, pair, name, kind, cleaned, docs.columns if keep is None else keep)
+    return with_computed(paired, row, name, CLEANED, cleaned, docs.columns if keep is None else keep)
 
 
 def document_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,36 +3,50 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+import re
+from itertools import chain
 
-from refinery.llm.repeated_lines import LEAST_WORDS, MANY_WORDS, deduplicated_lines, lines, pieces, windows, without_repeats
+from refinery.llm import repeated_lines
+from refinery.llm.repeated_lines import LEAST_WORDS, LONG_LINE, deduplicated_lines, document_repeated_lines, windows, without_repeats
 
 SCHEMA = "doc_id bigint, text string, seen string, pair int"
 
 
+def plain_lines(text):
+    """The lines and sentences of a text as lists of words, none long enough to be cut."""
+    found = [part.split() for line in (text or "").split("\n") for part in re.split(r"(?<=[.!?])\s+", line)]
+    assert max(map(len, found)) <= LONG_LINE
+    return [words for words in found if words]
+
+
 def plain_result(rows):
-    """Which lines of each document remain, by comparing every run of lines with all before it."""
-    texts = {i: [t[a:b] for a, b in lines(t)] for i, t in sorted(rows)}
+    """The words that remain of each document, by comparing every three lines with all before them."""
     seen, kept = set(), {}
-    for i, parts in texts.items():
+    for i, text in sorted(rows):
+        parts = plain_lines(text)
         gone = set()
-        for a, b in combinations(range(len(parts) + 1), 2):
-            run = tuple(" ".join(p.split()) for p in parts[a:b])
-            size = len(" ".join(run).split())
-            if size >= MANY_WORDS or (size >= LEAST_WORDS and (b - a >= 3 or b - a == len(parts))):
-                gone |= set(range(a, b)) if run in seen else set()
-                seen.add(run)
-        kept[i] = "".join(p for k, p in enumerate(parts) if k not in gone)
+        for a in range(len(parts)):
+            fitting = [b for b in range(a + 3, len(parts) + 1) if sum(map(len, parts[a:b])) >= LEAST_WORDS]
+            if not fitting and a == 0 and sum(map(len, parts)) >= LEAST_WORDS:
+                fitting = [len(parts)]
+            if fitting:
+                window = tuple(chain.from_iterable(parts[a : fitting[0]]))
+                gone |= set(range(a, fitting[0])) if window in seen else set()
+                seen.add(window)
+        kept[i] = [w for k, part in enumerate(parts) if k not in gone for w in part]
     return kept
 
 
-def test_matches_a_plain_search(spark):
+def test_matches_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "CHARS_TOGETHER", 500)
     rng = random.Random(8)
     pool = [f"{w} is line number {w} here" + rng.choice(["\n", ". ", "!\n\n", "? "]) for w in "abcdefg"] + ["No. ", "\n \n", "- "]
-    rows = [(i, "".join(rng.choices(pool, k=rng.randint(0, 14)))) for i in range(120)]
+    rows = [(i, "".join(rng.choices(pool, k=rng.randint(0, 14)))) for i in range(200)]
+    rows = [(i, t) for i, t in rows if max(map(len, map(str.split, re.split(r"\n|(?<=[.!?])\s+", t)))) <= LONG_LINE]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA).repartition(6)
-    found = {r.doc_id: r.found.text for r in deduplicated_lines(docs, "found").collect()}
-    assert found == {i: t if len(lines(t)) == 0 else plain_result(rows)[i] for i, t in rows}
+    found = {r.doc_id: r.found for r in deduplicated_lines(docs, "found").collect()}
+    assert {i: f.text.split() for i, f in found.items()} == plain_result(rows)
+    assert {i: f.n_lines for i, f in found.items()} == {i: len(plain_lines(t)) for i, t in rows}
 
 
 def test_a_long_passage_goes_and_a_common_line_stays(spark):
@@ -55,7 +69,7 @@ def test_any_passage_of_fifty_words_is_found():
     for full_stops in [0, 0.02, 0.07, 0.3] * 100:
         passage = words(50, full_stops)
         one, two = (f"{words(rng.randint(1, 60), full_stops)} {passage} {words(rng.randint(1, 60), full_stops)}" for _ in range(2))
-        left = without_repeats(two, windows(*pieces(one, lines(one)))[0].tolist())[0].split()
+        left = without_repeats([two], [windows([one]).hashes.tolist()])[0]["text"].split()
         before, after = two.split(passage)
         assert len(left) <= len(two.split()) - 20
         assert left[: len(before.split())] == before.split() and left[-len(after.split()) :] == after.split()
@@ -67,3 +81,15 @@ def test_copies_of_short_documents_go(spark):
     rows = [(i, t, "x", 1) for i, t in enumerate([one_line, long_line, one_line, long_line, "too short. to count"] + ["too short. to count"])]
     found = deduplicated_lines(spark.createDataFrame(rows, SCHEMA), "found", ["doc_id"]).orderBy("doc_id").collect()
     assert [r.found.text for r in found] == [one_line, long_line, "", "", rows[4][1], rows[4][1]]
+
+
+def test_job_over_very_long_and_empty_documents(spark, tmp_path):
+    long = " ".join(f"w{i}" for i in range(50_000))
+    texts = [None, "", " \n", long, f"before {long} after", "short"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_repeated_lines(spark, str(tmp_path))
+    assert found.dtypes == [("doc_id", "bigint"), ("text", "string"), ("n_lines", "bigint"), ("n_removed", "bigint")]
+    rows = {r.doc_id: r for r in found.collect()}
+    assert [rows[i].text for i in (0, 1, 2, 3, 5)] == [None, "", " \n", long, "short"]
+    assert len(rows[4].text.split()) < 40 and rows[4].text.startswith("before ") and rows[4].text.endswith(" after")
+    assert (rows[4].n_lines, rows[4].n_removed) == (1, 1)
