@@ -6,8 +6,9 @@ a whole, while one common line between different neighbours stays. The first
 occurrence always remains.
 
 Long paragraphs often stand on one line of text, so a sentence's end counts as
-a line's end too. Lines of more than ten words are cut into shorter ones where
-the words themselves say so, hence at the same places wherever a passage occurs.
+a line's end too. Lines of more than nine words are halved, and those of more than
+15 cut where the words themselves say so, hence at the same places wherever a
+passage occurs.
 Every passage of 50 words therefore holds a window, even if it starts and ends
 inside a line; of such a passage up to 15 words may remain at either end.
 """
@@ -33,10 +34,12 @@ WINDOW_LINES = 3
 #: Windows of fewer words, such as three headings of one word, repeat by chance and go on until they have as many.
 LEAST_WORDS = 10
 
-#: Longer lines are cut before the word of smallest hash among any ``CUT_AMONG`` neighbours. A passage of 50 words
-#: loses 15 at most on either side to lines that it shares in part, and three lines fit into the rest.
-LONG_LINE = 10
-CUT_AMONG = 8
+#: Longer lines are halved, and very long ones cut before the word of smallest hash among any ``CUT_AMONG``
+#: neighbours. A passage of 50 words loses up to 15 to a line that it begins in, and as many to one that it ends in.
+#: Three lines always fit into the rest.
+LONG_LINE = 9
+VERY_LONG_LINE = 15
+CUT_AMONG = 11
 
 #: Texts are split together up to about this many characters; a longer one is split alone.
 CHARS_TOGETHER = 1_000_000
@@ -75,15 +78,19 @@ class Windows(NamedTuple):
     lines: np.ndarray  # for each word the number of its line, over all texts
 
 
-def _cuts(words: np.ndarray, lines: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _cuts(words: np.ndarray, lines: np.ndarray) -> np.ndarray:
     """The words at which long lines are cut."""
-    # The smallest of a hash and its position below it.
-    order = (words >> np.uint64(33)).astype(np.int64) << 32 | np.arange(len(words))
+    sizes = np.bincount(lines)
+    long = np.flatnonzero((sizes > LONG_LINE) & (sizes <= VERY_LONG_LINE))
+    halves = (np.cumsum(sizes) - sizes)[long] + sizes[long] // 2
+    # In very long lines, the smallest of a hash and its position below it.
+    at = np.flatnonzero((sizes > VERY_LONG_LINE)[lines])
+    order = (words[at] >> np.uint64(33)).astype(np.int64) << 32 | at
     least = order[: max(len(order) - CUT_AMONG + 1, 0)]
     for shift in range(1, CUT_AMONG):
         least = np.minimum(least, order[shift : shift + len(least)])
-    inside = (lines[: len(least)] == lines[len(lines) - len(least) :]) & (sizes[lines[: len(least)]] > LONG_LINE)
-    return least[inside] & (1 << 32) - 1
+    within = lines[at[: len(least)]] == lines[at[len(at) - len(least) :]]
+    return np.concatenate([halves, least[within] & (1 << 32) - 1])
 
 
 def windows(texts: list[str | None]) -> Windows:
@@ -102,7 +109,7 @@ def windows(texts: list[str | None]) -> Windows:
     begins[ends] = True
     begins[1:] |= words & np.uint64(1) == 1
     lines = np.cumsum(begins[:-1]) - 1
-    begins[_cuts(words, lines, np.bincount(lines))] = True
+    begins[_cuts(words, lines)] = True
     begins[-1] = True
     borders = np.flatnonzero(begins)  # of the lines after cutting
 
@@ -166,6 +173,14 @@ def split_texts(texts: list[str | None]) -> list[dict]:
     return rows[: len(texts)]
 
 
+def _remaining(text: str, covered: np.ndarray) -> str:
+    """A text without the covered words; white space goes with the word before it, or at the start with the first."""
+    starts = [m.start() for m in re.finditer(r"\S+", text)]
+    starts = [0, *starts[1:], len(text)]
+    turns = np.flatnonzero(np.diff(covered, prepend=True, append=True)).tolist()
+    return "".join(text[starts[a] : starts[b]] for a, b in zip(turns[::2], turns[1::2]))
+
+
 def without_repeats(texts: list[str | None], seen_before: list[list[int] | None]) -> list[dict]:
     """A row of ``CLEANED`` for every text: without repeated words, its lines, and how many of them lost words.
 
@@ -173,23 +188,23 @@ def without_repeats(texts: list[str | None], seen_before: list[list[int] | None]
     has; windows that repeat within a text are found here.
     """
     rows = []
-    for text, seen in zip(texts, seen_before):
-        found = windows([text])
-        n_lines = int(_line_counts(found)[0])
-        repeated = _occurred(found) | np.isin(found.hashes, np.array(seen or [], np.int64))
-        if not repeated.any():
-            rows.append({"text": text, "n_lines": n_lines, "n_removed": 0})
-            continue
+    for part in _together(texts):
+        found = windows(texts[part])
+        repeated = _occurred(found)
+        borders = np.searchsorted(found.text, np.arange(len(texts[part]) + 1)).tolist()
+        for seen, a, b in zip(seen_before[part], borders, borders[1:]):
+            if seen:
+                repeated[a:b] |= np.isin(found.hashes[a:b], seen)
         change = np.zeros(len(found.lines) + 1, np.int64)
         np.add.at(change, found.first[repeated], 1)
         np.add.at(change, found.after[repeated], -1)
         covered = np.cumsum(change)[:-1] > 0
-        # White space goes with the word before it, or at the start with the first.
-        starts = [0, *(m.start() for m in re.finditer(r"\S+", text))][: len(covered) + 1]
-        starts = [0, *starts[2:], len(text)]
-        turns = np.flatnonzero(np.diff(covered, prepend=True, append=True)).tolist()
-        kept = "".join(text[starts[a] : starts[b]] for a, b in zip(turns[::2], turns[1::2]))
-        rows.append({"text": kept, "n_lines": n_lines, "n_removed": len(np.unique(found.lines[covered]))})
+        for text, n_lines, a, b in zip(texts[part], _line_counts(found).tolist(), found.texts.tolist(), found.texts[1:].tolist()):
+            gone = covered[a:b]
+            n_removed = 0
+            if gone.any():
+                text, n_removed = _remaining(text, gone), len(np.unique(found.lines[a:b][gone]))
+            rows.append({"text": text, "n_lines": n_lines, "n_removed": n_removed})
     return rows
 
 
@@ -202,7 +217,7 @@ def repeats_of_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
     split = with_computed(docs.where(F.col(id_col).isNotNull()), text_col, "split", SPLIT, split_texts, [id_col])
     split = stored(split.select(F.col(id_col).alias("doc_id"), "split.*"), "windows")
     found = split.select("doc_id", F.explode("windows").alias("window"))
-    first = found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    first = found.groupBy("window").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = found.join(first.select("window", "first"), "window").where(F.col("doc_id") > F.col("first"))
     both = split.select("doc_id", "n_lines", "repeats").unionByName(later.select("doc_id", "window"), allowMissingColumns=True)
     return both.groupBy("doc_id").agg(
