@@ -540,3 +540,19 @@ SELECT coalesce(b.d, a.d) AS order_date, coalesce(b.c, a.c) AS country, b.n AS o
        b.r AS revenue_before, a.r AS revenue_after
 FROM before b FULL JOIN after a ON a.d = b.d AND a.c IS NOT DISTINCT FROM b.c
 WHERE b.n IS DISTINCT FROM a.n OR b.r IS DISTINCT FROM a.r"""
+
+
+# Gold as of the end of 2023.
+GOLD_OF_2023_SQL = DAILY_SALES_PER_COUNTRY_SQL.replace(
+    "FROM raw_orders", "FROM raw_orders WHERE landed_at < TIMESTAMPTZ '2024-01-01 00:00:00+00'"
+).replace(_AT, "TIMESTAMP '2024-01-01 06:00:00'")
+
+SILVER_WITHOUT_INACTIVE_IDS_SQL = f"""
+WITH {_SILVER},
+inactive AS (
+  SELECT customer_id FROM raw_orders WHERE customer_id <> ''
+  GROUP BY 1 HAVING max(landed_at) < TIMESTAMPTZ '2022-07-01 00:00:00+00'
+)
+SELECT order_id, order_timestamp, CASE WHEN customer_id IN (FROM inactive) THEN '' ELSE customer_id END AS customer_id,
+       country, amount, status
+FROM silver"""

@@ -1,17 +1,24 @@
-"""Releasing tables to production only after they passed their checks."""
+"""Releasing tables to production: only after they passed their checks, and with a way back.
+
+Where silver and gold are released together, each release is one partition of
+both tables. Consumers read views that show the release which ``current_release``
+names, so changing that one view switches both layers at once.
+"""
 
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.money import rounded_total
 from refinery.plans.layers import load_raw_orders
-from refinery.plans.orders import daily_sales_from_raw
+from refinery.plans.orders import bronze_orders, daily_sales_from_raw, gold_daily_sales, silver_orders
 from refinery.plans.stored_sales import load_daily_sales
-from refinery.sources.tables import Namespace, _cut_off, overwrite_table, scan_table, table_exists
+from refinery.sources.names import quote_name
+from refinery.sources.tables import Namespace, _cut_off, _execute, overwrite_partitions, overwrite_table, scan_table, table_exists
 
 RELEASE_SCHEMA = (
     "release BIGINT, candidate_rows BIGINT, bad_revenue_rows BIGINT, published BOOLEAN, production_rows BIGINT, production_revenue DOUBLE"
@@ -61,3 +68,67 @@ def staged_release_publish(
         totals = _production_totals(spark, production, "daily_sales")
         rows.append((number, outcome.candidate_rows, outcome.bad_revenue_rows, outcome.published, *totals))
     return spark.createDataFrame(rows, RELEASE_SCHEMA)
+
+
+LAYERS = ("silver_orders", "gold_daily_sales")
+
+
+def _store_release(df: DataFrame, release: int, namespace: Namespace, layer: str) -> DataFrame:
+    """Store a layer as one release of its table, replacing an unfinished one of that number; read it back."""
+    spark, table = df.sparkSession, f"{layer}_releases"
+    numbered = df.withColumn("release", F.lit(release))
+    if table_exists(spark, namespace, table):
+        overwrite_partitions(numbered, namespace, table)
+    else:
+        overwrite_table(numbered, namespace, table, partition_by=["release"])
+    # A release without rows is one too.
+    _execute(spark, f"ALTER TABLE {quote_name(namespace, table)} ADD IF NOT EXISTS PARTITION (release = {release})")
+    return scan_table(spark, namespace, table).where(F.col("release") == release).drop("release")
+
+
+def release_layers(raw: DataFrame, release: int, at: datetime, namespace: Namespace) -> None:
+    """Build silver and gold from raw orders and make them the current release."""
+    spark = raw.sparkSession
+    silver = _store_release(silver_orders(bronze_orders(raw, at=at)), release, namespace, LAYERS[0])
+    gold = _store_release(gold_daily_sales(silver, at), release, namespace, LAYERS[1])
+    restore_release(spark, release, namespace)
+    for layer, df in zip(LAYERS, (silver, gold)):
+        current = f"(SELECT release FROM {quote_name(namespace, 'current_release')})"
+        columns = ", ".join(map(quote_name, df.columns))
+        stored = quote_name(namespace, f"{layer}_releases")
+        _execute(spark, f"CREATE VIEW IF NOT EXISTS {quote_name(namespace, layer)} AS SELECT {columns} FROM {stored} WHERE release = {current}")
+
+
+def restore_release(spark: SparkSession, release: int, namespace: Namespace) -> None:
+    """Make a stored release of silver and gold the current one, as it was stored; others stay.
+
+    A release that is not stored in full is an error, and changes nothing.
+    """
+    for layer in LAYERS:
+        table = f"{layer}_releases"
+        stored = spark.sql(f"SHOW PARTITIONS {quote_name(namespace, table)}").collect() if table_exists(spark, namespace, table) else []
+        if f"release={release}" not in {r.partition for r in stored}:
+            raise ValueError(f"release {release} of {layer} is not stored")
+    _execute(spark, f"CREATE OR REPLACE VIEW {quote_name(namespace, 'current_release')} AS SELECT {int(release)} AS release")
+
+
+#: When each release was computed, and the end of the landing time that it covers.
+YEARLY_RELEASES = {
+    1: ("2023-01-01T06:00:00+00:00", "2023-01-01T00:00:00+00:00"),
+    2: ("2024-01-01T06:00:00+00:00", "2024-01-01T00:00:00+00:00"),
+    3: ("2025-07-01T06:00:00+00:00", None),
+}
+
+
+def restore_earlier_release(spark: SparkSession, tables_dir: str, namespace: Namespace | None = None, release: int = 2) -> DataFrame:
+    """Release the raw feed as of three dates in turn, return to an earlier release, and read its gold.
+
+    Without ``namespace`` the releases go to a new schema.
+    """
+    namespace = namespace or f"refinery_releases_{uuid.uuid4().hex[:12]}"
+    raw = load_raw_orders(spark, tables_dir)
+    for number, (at, until) in YEARLY_RELEASES.items():
+        landed = raw if until is None else raw.where(F.col("landed_at") < F.lit(datetime.fromisoformat(until)))
+        release_layers(landed, number, datetime.fromisoformat(at), namespace)
+    restore_release(spark, release, namespace)
+    return scan_table(spark, namespace, "gold_daily_sales")

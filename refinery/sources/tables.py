@@ -357,12 +357,17 @@ def _overwrite_once(
         _rename(spark, namespace, aside, name)
         _drop_quietly(spark, quote_name(namespace, stage))
         raise
-    # The table just replaced, and any that an earlier replacement did not come to drop.
-    for superseded in _tokens(spark, namespace, _aside_name(name, "")):
-        _execute(spark, f"DROP TABLE IF EXISTS {quote_name(namespace, _aside_name(name, superseded))}")
+    drop_superseded(spark, namespace, name)
     return rows
 
 
+def drop_superseded(spark: SparkSession, namespace: Namespace, name: str) -> None:
+    """Drop what finished replacements of a table set aside, also if a job died before it came to that."""
+    superseded = _tokens(spark, namespace, _aside_name(name, "")) - {_cut_off(spark, namespace, name)}
+    for token in superseded:
+        _execute(spark, f"DROP TABLE IF EXISTS {quote_name(namespace, _aside_name(name, token))}")
+
+
 def _rows_written(observation: Observation, spark: SparkSession, ident: str) -> int:
     """Rows a write stored, as observed on the write itself.
 

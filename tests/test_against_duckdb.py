@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from refinery.plans import customers, history, layers, profiles, recall, sales, steps, stored_sales, web
+from refinery.plans import customers, expiry, history, layers, profiles, recall, releases, sales, steps, stored_sales, web
 from refinery.plans import reference_sql as sql
 from tests.helpers import assert_same_rows
 
@@ -66,6 +66,8 @@ JOBS = {
     "customer_revenue_ranking": (profiles.customer_revenue_ranking, sql.CUSTOMER_REVENUE_TOP_100_SQL),
     "stored_gold_drift": (stored_sales.stored_gold_drift, sql.GOLD_DRIFT_SQL),
     "recall_faulty_delivery": (recall.recall_faulty_delivery, sql.GOLD_AFTER_RECALL_SQL),
+    "restore_earlier_release": (releases.restore_earlier_release, sql.GOLD_OF_2023_SQL),
+    "expire_customer_ids": (expiry.expire_customer_ids, sql.SILVER_WITHOUT_INACTIVE_IDS_SQL),
     "order_state_history": (history.order_state_history, sql.ORDER_STATES_SQL),
     "month_close_restatement": (history.month_close_restatement, sql.RESTATED_MONTHS_SQL),
     "silver_change_feed": (history.silver_change_feed, sql.SILVER_CHANGES_SQL),
