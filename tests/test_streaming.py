@@ -98,7 +98,7 @@ def test_gold_refresh_touches_only_changed_days(spark):
     moved = lambda day: [("O-M", f"2024-01-0{day}T08:00:00Z", "C-1", "FR", 4.0, "COMPLETED", None, "f")]
     before, after = _silver(spark, _rows(1, 0) + moved(5)), _silver(spark, _rows(1, 0) + moved(6))
     inc.store_gold(inc.gold_daily_sales(before, dt.datetime(2020, 1, 1, tzinfo=UTC)), namespace, "g")
-    days = inc.changed_days(before, after)
+    days = inc.changed_days(before, after, inc.orders_in(after))
     assert sorted(r[0].day for r in days.collect()) == [5, 6]
     inc.refresh_gold_days(after, days, namespace, "g")
     found = inc.read_gold(spark, namespace, "g")
