@@ -63,13 +63,15 @@ OUTSIDE_ROLES = frozenset("alert banner complementary contentinfo dialog form me
 ARTICLE = frozenset("article main".split())
 
 #: Elements whose content is no text.
-_NO_TEXT = "script|style|noscript|template|textarea|iframe|svg|math|object|canvas|audio|video"
+_NO_TEXT = "script|style|noscript|template|textarea|iframe|svg|object|canvas|audio|video|annotation-xml|annotation"
 
 #: Elements within a line of text; any other tag starts a new block.
 INLINE = frozenset(
     """
     a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small
     span strike strong sub sup time tt u var wbr
+    math menclose mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder
+    munderover semantics
     """.split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -107,6 +109,7 @@ class Block:
     named: int = 0
     pieces: list[str] = field(default_factory=list)
     link_chars: int = 0
+    word_beside_links: bool = False
 
     @cached_property
     def text(self) -> str:
@@ -187,6 +190,7 @@ def _parsed(html: str) -> tuple[list[Block], list[int], list[bool], list[bool]]:
             text = unescape(text)
             current.pieces.append(text)
             current.link_chars += len(text) if links else 0
+            current.word_beside_links |= not links and bool(_WORD.search(text))
 
     for match in _TAG.finditer(html):
         add(html[after : match.start()])
@@ -212,6 +216,8 @@ def _parsed(html: str) -> tuple[list[Block], list[int], list[bool], list[bool]]:
                 close(tag)
             _, part, in_article, outside, named = stack[-1]
             not_article, by_name = _is_outside(tag, attributes)
+            if tag == "header" and stack[-1][0] == "article":
+                not_article = by_name = False  # an article's own headline
             if tag in ARTICLE or not_article:
                 parts += 1
                 part, in_article, outside = parts, in_article or tag in ARTICLE, outside or (not_article and not by_name)
@@ -245,13 +251,15 @@ def in_known_language(found: list[Block]) -> bool:
 def first_verdict(block: Block, known_language: bool = True) -> bool | None:
     """Whether a block is main text, judged by itself; None if undecided.
 
-    Inside an article, sources, lists, names and foreign words are as good as their surroundings.
+    Inside an article, sources, lists, names and foreign words are as good as their surroundings. So is a short line
+    anywhere that has words beside its links.
     """
     text = block.text
     if block.outside:
         return False
     if block.link_chars > LINK_SHARE * len(text):
-        return None if block.in_article else False
+        short = len(text) < LONG_BLOCK and block.word_beside_links
+        return None if block.in_article or short else False
     if len(text) < LONG_BLOCK:
         return None
     stop_words, words = _stop_words(text)

@@ -62,3 +62,22 @@ def test_pages_keep_their_rows(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/pages.parquet")
     found = page_main_texts(spark, str(tmp_path)).collect()
     assert sorted(map(tuple, found)) == [(1, "u", LONG, len(LONG)), (1, "u", LONG, len(LONG)), (2, None, "", 0)]
+
+
+LONG = "This is the first paragraph of the text, and it has more than enough of the words that are in every text."
+
+
+def test_an_article_keeps_its_own_headline():
+    page = f"<header><h1>The Daily Page</h1></header><article><header><h1>Council meets</h1></header><p>{LONG}</p></article>"
+    assert main_text(page) == f"Council meets\n{LONG}"
+
+
+def test_formulas_stay_in_their_line():
+    page = f"<article><p>{LONG}</p><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
+    assert main_text(page) == f"{LONG}\nSo x=2 holds."
+
+
+def test_a_line_with_a_link_follows_its_neighbours():
+    menu = "<ul><li><a>Home</a> | <a>News of the day</a></li></ul>"
+    page = f"<div>{menu}<p>{LONG}</p><ul><li>One more point</li></ul><p>See <a>the full report of the council</a></p><p>{LONG}</p></div>"
+    assert main_text(page) == f"{LONG}\nOne more point\nSee the full report of the council\n{LONG}"
