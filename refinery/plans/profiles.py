@@ -70,21 +70,21 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """Order ids delivered more than once: copies, distinct versions, files and landing span.
 
     Versions compare the business fields with NULL equal to NULL and NaN
-    equal to NaN, as Spark's grouping does.
+    equal to NaN, as Spark's grouping does. Distinct counts multiply the rows
+    they shuffle, so the few repeated ids are found first.
     """
     version = F.struct("order_ts", "customer_id", "country", "amount", "status")
-    return (
-        raw.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            row_count().alias("deliveries"),
-            F.count_distinct(version).alias("versions"),
-            F.count_distinct("source_file").alias("files"),
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
-        )
+    known = raw.filter(F.col("order_id").isNotNull())
+    repeated = (
+        known.groupBy("order_id")
+        .agg(row_count().alias("deliveries"), F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"))
         .filter(F.col("deliveries") > 1)
     )
+    copies = known.join(repeated.select("order_id"), "order_id", "left_semi")
+    different = copies.groupBy("order_id").agg(F.count_distinct(version).alias("versions"), F.count_distinct("source_file").alias("files"))
+    return repeated.join(different, "order_id").select(
+        "order_id", "deliveries", "versions", "files", "first_landed_at", "last_landed_at"
+    )
 
 
 def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
