@@ -18,7 +18,7 @@ from refinery.plans.layers import load_raw_orders
 from refinery.plans.orders import bronze_orders, daily_sales_from_raw, gold_daily_sales, silver_orders
 from refinery.plans.stored_sales import load_daily_sales
 from refinery.sources.names import quote_name
-from refinery.sources.tables import Namespace, _cut_off, _execute, overwrite_partitions, overwrite_table, scan_table, table_exists
+from refinery.sources.tables import Namespace, is_stored, overwrite_partitions, overwrite_table, run_statement, scan_table, table_exists
 
 RELEASE_SCHEMA = (
     "release BIGINT, candidate_rows BIGINT, bad_revenue_rows BIGINT, published BOOLEAN, production_rows BIGINT, production_revenue DOUBLE"
@@ -44,7 +44,7 @@ def publish_daily_sales(candidate: DataFrame, staging: Namespace, production: Na
 
 
 def _production_totals(spark: SparkSession, production: Namespace, name: str) -> tuple[int, float]:
-    if not table_exists(spark, production, name) and not _cut_off(spark, production, name):
+    if not is_stored(spark, production, name):
         return 0, 0.0
     found = scan_table(spark, production, name).agg(F.count(F.lit(1)), rounded_total("revenue")).first()
     return found[0], found[1] or 0.0
@@ -82,7 +82,7 @@ def _store_release(df: DataFrame, release: int, namespace: Namespace, layer: str
     else:
         overwrite_table(numbered, namespace, table, partition_by=["release"])
     # A release without rows is one too.
-    _execute(spark, f"ALTER TABLE {quote_name(namespace, table)} ADD IF NOT EXISTS PARTITION (release = {release})")
+    run_statement(spark, f"ALTER TABLE {quote_name(namespace, table)} ADD IF NOT EXISTS PARTITION (release = {release})")
     return scan_table(spark, namespace, table).where(F.col("release") == release).drop("release")
 
 
@@ -96,7 +96,7 @@ def release_layers(raw: DataFrame, release: int, at: datetime, namespace: Namesp
         current = f"(SELECT release FROM {quote_name(namespace, 'current_release')})"
         columns = ", ".join(map(quote_name, df.columns))
         stored = quote_name(namespace, f"{layer}_releases")
-        _execute(spark, f"CREATE VIEW IF NOT EXISTS {quote_name(namespace, layer)} AS SELECT {columns} FROM {stored} WHERE release = {current}")
+        run_statement(spark, f"CREATE VIEW IF NOT EXISTS {quote_name(namespace, layer)} AS SELECT {columns} FROM {stored} WHERE release = {current}")
 
 
 def restore_release(spark: SparkSession, release: int, namespace: Namespace) -> None:
@@ -109,7 +109,7 @@ def restore_release(spark: SparkSession, release: int, namespace: Namespace) ->
         stored = spark.sql(f"SHOW PARTITIONS {quote_name(namespace, table)}").collect() if table_exists(spark, namespace, table) else []
         if f"release={release}" not in {r.partition for r in stored}:
             raise ValueError(f"release {release} of {layer} is not stored")
-    _execute(spark, f"CREATE OR REPLACE VIEW {quote_name(namespace, 'current_release')} AS SELECT {int(release)} AS release")
+    run_statement(spark, f"CREATE OR REPLACE VIEW {quote_name(namespace, 'current_release')} AS SELECT {int(release)} AS release")
 
 
 #: When each release was computed, and the end of the landing time that it covers.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.sources.names import quote_name
-from refinery.sources.tables import Namespace, _execute
+from refinery.sources.tables import Namespace, run_statement
 
 TARGET_BYTES = 128 * 1024 * 1024
 
@@ -58,6 +58,6 @@ def compact_partitions(
         # Without a shuffle: each task goes through several of the old files.
         rows.coalesce(wanted).write.parquet(folder)
         value = "NULL" if found[column] is None else f"'{found[column]}'"
-        _execute(spark, f"ALTER TABLE {table} PARTITION ({quote_name(column)} = {value}) SET LOCATION '{folder}'")
+        run_statement(spark, f"ALTER TABLE {table} PARTITION ({quote_name(column)} = {value}) SET LOCATION '{folder}'")
         merged.append(found[column])
     return merged

@@ -218,6 +218,11 @@ def table_exists(spark: SparkSession, namespace: Namespace, name: str) -> bool:
     return spark.catalog.tableExists(quote_name(namespace, name))
 
 
+def is_stored(spark: SparkSession, namespace: Namespace, name: str) -> bool:
+    """Whether :func:`scan_table` finds a table, be it in the middle of its replacement."""
+    return table_exists(spark, namespace, name) or _cut_off(spark, namespace, name) is not None
+
+
 @dataclass(frozen=True)
 class WriteResult:
     """What one table write stored: the table (``namespace.name``), its name, the row count."""
@@ -267,13 +272,14 @@ def _write(df: DataFrame, target: str, fmt: str, partition_by: Sequence[str] | N
         _clustered(df, partition_by).write.mode("overwrite").format(fmt).partitionBy(*partition_by).saveAsTable(target)
 
 
-def _execute(spark: SparkSession, statement: str) -> None:
+def run_statement(spark: SparkSession, statement: str) -> None:
+    """Make one change in the catalog; each leaves every table readable."""
     spark.sql(statement)
 
 
 def _rename(spark: SparkSession, namespace: Namespace, old: str, new: str) -> None:
     # A new name without a schema stays in the old one's, in any catalog.
-    _execute(spark, f"ALTER TABLE {quote_name(namespace, old)} RENAME TO {quote_name(new)}")
+    run_statement(spark, f"ALTER TABLE {quote_name(namespace, old)} RENAME TO {quote_name(new)}")
     renamed = quote_name(namespace, new)
     if _partition_columns(spark, renamed):
         _resync_partitions(spark, renamed)
@@ -281,7 +287,7 @@ def _rename(spark: SparkSession, namespace: Namespace, old: str, new: str) -> No
 
 def _drop_quietly(spark: SparkSession, ident: str) -> None:
     try:
-        _execute(spark, f"DROP TABLE IF EXISTS {ident}")
+        run_statement(spark, f"DROP TABLE IF EXISTS {ident}")
     except Exception:  # best effort: the original error matters more
         log.exception("could not drop %s", ident)
 
@@ -365,7 +371,7 @@ def drop_superseded(spark: SparkSession, namespace: Namespace, name: str) -> Non
     """Drop what finished replacements of a table set aside, also if a job died before it came to that."""
     superseded = _tokens(spark, namespace, _aside_name(name, "")) - {_cut_off(spark, namespace, name)}
     for token in superseded:
-        _execute(spark, f"DROP TABLE IF EXISTS {quote_name(namespace, _aside_name(name, token))}")
+        run_statement(spark, f"DROP TABLE IF EXISTS {quote_name(namespace, _aside_name(name, token))}")
 
 
 def _rows_written(observation: Observation, spark: SparkSession, ident: str) -> int:
@@ -417,7 +423,7 @@ def overwrite_partitions(df: DataFrame, namespace: Namespace, name: str) -> Writ
 def drop_partitions(spark: SparkSession, namespace: Namespace, name: str, column: str, values: Iterable) -> None:
     """Remove the partitions of a table whose ``column`` has one of ``values``, with their rows."""
     for value in values:
-        _execute(spark, f"ALTER TABLE {quote_name(namespace, name)} DROP IF EXISTS PARTITION ({quote_name(column)} = '{value}')")
+        run_statement(spark, f"ALTER TABLE {quote_name(namespace, name)} DROP IF EXISTS PARTITION ({quote_name(column)} = '{value}')")
 
 
 def set_description(spark: SparkSession, namespace: Namespace, name: str, description: str) -> None:

@@ -106,7 +106,7 @@ def stop_at(monkeypatch, step):
         made.append(statement)
         spark.sql(statement)
 
-    monkeypatch.setattr(tables, "_execute", execute)
+    monkeypatch.setattr(tables, "run_statement", execute)
     return made
 
 
@@ -166,9 +166,9 @@ def test_compaction_merges_each_partition_once(spark, monkeypatch):
     many = files()
     assert min(many.values()) > 1
     for step in range(4):  # dies before its first change of the catalog, then before later ones
-        monkeypatch.setattr(compaction, "_execute", tables._execute)
+        monkeypatch.setattr(compaction, "run_statement", tables.run_statement)
         stop_at(monkeypatch, step)
-        monkeypatch.setattr(compaction, "_execute", tables._execute)
+        monkeypatch.setattr(compaction, "run_statement", tables.run_statement)
         try:
             compact_partitions(spark, "t_compact", "target", "part")
         except Stop:
