@@ -1,15 +1,16 @@
 """Documents that contain passages of benchmark questions and answers.
 
-One Aho-Corasick automaton holds every window of consecutive benchmark words.
-Each document is normalised like the benchmark and scanned once; matches are
-mapped back to word positions and to offsets in the original text.
+Benchmark words are numbered, and one Aho-Corasick automaton holds every window
+of consecutive ones. Each document is normalised like the benchmark and scanned
+once, word by word; matches are mapped to offsets in the original text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Sequence
+from itertools import repeat
+from typing import NamedTuple
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,44 +19,51 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StructField, Struct
 
 from refinery.llm.columns import unused_name, with_computed
 from refinery.llm.storage import read_table, stored
+from refinery.llm.words import lower_words
 
 WINDOW_WORDS = 10
 
-#: Characters of benchmark text in one automaton, which takes some hundred bytes for each.
-BLOCK_CHARS = 1_000_000
+#: Characters of benchmark text in one automaton, which takes about 70 bytes for each in every Python worker.
+BLOCK_CHARS = 5_000_000
 
 #: A word: digits, letters without regard to ASCII case, anything beyond ASCII.
 WORD = re.compile(r"[^\x00-/:-@\[-`{-\x7F]+")
 
-#: UTF-8 bytes of normalised text: ASCII letters in lower case, all that ends a word a space.
-_NORMAL = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 
+class WindowSearch(NamedTuple):
+    """Finds benchmark windows in a sequence of numbered words."""
 
-def normalised(text: str | None) -> str:
-    """The words of a text, each between single spaces; one character stands for one UTF-8 byte."""
-    words = (text or "").encode("utf-8", "surrogatepass").translate(_NORMAL).split()
-    return f" {b' '.join(words).decode('latin-1')} " if words else ""
+    numbers: dict[bytes, int]  #: from 1; 0 stands for all words that the benchmark doesn't have
+    automaton: ahocorasick.Automaton  #: gives a position in ``windows`` for each match
+    windows: list[tuple[int, tuple]]  #: words in the window, and ids of the items that have it
 
 
-def windows(text: str | None, size: int = WINDOW_WORDS) -> set[str]:
-    """Normalised windows of ``size`` consecutive words; a shorter text is one window, one without words none."""
-    words = normalised(text).split(" ")[1:-1]
-    return {f" {' '.join(words[i : i + size])} " for i in range(max(1, len(words) - size + 1))} if words else set()
+def window_search(items: list[tuple], size: int = WINDOW_WORDS) -> WindowSearch | None:
+    """Search for the windows of ``size`` words of ``(item_id, text)`` rows.
 
-
-def automaton(items: list[tuple], size: int = WINDOW_WORDS) -> ahocorasick.Automaton | None:
-    """Automaton over the windows of ``(item_id, text)`` rows; each match names its words and items."""
-    owners = defaultdict(set)
+    A text of fewer words is one window. None if no text has a word.
+    """
+    numbers: dict[bytes, int] = {}
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    lengths: list[int] = []
+    owners: list[list] = []
     for item_id, text in items:
-        for window in windows(text, size):
-            owners[window].add(item_id)
+        words = [numbers.setdefault(word, len(numbers) + 1) for word in lower_words(text)]
+        for start in range(max(1, len(words) - size + 1)) if words else ():
+            window = tuple(words[start : start + size])
+            known = automaton.get(window, None)
+            if known is None:
+                automaton.add_word(window, len(owners))
+                lengths.append(len(window))
+                owners.append([item_id])
+            elif owners[known][-1] != item_id:
+                owners[known].append(item_id)
     if not owners:
         return None
-    built = ahocorasick.Automaton()
-    for window, ids in owners.items():
-        built.add_word(window, (window.count(" ") - 1, tuple(ids)))
-    built.make_automaton()
-    return built
+    automaton.make_automaton()
+    shared: dict[tuple, tuple] = {}  # neighbouring windows mostly have the same items
+    windows = [shared.setdefault(w, w) for w in zip(lengths, map(tuple, owners))]
+    return WindowSearch(numbers, automaton, windows)
 
 
 def _merged(runs: list[tuple[int, int]]) -> list[list[int]]:
@@ -69,20 +77,19 @@ def _merged(runs: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def passages(text: str | None, found_before: dict | None, search: ahocorasick.Automaton | None) -> dict:
+def passages(text: str | None, found_before: dict | None, search: WindowSearch | None) -> dict:
     """Benchmark passages in one text, joined with those that an earlier scan found.
 
     ``spans`` has the runs of covered words (``word`` is the first one's
     position, ``words`` their number) with their character offsets.
     """
-    before = found_before or {"n_words": 0, "spans": [], "items": []}
-    normal = normalised(text)
-    runs, items, seen, words = [], set(before["items"]), 0, -1
-    for end, (size, ids) in search.iter(normal) if search and normal else ():
-        words += normal.count(" ", seen, end + 1)  # words before the space at ``end``
-        seen = end + 1
-        runs.append((words - size, words))
-        items.update(ids)
+    before = found_before or {"spans": [], "items": []}
+    words = lower_words(text)
+    runs, found = [], set()
+    if search and words:
+        for last, window in search.automaton.iter(tuple(map(search.numbers.get, words, repeat(0)))):
+            runs.append((last + 1 - search.windows[window][0], last + 1))
+            found.add(window)
     spans = before["spans"]
     if runs:
         runs = _merged(runs + [(s["word"], s["word"] + s["words"]) for s in spans])
@@ -90,7 +97,8 @@ def passages(text: str | None, found_before: dict | None, search: ahocorasick.Au
         spans = [
             {"word": a, "words": b - a, "start": offsets[a][0], "end": offsets[b - 1][1]} for a, b in runs
         ]
-    return {"n_words": max(0, normal.count(" ") - 1), "spans": spans, "items": list(items)}
+    items = set(before["items"]).union(*(search.windows[window][1] for window in found))
+    return {"n_words": len(words), "spans": spans, "items": list(items)}
 
 
 def _result_type(item_type: DataType) -> StructType:
@@ -137,7 +145,7 @@ def with_passages(
 def _scanned(
     found: DataFrame, columns: list[str], text_col: str, name: str, kind: StructType, items: list[tuple], size: int
 ) -> DataFrame:
-    search = found.sparkSession.sparkContext.broadcast(automaton(items, size))
+    search = found.sparkSession.sparkContext.broadcast(window_search(items, size))
     pair, merged = unused_name(found, "pair"), unused_name(found, "merged")
 
     def scan(rows: list[dict]) -> list[dict]:

@@ -3,17 +3,21 @@
 Every text is measured: its words, symbols, repeated lines and repeated
 passages. For each language and source, quantile sketches of these measures
 give the range that is usual there, and documents far outside it are
-rejected. Ranges of small groups, and of those that vary more than their
-language does, are drawn toward that of the language and of all documents, so
-that a source full of junk does not make junk usual. Two fixed rules come first: a document needs 20 words, and at most
-30 % of its words may lie in repeated passages.
+rejected. A sketch is a table of row counts per bucket of values; sketches
+merge by adding counts, so the work on a group is spread over many tasks
+however many rows it has. Ranges of small groups, and of those that vary more
+than their language does, are drawn toward that of the language and of all
+documents, so that a source full of junk does not make junk usual. Two fixed
+rules come first: a document needs 20 words, and at most 30 % of its words may
+lie in repeated passages.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.storage import read_table, stored
@@ -33,8 +37,8 @@ LEAST_SPREAD = {"symbols_per_word": 0.05, "repeated_lines": 0.15, "repeated_word
 #: A group of this many documents counts as much as its language.
 FEW_ROWS = 4
 
-#: Rank error of the sketches is one in this many rows.
-SKETCH_ACCURACY = 10_000
+#: Each bucket of a sketch ends at this multiple of its start, so quantiles are off by 2 % of their value at most.
+BUCKET_GROWTH = 1.04
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -116,17 +120,47 @@ def base_failed(counts: Column) -> Column:
     return (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"])
 
 
-def usual_ranges(measured: DataFrame, counts: str, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """``(lang, source, limits)``: the largest usual value of each ratio, per language and source.
+def _bucket(value: Column) -> Column:
+    """The bucket of a value above zero; NULL, which sorts first, for zero."""
+    return F.when(value > 0, F.floor(F.log(value) / math.log(BUCKET_GROWTH)))
+
+
+def sketches(measured: DataFrame, counts: str, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
+    """``(lang, source, ratio, bucket, rows)``: how many documents have each ratio in each bucket.
+
+    Documents that fail the fixed rules don't count.
+    """
+    ratios = F.array(*(F.struct(F.lit(n).alias("ratio"), _bucket(r).alias("bucket")) for n, r in _ratios(F.col(counts)).items()))
+    usual = measured.where(~base_failed(F.col(counts)))
+    found = usual.select(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), F.inline(ratios))
+    return found.groupBy("lang", "source", "ratio", "bucket").agg(F.count(F.lit(1)).alias("rows"))
+
 
-    Sketches are built where the rows are and merged per group, so a group
-    may hold most of the rows. Documents that fail the fixed rules don't count.
+def quartiles(sketched: DataFrame) -> DataFrame:
+    """Number of documents and quartiles of each ratio per language and source, language, and overall.
+
+    ``level`` is 0, 1 and 3 for these. Each ratio has a column of its own, an
+    array of the lower and the upper quartile.
     """
-    counted = measured.where(~base_failed(F.col(counts))).select(
-        F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), *(r.alias(n) for n, r in _ratios(F.col(counts)).items())
+    grouped = sketched.groupingSets(
+        [["lang", "source", "ratio", "bucket"], ["lang", "ratio", "bucket"], ["ratio", "bucket"]], "lang", "source", "ratio", "bucket"
+    ).agg(F.shiftright(F.grouping_id(), 2).alias("level"), F.sum("rows").alias("rows"))
+    of_ratio = Window.partitionBy("level", "lang", "source", "ratio")
+    placed = grouped.select(
+        "*", F.sum("rows").over(of_ratio.orderBy("bucket")).alias("up_to"), F.sum("rows").over(of_ratio).alias("all")
     )
-    quartiles = [F.percentile_approx(name, [0.25, 0.75], SKETCH_ACCURACY).alias(name) for name in LEAST_SPREAD]
-    found = counted.rollup("lang", "source").agg(F.grouping_id().alias("level"), F.count(F.lit(1)).alias("rows"), *quartiles)
+    value = F.coalesce(F.pow(F.lit(BUCKET_GROWTH), F.col("bucket") + 0.5), F.lit(0.0))
+
+    def quartile(name: str, quarters: int) -> Column:
+        return F.min(F.when((F.col("ratio") == name) & (4 * F.col("up_to") >= quarters * F.col("all")), value))
+
+    found = [F.array(quartile(name, 1), quartile(name, 3)).alias(name) for name in LEAST_SPREAD]
+    return placed.groupBy("level", "lang", "source").agg(F.max("all").alias("rows"), *found)
+
+
+def usual_ranges(measured: DataFrame, counts: str, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
+    """``(lang, source, limits)``: the largest usual value of each ratio, per language and source."""
+    found = quartiles(sketches(measured, counts, lang_col, source_col))
     found = stored(found.select("lang", "source", "level", "rows", *(_range(F.col(n), n).alias(n) for n in LEAST_SPREAD)), "quartiles")
 
     overall = found.where("level = 3").select(F.struct(*LEAST_SPREAD).alias("wider"))
