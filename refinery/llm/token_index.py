@@ -2,12 +2,14 @@
 
 Documents are sorted by id, encoded, and written in blocks. Each block is a
 wavelet matrix: one plane of bits for every bit of an id, sorted stably from
-plane to plane. With counts of set bits beside them, the planes answer three
-questions without unpacking the block: which token stands at a position, how
-often a token occurs before one, and where its n-th occurrence is.
+plane to plane. With counts of set bits stored beside them, the planes answer
+three questions without unpacking the block: which token stands at a position,
+how often a token occurs before one, and where its n-th occurrence is.
 
 A block is a row of a Parquet file, one file per shard, so Spark commits,
-recomputes and reads shards like any other table.
+recomputes and reads shards like any other table. ``tokens_at``,
+``count_token`` and ``find_token`` answer for the rows of an index they are
+given: all of it, or one shard.
 """
 
 from __future__ import annotations
@@ -17,17 +19,19 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from refinery.llm.storage import new_path, read_table
+from refinery.llm.storage import new_path, read_table, stored
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
@@ -35,6 +39,9 @@ END_ID = 2
 #: Tokens after which a block ends; a longer document makes a longer block.
 BLOCK_TOKENS = 1 << 18
 
+#: Bytes of a plane between two stored counts of its set bits.
+STEP = 512
+
 #: Pieces of text whose ids an encoder remembers, some 200 bytes each.
 KNOWN_PIECES = 1_500_000
 
@@ -45,10 +52,14 @@ def _narrowest(levels: int) -> type:
 
 
 class WaveletMatrix:
-    """A sequence of ids below ``2 ** len(planes)``, as planes of packed bits."""
+    """A sequence of ids below ``2 ** len(planes)``, as planes of packed bits.
+
+    ``ones`` has the number of set bits before every ``STEP`` bytes of each
+    plane and, last, in all of it. Only ``ids`` works without it.
+    """
 
-    def __init__(self, planes: np.ndarray, length: int):
-        self.planes, self.length = planes, length
+    def __init__(self, planes: np.ndarray, length: int, ones: np.ndarray | None = None):
+        self.planes, self.length, self.ones = planes, length, ones
 
     @classmethod
     def of(cls, ids: np.ndarray, levels: int) -> WaveletMatrix:
@@ -59,14 +70,16 @@ class WaveletMatrix:
             planes[level] = np.packbits(ones, bitorder="little")
             # Much faster here than indexing with a mask.
             ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
-        return cls(planes, len(ids))
+        ones = np.zeros((levels, 1 - (-planes.shape[1] // STEP)), np.uint32)
+        if len(ids):
+            steps = np.arange(0, planes.shape[1], STEP)
+            np.cumsum(np.add.reduceat(np.bitwise_count(planes), steps, axis=1, dtype=np.uint32), axis=1, out=ones[:, 1:])
+        return cls(planes, len(ids), ones)
 
     @classmethod
-    def from_bytes(cls, data: bytes, levels: int, length: int) -> WaveletMatrix:
-        return cls(np.frombuffer(data, np.uint8).reshape(levels, (length + 7) // 8), length)
-
-    def to_bytes(self) -> bytes:
-        return self.planes.tobytes()
+    def from_bytes(cls, planes: bytes, levels: int, length: int, ones: bytes | None = None) -> WaveletMatrix:
+        counts = None if ones is None else np.frombuffer(ones, "<u4").reshape(levels, -1)
+        return cls(np.frombuffer(planes, np.uint8).reshape(levels, (length + 7) // 8), length, counts)
 
     def ids(self) -> np.ndarray:
         """The whole sequence, put back in order plane by plane from the last."""
@@ -81,19 +94,16 @@ class WaveletMatrix:
             found[np.flatnonzero(ones)] = after[len(zeros) :]
         return found
 
-    @cached_property
-    def _ones_before_byte(self) -> np.ndarray:
-        counts = np.cumsum(np.bitwise_count(self.planes), axis=1, dtype=np.int64)
-        return np.concatenate([np.zeros((len(self.planes), 1), np.int64), counts], axis=1)
-
     def _ones_before(self, level: int, at: int) -> int:
-        part = int(self.planes[level, at >> 3]) & ((1 << (at & 7)) - 1) if at & 7 else 0
-        return int(self._ones_before_byte[level, at >> 3]) + part.bit_count()
+        byte, bit = at >> 3, at & 7
+        step = byte // STEP
+        found = int(self.ones[level, step]) + int(np.bitwise_count(self.planes[level, step * STEP : byte]).sum(dtype=np.int64))
+        return found + (int(self.planes[level, byte]) & ((1 << bit) - 1)).bit_count() if bit else found
 
     def _moved(self, level: int, at: int, one: int) -> int:
         """Where position ``at`` goes on the next plane if its bit is ``one``."""
         ones = self._ones_before(level, at)
-        return self.length - int(self._ones_before_byte[level, -1]) + ones if one else at - ones
+        return self.length - int(self.ones[level, -1]) + ones if one else at - ones
 
     def token(self, at: int) -> int:
         """The id at a position."""
@@ -127,14 +137,14 @@ class WaveletMatrix:
         at = self._range(token, 0)[0] + n
         for level in reversed(range(len(self.planes))):
             one = token >> (len(self.planes) - 1 - level) & 1
-            before = self._ones_before_byte[level]
+            before = self.ones[level].astype(np.int64)
             if one:
                 at -= self.length - int(before[-1])
             else:
-                before = np.minimum(np.arange(len(before)) * 8, self.length) - before
-            byte = int(np.searchsorted(before, at, side="right")) - 1
-            bits = np.unpackbits(self.planes[level, byte : byte + 1], bitorder="little")
-            at = byte * 8 + int(np.flatnonzero(bits == one)[at - int(before[byte])])
+                before = np.minimum(np.arange(len(before)) * (8 * STEP), self.length) - before
+            step = int(np.searchsorted(before, at, side="right")) - 1
+            bits = np.unpackbits(self.planes[level, step * STEP : (step + 1) * STEP], bitorder="little")
+            at = step * STEP * 8 + int(np.flatnonzero(bits == one)[at - int(before[step])])
         return at
 
 
@@ -171,13 +181,13 @@ class Encoder(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        # Their strings in a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         parts = json.loads(tokenizer_json)
         before = parts.get("pre_tokenizer") or {}
         self.cuts = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not parts.get("normalizer")
         self.cuts = self.cuts and not before.get("add_prefix_space") and not parts.get("post_processor")
+        # A text with one of these strings is encoded whole, so that they get their own ids.
+        self.added = [token["content"] for token in parts.get("added_tokens") or ()]
         self.spelling = _spelling()
         self.marks: dict[str, bytes] = {}
 
@@ -218,7 +228,7 @@ class Encoder(dict):
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for text in texts:
             text = text or ""
-            if not self.cuts:
+            if not self.cuts or any(token in text for token in self.added):
                 yield self._whole(text)
                 continue
             try:
@@ -263,6 +273,7 @@ def write_token_index(
 
         def row() -> pa.RecordBatch:
             tokens = np.frombuffer(b"".join(coded), "<u4")
+            matrix = WaveletMatrix.of(tokens, levels)
             columns = [
                 pa.array([shard], pa.int32()),
                 pa.array([block], pa.int32()),
@@ -270,7 +281,8 @@ def write_token_index(
                 pa.array([[len(c) // 4 for c in coded]], pa.list_(pa.int64())),
                 pa.array([len(tokens)], pa.int64()),
                 pa.array([levels], pa.int32()),
-                pa.array([WaveletMatrix.of(tokens, levels).to_bytes()], pa.binary()),
+                pa.array([matrix.planes.tobytes()], pa.binary()),
+                pa.array([matrix.ones.astype("<u4").tobytes()], pa.binary()),
             ]
             return pa.RecordBatch.from_arrays(columns, names)
 
@@ -285,8 +297,8 @@ def write_token_index(
         if ids:
             yield row()
 
-    names = ["shard", "block", "doc_ids", "lengths", "n_tokens", "levels", "planes"]
-    kinds = ["int", "int", f"array<{id_type}>", "array<bigint>", "bigint", "int", "binary"]
+    names = ["shard", "block", "doc_ids", "lengths", "n_tokens", "levels", "planes", "ones"]
+    kinds = ["int", "int", f"array<{id_type}>", "array<bigint>", "bigint", "int", "binary", "binary"]
     ordered = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col, text_col)
     rows = ordered.mapInArrow(blocks, ", ".join(map(" ".join, zip(names, kinds))))
     rows.write.option("compression", "zstd").parquet(path)
@@ -327,6 +339,53 @@ def read_documents(index: DataFrame) -> DataFrame:
     return ordered.mapInArrow(unpacked, kinds)
 
 
+def _of_blocks(blocks: DataFrame, ask: Callable[[WaveletMatrix, dict], list[dict]], kinds: str) -> DataFrame:
+    """The rows that ``ask`` gives for each block, from its matrix and its columns other than the planes."""
+    matrix = ["planes", "levels", "n_tokens", "ones"]
+    others = [c for c in blocks.columns if c not in ("planes", "ones", "doc_ids", "lengths")]
+    schema = to_arrow_schema(StructType.fromDDL(kinds))
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for i in range(batch.num_rows):
+                row = {c: batch[c][i] for c in batch.schema.names}
+                found += ask(WaveletMatrix.from_bytes(*(row[c].as_py() for c in matrix)), {c: row[c].as_py() for c in others})
+            if found:
+                yield pa.RecordBatch.from_pylist(found, schema)
+
+    return blocks.select(*others, "planes", "ones").mapInArrow(answered, kinds)
+
+
+def tokens_at(index: DataFrame, places: list[int]) -> DataFrame:
+    """``(place, token)``: the ids at some places of an index, counted from 0; places beyond its end are left out."""
+
+    def ask(matrix: WaveletMatrix, block: dict) -> list[dict]:
+        inside = [p for p in places if 0 <= p - block["start"] < matrix.length]
+        return [{"place": p, "token": matrix.token(p - block["start"])} for p in inside]
+
+    held = block_starts(index).join(index.select("shard", "block", "n_tokens"), ["shard", "block"])
+    inside = lambda place: (place >= F.col("start")) & (place < F.col("start") + F.col("n_tokens"))
+    held = held.where(F.exists(F.array(*map(F.lit, places)), inside))
+    return _of_blocks(index.join(held.select("shard", "block", "start"), ["shard", "block"]), ask, "place bigint, token bigint")
+
+
+def count_token(index: DataFrame, token: int) -> DataFrame:
+    """``(shard, block, n_tokens)``: how often an id occurs in each block."""
+    ask = lambda matrix, block: [{"shard": block["shard"], "block": block["block"], "n_tokens": matrix.count(token)}]
+    return _of_blocks(index, ask, "shard int, block int, n_tokens bigint")
+
+
+def find_token(index: DataFrame, token: int, n: int) -> DataFrame:
+    """``(place)``: where occurrence ``n`` of an id is, counted from 0; no row if there are fewer."""
+    counted = stored(count_token(index, token), "token-counts")
+    before = block_starts(counted).withColumnRenamed("start", "seen")
+    holding = counted.join(before, ["shard", "block"]).where((F.col("seen") <= n) & (F.col("seen") + F.col("n_tokens") > n))
+    blocks = index.join(holding.select("shard", "block", "seen"), ["shard", "block"]).join(block_starts(index), ["shard", "block"])
+    ask = lambda matrix, block: [{"place": block["start"] + matrix.find(token, n - block["seen"])}]
+    return _of_blocks(blocks, ask, "place bigint")
+
+
 def indexed_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Write the token index of ``docs`` and list its documents as read back from the files."""
     path = new_path(docs.sparkSession, "token-index")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from refinery.llm.decontamination import WORD, hit_words, with_passages, without_contaminated
+from refinery.llm import decontamination
+from refinery.llm.decontamination import WORD, document_benchmark_passages, hit_words, with_passages, without_contaminated
 
 
 def words(text):
@@ -63,3 +65,28 @@ def test_filter_keeps_clean_rows_and_columns(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3]
     assert without_contaminated(docs, items.limit(0)).count() == 4
     assert without_contaminated(docs.limit(0), items).count() == 0
+
+
+def test_job_digests_and_very_long_texts(spark, tmp_path):
+    items, texts = made_up_case()
+    texts.append(f"{'filler ' * 200_000}{items[5][1]} end")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(items, "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = {r.doc_id: r for r in document_benchmark_passages(spark, str(tmp_path)).collect()}
+    assert len(found) == len(texts)
+    for i, text in enumerate(texts[:-1]):
+        n_words, covered, ids = plain_hits(text, items)
+        listed = ",".join(sorted(str(item) for item in ids if item is not None))
+        expected = (n_words, covered, len(ids - {None}), hashlib.sha256(listed.encode()).hexdigest(), covered > 0)
+        assert found[i][1:6] == expected, text
+    assert found[len(texts) - 1].n_words == 200_001 + len(words(items[5][1])) and found[len(texts) - 1].contaminated
+
+
+def test_a_large_benchmark_takes_one_scan(spark, monkeypatch):
+    rng = random.Random(1)
+    items = [(i, " ".join(str(rng.getrandbits(30)) for _ in range(3000))) for i in range(100)]
+    assert sum(len(text) for _, text in items) > 2_900_000
+    monkeypatch.setattr(decontamination, "stored", lambda *_: pytest.fail("texts were copied"))
+    docs = spark.createDataFrame([(1, " ".join(items[70][1].split()[50:62])), (2, items[3][1][:50])], "doc_id int, text string")
+    found = with_passages(docs, spark.createDataFrame(items, "item_id int, text string"), "found").orderBy("doc_id").collect()
+    assert [(r.found["items"], r.found.n_words) for r in found] == [([70], 12), ([], len(words(items[3][1][:50])))]

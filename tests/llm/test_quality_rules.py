@@ -8,7 +8,17 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from refinery.llm.quality_rules import base_failed, good_documents, judged, measures
+from refinery.llm.quality_rules import (
+    BUCKET_GROWTH,
+    MIN_WORDS,
+    base_failed,
+    document_quality_rules,
+    good_documents,
+    judged,
+    measures,
+    quartiles,
+    sketches,
+)
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, counts int, kept string"
 
@@ -74,3 +84,32 @@ def test_a_group_that_fails_the_fixed_rules_keeps_nothing(spark):
     docs = spark.createDataFrame([(1, "short", "en", "a", 1, "x")], SCHEMA)
     found = judged(docs.withColumn("n", measures(F.col("text"))), "n", "verdict").withColumn("failed", base_failed(F.col("n"))).first()
     assert found.failed and found.verdict is False
+
+
+def test_quartiles_lie_in_the_bucket_of_the_exact_ones(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice(["en", "de", None]), rng.choice(["a", None]), rng.choice([0, 0, rng.randint(1, 400)])) for _ in range(900)]
+    counts = "named_struct('n_words', 100L, 'word_chars', 500L, 'n_symbols', n, 'n_repeat_words', 0L, 'n_lines', 1L, 'n_dup_lines', 0L)"
+    docs = spark.createDataFrame(rows, "lang string, source string, n bigint").selectExpr("lang", "source", f"{counts} AS counts")
+    found = {(r.level, r.lang, r.source): r for r in quartiles(sketches(docs, "counts")).collect()}
+    assert len(found) == 6 + 3 + 1
+    for (level, lang, source), r in found.items():
+        values = sorted(n / 100 for of, at, n in rows if level == 3 or (of == lang and (level == 1 or at == source)))
+        assert r.rows == len(values) and list(r.repeated_lines) == [0, 0]
+        for quarter, value in zip((1, 3), r.symbols_per_word):
+            exact = values[-(-quarter * len(values) // 4) - 1]
+            assert exact / BUCKET_GROWTH <= value <= exact * BUCKET_GROWTH
+
+
+def test_job_counts_and_verdicts(spark, tmp_path):
+    rng = random.Random(9)
+    texts = [prose(rng) for _ in range(30)] + [None, "", "too short", prose(rng, 12) * 5, prose(rng).replace(" ", "#| "), prose(rng, 100_000)]
+    rows = [(i, t, "en", "web") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_quality_rules(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for r, text in zip(found, texts, strict=True):
+        plain = plain_measures(text)
+        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+        assert r[1:6] == tuple(plain[n] for n in names)
+        assert r.base_failed == (r.n_words < MIN_WORDS or 100 * r.n_repeat_words > 30 * r.n_words)
+    assert [r.doc_id for r in found if r.kept] == [*range(30), 35]

@@ -9,7 +9,15 @@ import numpy as np
 import xxhash
 
 from refinery.llm.components import components
-from refinery.llm.simhash import fingerprint, linked_fingerprints, near_duplicates, search_keys, segment_choices, without_near_duplicates
+from refinery.llm.simhash import (
+    document_near_duplicates,
+    fingerprint,
+    linked_fingerprints,
+    near_duplicates,
+    search_keys,
+    segment_choices,
+    without_near_duplicates,
+)
 
 SCHEMA = "doc_id bigint, text string, component_id string, key int"
 
@@ -99,3 +107,13 @@ def test_one_document_of_each_component_stays(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 9]
+
+
+def test_job_gives_hex_fingerprints(spark, tmp_path):
+    long = " ".join(f"w{i}" for i in range(100_000))
+    texts = [None, "", "One two three four", "one TWO three  four", "other words altogether here", long, f"{long} end"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_near_duplicates(spark, str(tmp_path)).orderBy("doc_id").collect()
+    prints = {i: plain_fingerprint(t) for i, t in enumerate(texts)}
+    assert [r.fingerprint for r in found] == [f"{p:016x}" for p in prints.values()]
+    assert {r.doc_id: r.component_id for r in found} == plain_components(prints)

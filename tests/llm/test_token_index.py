@@ -12,15 +12,32 @@ import pytest
 from tokenizers import Tokenizer
 
 from refinery.llm import token_index
-from refinery.llm.token_index import Encoder, WaveletMatrix, document_token_index, indexed_documents
+from refinery.llm.token_index import (
+    Encoder,
+    WaveletMatrix,
+    count_token,
+    document_token_index,
+    find_token,
+    indexed_documents,
+    tokens_at,
+    write_token_index,
+)
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], token_index.TOKENIZER_FILE)
 
 
-@pytest.mark.parametrize(("length", "levels"), [(0, 1), (1, 1), (7, 3), (64, 2), (1000, 5), (5003, 16)])
+@pytest.fixture
+def small_steps(monkeypatch):
+    """Several stored counts in a short sequence."""
+    monkeypatch.setattr(token_index, "STEP", 4)
+
+
+@pytest.mark.usefixtures("small_steps")
+@pytest.mark.parametrize(("length", "levels"), [(0, 1), (1, 1), (7, 3), (64, 2), (1000, 5), (4096, 3), (9001, 16)])
 def test_wavelet_matrix_answers_like_a_list(length, levels):
     ids = np.random.default_rng(length).integers(0, 2**levels, length).astype(np.uint32)
-    matrix = WaveletMatrix.from_bytes(WaveletMatrix.of(ids, levels).to_bytes(), levels, length)
+    built = WaveletMatrix.of(ids, levels)
+    matrix = WaveletMatrix.from_bytes(built.planes.tobytes(), levels, length, built.ones.tobytes())
     plain = ids.tolist()
     assert matrix.ids().tolist() == plain
     for at in range(0, length, 1 + length // 50):
@@ -40,7 +57,6 @@ def made_up_texts():
 
 def coded(texts):
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     return [b"".join(struct.pack("<I", i) for i in plain.encode(t or "", add_special_tokens=False).ids) for t in texts]
 
 
@@ -69,3 +85,23 @@ def test_documents_in_ascending_order(spark):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert document_token_index(spark, str(tmp_path)).count() == 0
+
+
+def test_lookups_over_all_blocks_and_one_shard(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_index, "BLOCK_TOKENS", 500)
+    texts = made_up_texts()[:1500]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so small a table would be one shard
+    write_token_index(docs, f"{tmp_path}/index", TOKENIZER)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    index = spark.read.parquet(f"{tmp_path}/index")
+    plain = np.frombuffer(b"".join(ids + struct.pack("<I", 2) for ids in coded(texts)), "<u4").tolist()
+    last = index.agg({"shard": "max"}).first()[0]
+    assert index.count() > 10 and last > 0
+    size = index.where(f"shard = {last}").agg({"n_tokens": "sum"}).first()[0]
+    for part, ids in [(index, plain), (index.where(f"shard = {last}"), plain[-size:])]:
+        places = [0, 499, 500, len(ids) // 2, len(ids) - 1, len(ids)]
+        assert dict(tokens_at(part, places).collect()) == {p: ids[p] for p in places[:-1]}
+        at = [i for i, token in enumerate(ids) if token == 2]
+        assert count_token(part, 2).agg({"n_tokens": "sum"}).first()[0] == len(at)
+        assert [r.place for n in (0, len(at) // 2, len(at)) for r in find_token(part, 2, n).collect()] == [at[0], at[len(at) // 2]]
