@@ -154,7 +154,8 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) ->
         raise ValueError(f"the segments find up to {MAX_DISTANCE} differing bits, not {max_distance}")
     filed, sought = _keyed(prints, False, "one"), _keyed(prints, True, "other")
     near = F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= max_distance
-    return filed.join(sought, (filed["key"] == sought["key"]) & (F.col("one") < F.col("other")) & near).select("one", "other")
+    # Spark takes the keys for as small as the fingerprints that they come from, and would send millions to every task.
+    return filed.hint("merge").join(sought, (filed["key"] == sought["key"]) & (F.col("one") < F.col("other")) & near).select("one", "other")
 
 
 def near_duplicates(

@@ -72,6 +72,12 @@ def test_links_equal_all_pairs(spark):
     assert got == {(a, b) for a, b in combinations(prints, 2) if ((a ^ b) & (2**64 - 1)).bit_count() <= 3}
 
 
+def test_search_keys_are_not_sent_to_every_task(spark, capsys):
+    # Each fingerprint has dozens of keys, which Spark doesn't know of when it plans the join.
+    linked_fingerprints(spark.range(1000).withColumnRenamed("id", "fingerprint")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(100, 180)]
     star = [(5, i) for i in range(200, 400)] + [(5, 5), (None, 5)]
