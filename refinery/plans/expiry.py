@@ -20,8 +20,12 @@ def inactive_customers(bronze: DataFrame, since: datetime) -> DataFrame:
 
 
 def without_ids(df: DataFrame, expired: DataFrame) -> DataFrame:
-    """``df`` with an empty ``customer_id`` for the expired ones; all else stays."""
-    gone = expired.select(F.col("customer_id").alias("expired_id"))
+    """``df`` with an empty ``customer_id`` for the expired ones; all else stays.
+
+    A task keeps its expired ids in memory and passes the orders by them
+    unsorted, so a customer with very many orders takes no more memory.
+    """
+    gone = expired.select(F.col("customer_id").alias("expired_id")).hint("shuffle_hash")
     marked = df.join(gone, df["customer_id"] == gone["expired_id"], "left")
     emptied = F.when(F.col("expired_id").isNotNull(), "").otherwise(df["customer_id"]).alias("customer_id")
     return marked.select(*(emptied if c == "customer_id" else df[c] for c in df.columns))
