@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -44,27 +43,81 @@ CUT_AMONG = 11
 #: Texts are split together up to about this many characters; a longer one is split alone.
 CHARS_TOGETHER = 1_000_000
 
-#: Words whose hashes a task remembers, some 150 bytes each.
-KNOWN_WORDS = 300_000
-
 #: Any odd number of 64 bits.
 _FACTOR = 0x9E3779B97F4A7C15
 
+#: The constants of XXH64.
+_XXH64_PRIMES = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
+
+#: White space beyond ASCII, and for each UTF-8 byte whether it belongs to a word once that is replaced.
+_WIDE_SPACE = re.compile(r"[^\S\x00-\x7F]")
+_IN_WORDS = bytes(not chr(c).isspace() or c >= 128 for c in range(256))
+
 SPLIT = StructType([StructField("windows", ArrayType(LongType())), StructField("n_lines", LongType()), StructField("repeats", BooleanType())])
 CLEANED = StructType([StructField("text", StringType()), StructField("n_lines", LongType()), StructField("n_removed", LongType())])
 
 
-class _Hashes(dict):
-    """64-bit hashes of words; the lowest bit says whether a word ends a sentence."""
+def _word_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The XXH64 of each word of a UTF-8 text, given where words start and end.
 
-    def __missing__(self, word: str) -> int:
-        found = xxhash.xxh64_intdigest(word) & ~1 | word.endswith((".", "!", "?"))
-        if len(self) < KNOWN_WORDS:
-            self[word] = found
-        return found
+    Words of equal length are hashed together; those of 32 bytes or more, which
+    XXH64 treats differently, one by one.
+    """
+    p1, p2, p3, p4, p5 = _XXH64_PRIMES
+    padded = text + bytes(8)
+    of_8, of_4, of_1 = (np.ndarray(len(text) + 1, kind, padded, strides=(1,)) for kind in ("<u8", "<u4", "u1"))
+    lengths = np.minimum(ends - starts, 32).astype(np.uint8)
+    order = np.argsort(lengths, kind="stable")
+    found = np.empty(len(starts), np.uint64)
+    borders = np.searchsorted(lengths[order], np.arange(33)).tolist()
+    for length, (a, b) in enumerate(zip(borders, borders[1:])):
+        if a == b:
+            continue
+        at = starts[order[a:b]]
+        h = np.full(b - a, p5 + np.uint64(length))
+        for i in range(0, length - 7, 8):
+            h = _rotated(h ^ _rotated(of_8[at + i] * p2, 31) * p1, 27) * p1 + p4
+        if length & 4:
+            h = _rotated(h ^ of_4[at + (length & ~7)] * p1, 23) * p2 + p3
+        for i in range(length & ~3, length):
+            h = _rotated(h ^ of_1[at + i] * p5, 11) * p1
+        h = (h ^ h >> np.uint64(33)) * p2
+        h = (h ^ h >> np.uint64(29)) * p3
+        found[order[a:b]] = h ^ h >> np.uint64(32)
+    for i in order[borders[-1] :].tolist():
+        found[i] = xxhash.xxh64_intdigest(text[starts[i] : ends[i]])
+    return found
+
+
+def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    return values << np.uint64(bits) | values >> np.uint64(64 - bits)
+
+
+def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words: their hashes, where they start in the UTF-8 of their text, the first of each text and of each line.
+
+    The lowest bit of a hash says whether the word ends a sentence. The first
+    words of texts end with the number of all words.
+    """
+    parts = [(t if t.isascii() else _WIDE_SPACE.sub(_as_wide, t)).encode("utf-8", "surrogatepass") if t else b"" for t in texts]
+    text = b"\n".join([*parts, b""])
+    inside = np.frombuffer(b"\0" + text.translate(_IN_WORDS), bool)
+    turns = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = turns[::2], turns[1::2]
+    data = np.frombuffer(text, np.uint8)
+    stops = np.isin(data[ends - 1], np.frombuffer(b".!?", np.uint8))
+    hashes = _word_hashes(text, starts, ends) & ~np.uint64(1) | stops
+    begins_text = np.cumsum([0, *(len(part) + 1 for part in parts)])
+    of_texts = np.searchsorted(starts, begins_text)
+    places = starts - np.repeat(begins_text[:-1], np.diff(of_texts))
+    return hashes, places, of_texts, np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
 
 
-_hashes = _Hashes()
+def _as_wide(space: re.Match) -> str:
+    """Plain spaces of as many bytes, so that the words after them stay in place."""
+    return " " * len(space[0].encode())
 
 
 class Windows(NamedTuple):
@@ -76,6 +129,7 @@ class Windows(NamedTuple):
     after: np.ndarray  # and the word after it
     texts: np.ndarray  # the first word of each text, and the end
     lines: np.ndarray  # for each word the number of its line, over all texts
+    places: np.ndarray  # and where it starts in the UTF-8 of its text
 
 
 def _cuts(words: np.ndarray, lines: np.ndarray) -> np.ndarray:
@@ -99,14 +153,10 @@ def windows(texts: list[str | None]) -> Windows:
     A text of fewer than three lines is one window, unless it has fewer than
     ``LEAST_WORDS`` words.
     """
-    split = [[part.split() for part in (t or "").split("\n")] for t in texts]
-    sizes = np.fromiter(map(len, chain.from_iterable(split)), np.int64)
-    words = np.fromiter(map(_hashes.__getitem__, chain.from_iterable(chain.from_iterable(split))), np.uint64, sizes.sum())
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    starts_text = ends[np.concatenate([[0], np.cumsum([len(parts) for parts in split], dtype=np.int64)])]
-
+    words, places, starts_text, starts_line = _words(texts)
     begins = np.zeros(len(words) + 1, bool)
-    begins[ends] = True
+    begins[starts_text] = True
+    begins[starts_line] = True
     begins[1:] |= words & np.uint64(1) == 1
     lines = np.cumsum(begins[:-1]) - 1
     begins[_cuts(words, lines)] = True
@@ -124,7 +174,7 @@ def windows(texts: list[str | None]) -> Windows:
     # Sums of word hashes times powers of an odd number, shifted back to the window's start.
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(_FACTOR, len(words)), dtype=np.uint64)])
     hashes = (sums[after] - sums[first]) * _powers(pow(_FACTOR, -1, 1 << 64), len(words))[first]
-    return Windows(hashes.view(np.int64), text, first, after, starts_text, lines)
+    return Windows(hashes.view(np.int64), text, first, after, starts_text, lines, places)
 
 
 def _powers(factor: int, n: int) -> np.ndarray:
@@ -173,12 +223,12 @@ def split_texts(texts: list[str | None]) -> list[dict]:
     return rows[: len(texts)]
 
 
-def _remaining(text: str, covered: np.ndarray) -> str:
+def _remaining(text: str, places: np.ndarray, covered: np.ndarray) -> str:
     """A text without the covered words; white space goes with the word before it, or at the start with the first."""
-    starts = [m.start() for m in re.finditer(r"\S+", text)]
-    starts = [0, *starts[1:], len(text)]
-    turns = np.flatnonzero(np.diff(covered, prepend=True, append=True)).tolist()
-    return "".join(text[starts[a] : starts[b]] for a, b in zip(turns[::2], turns[1::2]))
+    data = text.encode("utf-8", "surrogatepass")
+    turns = np.flatnonzero(np.diff(covered, prepend=True, append=True))
+    borders = np.concatenate([[0], places[1:], [len(data)]])[turns].tolist()
+    return b"".join([data[a:b] for a, b in zip(borders[::2], borders[1::2])]).decode("utf-8", "surrogatepass")
 
 
 def without_repeats(texts: list[str | None], seen_before: list[list[int] | None]) -> list[dict]:
@@ -203,7 +253,7 @@ def without_repeats(texts: list[str | None], seen_before: list[list[int] | None]
             gone = covered[a:b]
             n_removed = 0
             if gone.any():
-                text, n_removed = _remaining(text, gone), len(np.unique(found.lines[a:b][gone]))
+                text, n_removed = _remaining(text, found.places[a:b], gone), len(np.unique(found.lines[a:b][gone]))
             rows.append({"text": text, "n_lines": n_lines, "n_removed": n_removed})
     return rows
 

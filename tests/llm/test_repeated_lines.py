@@ -6,6 +6,8 @@ import random
 import re
 from itertools import chain
 
+from xxhash import xxh64_intdigest
+
 from refinery.llm import repeated_lines
 from refinery.llm.repeated_lines import LEAST_WORDS, LONG_LINE, deduplicated_lines, document_repeated_lines, windows, without_repeats
 
@@ -75,6 +77,25 @@ def test_any_passage_of_fifty_words_is_found():
         assert left[: len(before.split())] == before.split() and left[-len(after.split()) :] == after.split()
 
 
+def test_words_are_hashed_together(monkeypatch):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcé中😀.!", k=k % 40 + 1)) for k in range(2000)]
+    spaces = ["\n", " ", "\t", "\x1f", "\x85", "\xa0", "\u2003", "\u2028", "\u3000", " \n "]
+    one_by_one = []
+
+    def single(word):
+        one_by_one.append(word)
+        return xxh64_intdigest(word)
+
+    monkeypatch.setattr(repeated_lines.xxhash, "xxh64_intdigest", single)
+    text = "".join(word + rng.choice(spaces) for word in words)
+    hashes, places, first_words, _ = repeated_lines._words([None, text, "", "end"])
+    assert hashes.tolist() == [xxh64_intdigest(w) & ~1 | w.endswith((".", "!", "?")) for w in [*words, "end"]]
+    assert first_words.tolist() == [0, 0, 2000, 2000, 2001]
+    assert all(text.encode()[at:].startswith(word.encode()) for word, at in zip(words, places.tolist()))
+    assert len(one_by_one) == sum(len(w.encode()) >= 32 for w in words)
+
+
 def test_copies_of_short_documents_go(spark):
     one_line = "a document of one line that has no full stop but some words"
     long_line = " ".join(f"word{i}" for i in range(300))
