@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,8 +43,14 @@ BLOCK_TOKENS = 1 << 18
 #: Bytes of a plane between two stored counts of its set bits.
 STEP = 512
 
-#: Pieces of text whose ids an encoder remembers, some 200 bytes each.
-KNOWN_PIECES = 1_500_000
+#: Pieces of text whose ids an encoder remembers, some 40 bytes each.
+KNOWN_PIECES = 1_000_000
+
+#: Words kept apart for new pieces that contain them, some 200 bytes each.
+KNOWN_WORDS = 100_000
+
+#: Characters of text that are cut into pieces together; a longer text is cut alone.
+CHUNK_CHARS = 8_000_000
 
 
 def _narrowest(levels: int) -> type:
@@ -161,12 +168,13 @@ def _spelling() -> dict[str, str]:
 
 
 class Encoder(dict):
-    """Encodes whole texts; the ids of pieces met before are kept in this dictionary.
+    """Encodes whole texts; the ids of pieces met before are kept, those of the first words in this dictionary.
 
     Byte-level tokenizers never join characters over some borders: before a
     space that follows another character, after a word, and around a single
-    line break. Texts are cut at spaces, and pieces not met before at the
-    other borders too. With any other kind of tokenizer, texts stay whole.
+    line break. Texts are cut at spaces, many at a time, so that a piece is
+    looked up once for all of them; pieces not met before are cut at the other
+    borders too. With any other kind of tokenizer, texts stay whole.
     """
 
     _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -175,9 +183,6 @@ class Encoder(dict):
     _WORD = re.compile(rf"( ?[{_LETTER}]+)([{_MARK}]*)")
     _BORDER = re.compile(rf"(?<=[{_LETTER}])(?=[{_MARK}\n])|(?<=[{_MARK}])(?=\n)|(?<=\S\n)(?=[{_LETTER}])")
 
-    class _OpenEnd(Exception):
-        """A piece ends in white space, which the next one may continue."""
-
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -190,15 +195,17 @@ class Encoder(dict):
         self.added = [token["content"] for token in parts.get("added_tokens") or ()]
         self.spelling = _spelling()
         self.marks: dict[str, bytes] = {}
+        # Pieces after a space and their ids; Arrow needs a fifth of a dictionary's memory.
+        self.pieces, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def __missing__(self, piece: str) -> bytes:
-        """The ids of a new piece, from its words and marks."""
-        if piece[-1:].isspace():
-            raise self._OpenEnd
+    def __missing__(self, piece: str) -> bytes | None:
+        """The ids of a new piece, from its words and marks; None if the next piece may continue its end."""
+        if piece[-1:].isspace() or "\x00" in piece:
+            return None
         if not (found := self._WORD.fullmatch(piece)):
             parts = self._BORDER.split(piece)
             coded = b"".join(map(self._part, parts)) if len(parts) > 1 else self._whole(piece)
@@ -206,11 +213,12 @@ class Encoder(dict):
             coded = self[found[1]] + self._part(found[2])
         else:
             # A single word needs none of the splitting that precedes the vocabulary's merges.
-            spelt = "".join(map(self.spelling.__getitem__, piece))
+            # ASCII letters stand for themselves in it.
+            spelt = piece.replace(" ", self.spelling[" "]) if piece.isascii() else "".join(map(self.spelling.__getitem__, piece))
             ids = [token.id for token in self.model.tokenize(spelt)]
             coded = struct.pack(f"<{len(ids)}I", *ids)
-        # Frequent pieces come early; when it is full, rare ones are encoded each time.
-        if len(self) < KNOWN_PIECES:
+        # Frequent words come early; when it is full, rare ones are encoded each time.
+        if len(self) < KNOWN_WORDS:
             self[piece] = coded
         return coded
 
@@ -226,16 +234,42 @@ class Encoder(dict):
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
+        chunk, chars = [], 0
         for text in texts:
-            text = text or ""
-            if not self.cuts or any(token in text for token in self.added):
+            chunk.append(text or "")
+            chars += len(chunk[-1])
+            if chars >= CHUNK_CHARS:
+                yield from self._encoded(chunk)
+                chunk, chars = [], 0
+        yield from self._encoded(chunk)
+
+    def _encoded(self, texts: list[str]) -> Iterator[bytes]:
+        if not self.cuts:
+            yield from map(self._whole, texts)
+            return
+        pieces = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        distinct = pieces.values.dictionary_encode()
+        known = pc.index_in(distinct.dictionary, value_set=self.pieces)
+        new = distinct.dictionary.filter(known.is_null())
+        coded = [self[" " + piece] for piece in new.to_numpy(zero_copy_only=False)]
+        # Only the first piece of a text has no space before it.
+        coded += [self[text.partition(" ")[0]] for text in texts]
+        ids = pa.concat_arrays([self.ids, pa.array(coded, pa.binary())])
+        at = known.fill_null(-1).to_numpy().copy()
+        at[at < 0] = np.arange(len(self.ids), len(self.ids) + len(new))
+        places = at[distinct.indices.to_numpy()]
+        places[pieces.offsets.to_numpy()[:-1]] = np.arange(len(ids) - len(texts), len(ids))
+        if (room := KNOWN_PIECES - len(self.pieces)) > 0:
+            self.pieces = pa.concat_arrays([self.pieces, new[:room]])
+            self.ids = ids[: len(self.pieces)]
+        ids = ids.take(pa.array(places))
+        # A text with a piece without ids gets none either.
+        for text, joined in zip(texts, pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, ids), b"")):
+            if any(token in text for token in self.added):
                 yield self._whole(text)
-                continue
-            try:
-                if "\x00" in text:
-                    raise self._OpenEnd
-                yield b"".join(map(self.__getitem__, text.replace(" ", "\x00 ").split("\x00")))
-            except self._OpenEnd:
+            elif joined.is_valid:
+                yield joined.as_py()
+            else:
                 yield b"".join(map(self._whole, self._SPACE.split(text)))
 
 

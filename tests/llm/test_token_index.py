@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -68,6 +70,34 @@ def test_encoder_equals_the_tokenizer_on_whole_texts(monkeypatch):
     assert encoder.cuts and list(encoder.encode(texts)) == coded(texts)
 
 
+def test_encoder_remembers_pieces_from_chunk_to_chunk(monkeypatch):
+    monkeypatch.setattr(token_index, "CHUNK_CHARS", 300)
+    monkeypatch.setattr(token_index, "KNOWN_PIECES", 200)
+    monkeypatch.setattr(token_index, "KNOWN_WORDS", 20)
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = Encoder(f.read())
+    texts = made_up_texts()
+    assert list(encoder.encode(texts)) == coded(texts)
+    assert len(encoder.pieces) == len(encoder.ids) == 200 and len(encoder) == 20
+
+
+def test_encoder_remembers_a_piece_in_under_100_bytes(monkeypatch):
+    monkeypatch.setattr(token_index, "KNOWN_WORDS", 1000, raising=False)
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = Encoder(f.read())
+    rng = random.Random(4)
+    # Made-up words.
+    text = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(30_000))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        assert sum(map(len, encoder.encode([text]))) > 0
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 100 * 30_000
+
+
 def test_documents_in_ascending_order(spark):
     texts = made_up_texts()[:300]
     rows = [(i * 37 % 300 - 5, t, 1, "x") for i, t in enumerate(texts)] + [(3, "again", 1, "x"), (3, "again", 1, "x"), (None, "no id", 1, "x")]
